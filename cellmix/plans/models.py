@@ -240,3 +240,30 @@ def composition_anomaly_model(spark: SparkSession, store: str, out: str | None =
 
 # The 99.9% point of the chi-square distribution with four degrees of freedom.
 CHI2_4DF_999 = 18.4668
+
+
+# --- nearest neighbours ---------------------------------------------------------------------------------
+
+def nearest_composition_neighbours(spark: SparkSession, store: str, k: int = 5) -> DataFrame:
+    """For each baseline cohort sample, the ``k`` most similar other samples by composition.
+
+    Exact, by an adaptive grid over the first four percentages (the fifth follows
+    from them, as they total 100); see :mod:`cellmix.operators.neighbours`.
+    """
+    from cellmix.operators.neighbours import nearest_neighbours
+
+    pts = baseline_points(spark, store).select("treatment_id", *PCT)
+    return nearest_neighbours(pts, "treatment_id", PCT, k=k, grid_dims=4)
+
+
+NEAREST_COMPOSITION_NEIGHBOURS_SQL = f"""
+WITH b AS (SELECT t.treatment_id, {', '.join(f'CAST(100.0 AS DOUBLE) * t.{p} / NULLIF({" + ".join("t." + q for q in POPULATIONS)}, 0) AS {p}' for p in POPULATIONS)}
+  FROM treatments t JOIN patients p ON t.subject_id = p.subject_id JOIN projects pr ON t.subject_id = pr.subject_id
+  WHERE p.condition = 'melanoma' AND p.treatment = 'miraclib' AND t.sample_type = 'PBMC'
+    AND t.time_from_treatment_start = 0 AND {" + ".join("t." + q for q in POPULATIONS)} > 0),
+d AS (SELECT a.treatment_id, c.treatment_id AS neighbour_id,
+        sqrt({' + '.join(f'(a.{p} - c.{p}) * (a.{p} - c.{p})' for p in POPULATIONS)}) AS distance
+      FROM b a JOIN b c ON a.treatment_id <> c.treatment_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY treatment_id ORDER BY distance, neighbour_id) AS rank FROM d)
+SELECT treatment_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM r WHERE rank <= 5
+"""

@@ -88,3 +88,21 @@ def test_anomaly_scores_match_numpy(spark, data_root):
         else:
             d = lr[r[0]] - mu
             assert np.isclose(got[r[0]], d @ prec @ d, rtol=1e-6, atol=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_nearest_neighbours_match_brute_force(spark, data_root, scale):
+    from conftest import assert_same_rows
+
+    folder = f"{data_root}/{scale}"
+    got = [tuple(r) for r in models.nearest_composition_neighbours(spark, folder).collect()]
+    assert_same_rows(got, duck_rows(folder, models.NEAREST_COMPOSITION_NEIGHBOURS_SQL))
+
+
+def test_neighbours_small_cases(spark):
+    from cellmix.operators.neighbours import nearest_neighbours
+
+    # Three points: fewer than k others; a repeated point sits at distance 0.
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 30.0, 40.0)], "id long, a double, b double")
+    got = sorted(tuple(r) for r in nearest_neighbours(df, "id", ["a", "b"], k=5).collect())
+    assert got == [(1, 1, 2, 0.0), (1, 2, 3, 50.0), (2, 1, 1, 0.0), (2, 2, 3, 50.0), (3, 1, 1, 50.0), (3, 2, 2, 50.0)]
