@@ -41,3 +41,22 @@ def read_text(spark: SparkSession, path: str) -> list[str]:
     if not exists(spark, path):
         return []
     return [r.value for r in spark.read.text(path).collect()]
+
+
+def committed_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose write committed (``_SUCCESS`` present)."""
+    fsys, p = _fs(spark, path)
+    if not fsys.exists(p):
+        return []
+    names = []
+    for status in fsys.listStatus(p):
+        if status.isDirectory() and fsys.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return sorted(names)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fsys, p = _fs(spark, path)
+    if not fsys.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fsys.listStatus(p) if s.isFile())
