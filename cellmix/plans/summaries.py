@@ -245,3 +245,33 @@ def stratified_sample(spark: SparkSession, store: str, fraction: float = 0.1, se
     return j.where(draw < fraction).select(
         "treatment_id", "subject_id", "project", "sample", "sample_type", T, *POPULATIONS
     )
+
+
+def box_stats_by_project(spark: SparkSession, store: str) -> DataFrame:
+    """Box-plot statistics of each population's percentage per project, over all stored samples.
+
+    A few projects hold a large share of the rows; the quartiles come from the
+    range-partitioned ranks of :mod:`cellmix.operators.quantiles`, so a large
+    project is spread over many tasks.
+    """
+    from cellmix.operators.quantiles import box_stats
+
+    t = with_percentages(read_table(spark, store, "treatments")).select("subject_id", *PCT)
+    j = join_subjects(t, read_table(spark, store, "projects"))
+    long = long_percentages_only(j, ["project"])
+    return box_stats(long, ["project", "population"], "percentage")
+
+
+BOX_STATS_BY_PROJECT_SQL = f"""
+WITH v AS (
+  SELECT * FROM ({_long_all('(SELECT t.*, pr.project FROM treatments t JOIN projects pr ON t.subject_id = pr.subject_id)', 'project, ')}) l),
+q AS (SELECT project, population, count(*) AS n, quantile_cont(percentage, 0.25) AS q1,
+        quantile_cont(percentage, 0.5) AS median, quantile_cont(percentage, 0.75) AS q3 FROM v GROUP BY ALL),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.project, f.population, f.n, f.q1, f.median, f.q3,
+  least(min(CASE WHEN v.percentage >= f.lo THEN v.percentage END), f.q1) AS whisker_low,
+  greatest(max(CASE WHEN v.percentage <= f.hi THEN v.percentage END), f.q3) AS whisker_high,
+  CAST(sum(CASE WHEN v.percentage < f.lo OR v.percentage > f.hi THEN 1 ELSE 0 END) AS BIGINT) AS n_outliers
+FROM f JOIN v ON v.project = f.project AND v.population = f.population
+GROUP BY f.project, f.population, f.n, f.q1, f.median, f.q3
+"""

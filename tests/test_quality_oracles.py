@@ -21,6 +21,7 @@ CASES = [
     (summaries.response_rate_by_project, summaries.RESPONSE_RATE_BY_PROJECT_SQL),
     (summaries.age_band_composition, summaries.AGE_BAND_COMPOSITION_SQL),
     (summaries.population_correlation, summaries.POPULATION_CORRELATION_SQL),
+    (summaries.box_stats_by_project, summaries.BOX_STATS_BY_PROJECT_SQL),
 ]
 
 
