@@ -141,3 +141,69 @@ SELECT pr.project, count(*) AS subjects, CAST(coalesce(sum(s.samples), 0) AS BIG
 FROM projects pr LEFT JOIN patients p ON pr.subject_id = p.subject_id LEFT JOIN s ON pr.subject_id = s.subject_id
 GROUP BY pr.project
 """
+
+
+def _utc_week_start(ts):
+    """Monday of the UTC week of a timestamp, independent of the session time zone (1970-01-01 was a Thursday)."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
+
+
+def donor_control_chart(spark: SparkSession, store: str) -> DataFrame:
+    """The reference donor's composition per site folder and arrival week, against its overall mean.
+
+    The donor is measured in every run, so a shift in its composition points at
+    the lab, not the study. Good landed rows of the donor (exact id) are grouped by
+    the folder of their file and the Monday of their UTC arrival week; each group
+    reports the mean percentage per population, its difference from the donor's
+    mean over all runs, and that difference in units of the donor's overall
+    standard deviation. The donor holds a large share of all rows, so both
+    aggregations combine map-side and the overall statistics (five rows) are
+    joined by population.
+    """
+    from cellmix.operators.composition import long_percentages
+    from cellmix.presets import REFERENCE_DONOR
+    from cellmix.sources.feed import is_good
+
+    typed = typed_rows(read_feed(spark, store)).where(is_good() & (F.col("subject") == REFERENCE_DONOR))
+    rows = typed.select(
+        F.regexp_extract("src_file", r"^(.*/)", 1).alias("site"),
+        _utc_week_start(F.col("received_at")).alias("week_start"),
+        *POPULATIONS,
+    )
+    long = long_percentages(rows, ["site", "week_start"]).where(F.col("percentage").isNotNull())
+    overall = long.groupBy("population").agg(
+        F.avg("percentage").alias("overall_mean"), F.stddev_samp("percentage").alias("_sd"))
+    groups = long.groupBy("site", "week_start", "population").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("percentage").alias("mean_percentage"))
+    out = groups.join(overall, "population")
+    diff = F.col("mean_percentage") - F.col("overall_mean")
+    return out.select(
+        "site", "week_start", "population", "n", "mean_percentage", "overall_mean",
+        diff.alias("deviation"), F.try_divide(diff, F.col("_sd")).alias("deviation_sd"),
+    )
+
+
+def _donor_sql() -> str:
+    from cellmix.plans._sql import PERCENT, long_union
+    from cellmix.plans.loading import _REASONS
+    from cellmix.presets import REFERENCE_DONOR
+
+    return f"""
+WITH g AS (SELECT regexp_extract(src_file, '^(.*/)', 1) AS site,
+             CAST(date_trunc('week', received_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+             {', '.join(POPULATIONS)}, {' + '.join(POPULATIONS)} AS total_count
+           FROM ({FEED_TYPED_READ_SQL}) t WHERE len({_REASONS}) = 0 AND subject = '{REFERENCE_DONOR}'),
+l AS (SELECT site, week_start, population, {PERCENT} AS percentage
+      FROM ({long_union('g', 'site, week_start, total_count')}) u),
+v AS (SELECT * FROM l WHERE percentage IS NOT NULL),
+o AS (SELECT population, avg(percentage) AS overall_mean, stddev_samp(percentage) AS sd FROM v GROUP BY population),
+m AS (SELECT site, week_start, population, count(*) AS n, avg(percentage) AS mean_percentage FROM v GROUP BY ALL)
+SELECT m.site, m.week_start, m.population, m.n, m.mean_percentage, o.overall_mean,
+  m.mean_percentage - o.overall_mean AS deviation,
+  (m.mean_percentage - o.overall_mean) / NULLIF(o.sd, 0) AS deviation_sd
+FROM m JOIN o ON m.population = o.population
+"""
+
+
+DONOR_CONTROL_CHART_SQL = _donor_sql()

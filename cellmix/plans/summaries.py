@@ -275,3 +275,29 @@ SELECT f.project, f.population, f.n, f.q1, f.median, f.q3,
 FROM f JOIN v ON v.project = f.project AND v.population = f.population
 GROUP BY f.project, f.population, f.n, f.q1, f.median, f.q3
 """
+
+
+def sample_type_composition(spark: SparkSession, store: str) -> DataFrame:
+    """Mean and spread of each population's percentage per sample type and condition.
+
+    Compares compartments (PBMC, whole blood, tumour) within each diagnosis over
+    all stored sample rows with a positive total; values are exact text, so
+    case variants stay separate groups.
+    """
+    t = _positive_rows(spark, store).select("subject_id", "sample_type", *PCT)
+    p = read_table(spark, store, "patients").select("subject_id", "condition")
+    long = long_percentages_only(join_subjects(t, p), ["sample_type", "condition", "subject_id"])
+    return long.groupBy("sample_type", "condition", "population").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("subject_id").alias("n_subjects"),
+        F.avg("percentage").alias("mean_percentage"),
+        F.stddev_samp("percentage").alias("std_percentage"),
+    )
+
+
+SAMPLE_TYPE_COMPOSITION_SQL = f"""
+WITH j AS (SELECT t.*, p.condition FROM treatments t JOIN patients p ON t.subject_id = p.subject_id)
+SELECT sample_type, condition, population, count(*) AS n, count(DISTINCT subject_id) AS n_subjects,
+  avg(percentage) AS mean_percentage, stddev_samp(percentage) AS std_percentage
+FROM ({_long_all('j', 'sample_type, condition, subject_id, ')}) l GROUP BY sample_type, condition, population
+"""

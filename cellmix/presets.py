@@ -65,3 +65,6 @@ BASELINE_TIME = 0
 DRUG_COMPARISON_COHORT: dict[str, object] = {"condition": "melanoma", "sample_type": "PBMC"}
 DRUG_A = "miraclib"
 DRUG_B = "tolvanib"
+
+# The reference donor measured in every run for lab quality control (exact subject id).
+REFERENCE_DONOR = "QCD-000001"

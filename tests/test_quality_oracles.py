@@ -22,6 +22,8 @@ CASES = [
     (summaries.age_band_composition, summaries.AGE_BAND_COMPOSITION_SQL),
     (summaries.population_correlation, summaries.POPULATION_CORRELATION_SQL),
     (summaries.box_stats_by_project, summaries.BOX_STATS_BY_PROJECT_SQL),
+    (summaries.sample_type_composition, summaries.SAMPLE_TYPE_COMPOSITION_SQL),
+    (quality.donor_control_chart, quality.DONOR_CONTROL_CHART_SQL),
 ]
 
 
