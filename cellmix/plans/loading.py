@@ -162,16 +162,15 @@ def _num_bad(f: str) -> str:
             f"({_num_value(f)} IS NULL OR NOT {_num_ok(f)}) THEN '{f}' END")
 
 
-_P = presets
 
 FEED_TYPED_READ_SQL = f"""
 SELECT src_file, src_line, received_at,
-  {', '.join(_text_sql(f) if f in _P.FEED_TEXT_FIELDS else _num_sql(f) for f in _P.FEED_FIELDS)},
-  list_filter([{', '.join(_num_bad(f) for f in _P.FEED_NUMERIC_FIELDS)}], lambda x: x IS NOT NULL) AS invalid
+  {', '.join(_text_sql(f) if f in presets.FEED_TEXT_FIELDS else _num_sql(f) for f in presets.FEED_FIELDS)},
+  list_filter([{', '.join(_num_bad(f) for f in presets.FEED_NUMERIC_FIELDS)}], lambda x: x IS NOT NULL) AS invalid
 FROM count_feed
 """
 
-_REASONS = "list_filter([" + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in _P.REQUIRED_FEED_FIELDS) + "], lambda x: x IS NOT NULL)"
+_REASONS = "list_filter([" + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in presets.REQUIRED_FEED_FIELDS) + "], lambda x: x IS NOT NULL)"
 
 QUARANTINE_BAD_ROWS_SQL = f"""
 SELECT src_file, src_line, reasons FROM (SELECT src_file, src_line, {_REASONS} AS reasons FROM ({FEED_TYPED_READ_SQL}) t) q
@@ -191,10 +190,10 @@ SELECT subject AS subject_id, project, condition, age, sex, treatment, coalesce(
 SUBJECT_CONFLICTS_SQL = f"""
 WITH t AS (SELECT * FROM ({FEED_TYPED_READ_SQL}) x WHERE subject IS NOT NULL),
 n AS (SELECT subject, count(*) AS n_rows,
-  {', '.join(f"count(DISTINCT coalesce(CAST({a} AS VARCHAR), chr(0))) AS n_{a}" for a in _P.SUBJECT_ATTRIBUTES)}
+  {', '.join(f"count(DISTINCT coalesce(CAST({a} AS VARCHAR), chr(0))) AS n_{a}" for a in presets.SUBJECT_ATTRIBUTES)}
   FROM t GROUP BY subject),
 f AS (SELECT * FROM {_FIRST} y WHERE subject IS NOT NULL),
-l AS ({' UNION ALL '.join(f"SELECT n.subject, '{a}' AS column_name, n_{a} AS n_values, n_rows, CAST(f.{a} AS VARCHAR) AS first_value FROM n JOIN f ON n.subject = f.subject" for a in _P.SUBJECT_ATTRIBUTES)})
+l AS ({' UNION ALL '.join(f"SELECT n.subject, '{a}' AS column_name, n_{a} AS n_values, n_rows, CAST(f.{a} AS VARCHAR) AS first_value FROM n JOIN f ON n.subject = f.subject" for a in presets.SUBJECT_ATTRIBUTES)})
 SELECT * FROM l WHERE n_values > 1
 """
 
@@ -206,7 +205,7 @@ p AS (SELECT subject, row_number() OVER (ORDER BY first_tid) AS patient_id FROM
 SELECT r.src_file, r.src_line, r.treatment_id, p.patient_id FROM r JOIN p ON r.subject = p.subject
 """
 
-_T_NULL = " OR ".join(f"{c} IS NULL" for c in ["subject", "sample", "sample_type", "time_from_treatment_start", *_P.POPULATIONS])
+_T_NULL = " OR ".join(f"{c} IS NULL" for c in ["subject", "sample", "sample_type", "time_from_treatment_start", *presets.POPULATIONS])
 
 NORMALIZE_LOAD_SQL = f"""
 WITH t AS ({FEED_TYPED_READ_SQL}),

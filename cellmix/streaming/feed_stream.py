@@ -40,8 +40,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(SCHEMAS["count_feed"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fsys, p = fs._fs(spark, path)
-    if fsys.exists(p) and fsys.getFileStatus(p).isFile():
+    if fs.is_file(spark, path):
         parent, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
@@ -84,7 +83,8 @@ def _start(spark, store, out, job):
 # --- dedup of re-delivered lines -------------------------------------------------
 
 _COPY_KEY = list(FEED_FIELDS)
-_FIRST_SCHEMA = "received_at timestamp, src_file string, src_line bigint, sample string"
+_COPIES_SCHEMA = (", ".join(f"{c} string" for c in _COPY_KEY)
+                  + ", n bigint, first struct<received_at: timestamp, src_file: string, src_line: bigint, sample: string>")
 
 
 def streaming_dedup_samples(spark: SparkSession, store: str, out: str | None = None,
@@ -100,7 +100,7 @@ def streaming_dedup_samples(spark: SparkSession, store: str, out: str | None = N
         write_batch(part, out, "copies", batch_id)
 
     run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
-    parts = read_batches(spark, out, "copies", ", ".join(f"{c} string" for c in _COPY_KEY) + f", n bigint, first struct<{_FIRST_SCHEMA.replace(' ', ':').replace(',:', ', ')}>")
+    parts = read_batches(spark, out, "copies", _COPIES_SCHEMA)
     merged = parts.groupBy(*_COPY_KEY).agg(F.sum("n").alias("n_copies"), F.min("first").alias("first"))
     return merged.select("first.src_file", "first.src_line", "first.sample", F.col("n_copies").cast("bigint"))
 

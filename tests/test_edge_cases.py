@@ -130,3 +130,23 @@ def test_number_parsing(spark):
     assert got["s1"]["invalid"] == ["cd8_t_cell", "monocyte"]
     assert (got["s2"]["age"], got["s2"]["time_from_treatment_start"], got["s2"]["cd8_t_cell"]) == (-7, 0, None)
     assert got["s2"]["invalid"] == ["b_cell", "cd4_t_cell", "nk_cell"]
+
+
+def test_landed_csv_read_by_header_name(spark):
+    import os
+
+    from cellmix.sources.feed import read_landed_csv, typed_rows
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(f"{folder}/site001")
+    # Made-up delivery: columns reordered, an extra column, an NA token and a quoted field.
+    with open(f"{folder}/site001/cc_00001.csv", "w") as fh:
+        fh.write("subject,project,lab_note,extra,condition,age,sex,treatment,response,sample,sample_type,"
+                 "time_from_treatment_start,b_cell,cd8_t_cell,cd4_t_cell,nk_cell,monocyte\n")
+        fh.write('s1,prj1,"note, with comma",x,melanoma,50,M,miraclib,NA,a1,PBMC,0,10,20,30,15,25\n')
+        fh.write("s2,prj2,,y,melanoma,12.0,F,none,yes,a2,PBMC,7,1,2,3,4,5\n")
+    rows = {r["subject"]: r for r in typed_rows(read_landed_csv(spark, folder + "/site001")).collect()}
+    assert rows["s1"]["project"] == "prj1" and rows["s1"]["response"] is None and rows["s1"]["b_cell"] == 10
+    assert rows["s2"]["age"] == 12 and rows["s2"]["treatment"] == "none"
+    assert (rows["s1"]["src_line"], rows["s2"]["src_line"]) == (2, 3)
+    assert rows["s1"]["src_file"].endswith("site001/cc_00001.csv")

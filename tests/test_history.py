@@ -55,3 +55,20 @@ def test_segmented_operators_match_plain_windows(spark):
     assert all(r["_rank"] == (r["pos"]) for r in ranks)
     pos = sorted(r["position"] for r in global_positions(df, ["key", "pos"]).collect())
     assert pos == list(range(1, len(rows) + 1))
+
+
+def test_exact_quantiles_on_a_hot_group(spark):
+    import numpy as np
+
+    from cellmix.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    hot = rng.normal(size=3000).round(2)
+    rows = [("hot", float(v)) for v in hot] + [(f"g{i % 7}", float(i % 11)) for i in range(140)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(17)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q9": 0.9}).collect()}
+    for g in {r[0] for r in rows}:
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g]["n"] == len(vals)
+        for name, p in (("q1", 0.25), ("med", 0.5), ("q9", 0.9)):
+            assert np.isclose(got[g][name], np.quantile(vals, p), rtol=0, atol=1e-12)
