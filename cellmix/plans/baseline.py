@@ -245,3 +245,18 @@ def dashboard_metrics(spark: SparkSession, store: str) -> DataFrame:
         "baseline_samples", "baseline_subjects", "avg_b_cell", "b_cell_samples",
     )
 
+
+
+def _dashboard_sql() -> str:
+    from cellmix.plans.comparison import LARGEST_MEAN_GAP_SQL
+
+    return f"""
+WITH g AS ({LARGEST_MEAN_GAP_SQL}), b AS ({BASELINE_SQL}), m AS ({COHORT_MEAN_COUNT_SQL})
+SELECT (SELECT count(*) * 5 FROM treatments) AS summary_rows,
+  (SELECT population FROM g) AS gap_population, (SELECT mean_difference FROM g) AS gap,
+  (SELECT count(*) FROM b) AS baseline_samples, (SELECT count(DISTINCT subject_id) FROM b) AS baseline_subjects,
+  (SELECT avg_b_cell FROM m) AS avg_b_cell, (SELECT sample_count FROM m) AS b_cell_samples
+"""
+
+
+DASHBOARD_METRICS_SQL = _dashboard_sql()

@@ -288,3 +288,15 @@ SELECT s.subject_id, s.response, s.population, s.baseline_pct, s.last_time, d.pc
 FROM s JOIN d ON d.subject_id = s.subject_id AND d.population = s.population AND d.t = s.last_time
 WHERE s.baseline_pct IS NOT NULL
 """
+
+
+def _fmt(col: str, signed: bool = False) -> str:
+    spec = "%+.2f" if signed else "%.2f"
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE printf('{spec}', {col}) END AS {col}"
+
+
+FORMATTED_COMPARISON_SQL = f"""
+SELECT population, {_fmt('responder_mean')}, {_fmt('responder_std')}, {_fmt('non_responder_mean')},
+  {_fmt('non_responder_std')}, {_fmt('mean_difference', signed=True)}
+FROM ({RESPONSE_COMPARISON_SQL}) r
+"""
