@@ -7,6 +7,14 @@ on cell keys. A query whose k-th candidate lies within ``w`` has its exact
 answer; the others are retried with ``w`` doubled. Once ``w`` spans the data, the
 neighbouring cells hold every point and the remaining queries are answered from
 all of them. Each round is checkpointed to cut the lineage of the loop.
+
+Two guards keep the candidate count linear in the data. Identical points can
+only contribute their ``k + 1`` smallest ids to any answer (ties go to smaller
+ids), so the candidate side keeps just those per distinct position, chosen with
+the distributed ranks of :mod:`cellmix.operators.ordering`; a position shared by
+a third of all rows then costs ``k + 1`` candidates, not a third. And the first
+width follows the point count, about ``k`` points per cell for evenly spread
+data, so dense data start with small cells and only unresolved queries widen.
 """
 
 from __future__ import annotations
@@ -16,6 +24,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmix.operators.ordering import ranks_within_groups
 from cellmix.session import checkpoint_root
 
 
@@ -24,7 +33,7 @@ def _cells(df: DataFrame, cols: list[str], w: float, prefix: str) -> DataFrame:
 
 
 def nearest_neighbours(points: DataFrame, id_col: str, cols: list[str], k: int = 5,
-                       grid_dims: int | None = None, start_width: float = 1.0) -> DataFrame:
+                       grid_dims: int | None = None, start_width: float | None = None) -> DataFrame:
     """Per point, its ``k`` nearest other points: ``id_col``, ``rank``, ``neighbour_id``, ``distance``.
 
     Ties in distance go to the smaller neighbour id; a point has fewer than ``k``
@@ -36,11 +45,18 @@ def nearest_neighbours(points: DataFrame, id_col: str, cols: list[str], k: int =
     pts = points.select(F.col(id_col).alias("_id"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
     pts = pts.checkpoint(eager=True)
     xs = [f"_x{i}" for i in range(len(cols))]
-    span_row = pts.agg(*[(F.max(x) - F.min(x)).alias(x) for x in xs[: len(grid)]]).first()
+    span_row = pts.agg(F.count(F.lit(1)).alias("_n"), *[(F.max(x) - F.min(x)).alias(x) for x in xs[: len(grid)]]).first()
     span = max([float(span_row[x] or 0.0) for x in xs[: len(grid)]] + [0.0])
+    n_points = int(span_row["_n"])
+    # Candidates: per distinct position, only the k + 1 smallest ids can appear in an answer.
+    ranked = ranks_within_groups(pts, xs, "_id")
+    data = ranked.where(F.col("_rank") <= k).drop("_rank", "_n").checkpoint(eager=True)
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(grid))])
     queries = pts
     answers = []
+    if start_width is None:
+        fill = (k / max(n_points, 1)) ** (1.0 / len(grid))
+        start_width = max(span * fill, 1e-9) if span > 0 else 1.0
     w = start_width
     while True:
         final = w > span
@@ -48,7 +64,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, cols: list[str], k: int =
             "_id", *xs, *[f"_qc{i}" for i in range(len(grid))], F.explode(offsets).alias("_off"))
         q = q.select(F.col("_id").alias("_qid"), *[F.col(x).alias(f"_q{x}") for x in xs],
                      *[(F.col(f"_qc{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(len(grid))])
-        d = _cells(pts, xs[: len(grid)], w, "_c")
+        d = _cells(data, xs[: len(grid)], w, "_c")
         cand = q.join(d, [f"_c{i}" for i in range(len(grid))]).where(F.col("_qid") != F.col("_id"))
         dist = F.sqrt(sum(((F.col(f"_q{x}") - F.col(x)) ** 2 for x in xs), F.lit(0.0)))
         cand = cand.select("_qid", F.col("_id").alias("neighbour_id"), dist.alias("distance"))

@@ -106,3 +106,16 @@ def test_neighbours_small_cases(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 30.0, 40.0)], "id long, a double, b double")
     got = sorted(tuple(r) for r in nearest_neighbours(df, "id", ["a", "b"], k=5).collect())
     assert got == [(1, 1, 2, 0.0), (1, 2, 3, 50.0), (2, 1, 1, 0.0), (2, 2, 3, 50.0), (3, 1, 1, 50.0), (3, 2, 2, 50.0)]
+
+
+def test_neighbours_with_many_identical_points(spark):
+    from cellmix.operators.neighbours import nearest_neighbours
+
+    # 300 copies of one position, a few distinct points around it.
+    rows = [(i, 10.0, 10.0) for i in range(300)] + [(1000 + j, 10.0 + j, 12.0) for j in range(4)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    got = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in nearest_neighbours(df, "id", ["a", "b"], k=3).collect()}
+    assert len(got) == 3 * len(rows)
+    assert [got[(0, r)] for r in (1, 2, 3)] == [(1, 0.0), (2, 0.0), (3, 0.0)]
+    assert [got[(5, r)] for r in (1, 2, 3)] == [(0, 0.0), (1, 0.0), (2, 0.0)]
+    assert [got[(1003, r)][0] for r in (1, 2, 3)] == [1002, 1001, 1000]
