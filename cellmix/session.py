@@ -38,18 +38,31 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cellmix/{job}/{uuid.uuid4().hex}"
 
 
-def build_session(app: str = "cellmix", master: str | None = None) -> SparkSession:
+def build_session(
+    app: str = "cellmix",
+    master: str | None = None,
+    initial_partitions: int = 4096,
+    partition_bytes: str = "256m",
+) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 
     Adaptive execution re-plans joins at run time: a dimension side that turns out
     small after filtering is broadcast (a size-checked broadcast), skewed join
-    partitions are split, and small shuffle partitions are merged.
+    partitions are split, and shuffles start at ``initial_partitions`` partitions
+    and are merged down to about ``partition_bytes`` each, so one setting serves
+    both small and very large inputs. Scans split files into pieces of the same
+    size. For a 100 TB run, raise ``initial_partitions`` so that the largest
+    shuffle (the sample rows, sorted or ranked) gives pieces near ``partition_bytes``.
     """
     builder = (
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
+        .config("spark.sql.shuffle.partitions", str(initial_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
