@@ -6,7 +6,7 @@ or an adjacent one (3 ** grid_dims cells), so candidates come from an equi-join
 on cell keys. A query whose k-th candidate lies within ``w`` has its exact
 answer; the others are retried with ``w`` doubled. Once ``w`` spans the data, the
 neighbouring cells hold every point and the remaining queries are answered from
-all of them. Each round is checkpointed to cut the lineage of the loop.
+all of them. Each round is written to the checkpoint folder to cut the lineage of the loop.
 
 Two guards keep the candidate count linear in the data. Identical points can
 only contribute their ``k + 1`` smallest ids to any answer (ties go to smaller
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmix.operators.ordering import ranks_within_groups
-from cellmix.session import checkpoint_root
+from cellmix.session import materialize
 
 
 def _cells(df: DataFrame, cols: list[str], w: float, prefix: str) -> DataFrame:
@@ -39,18 +39,16 @@ def nearest_neighbours(points: DataFrame, id_col: str, cols: list[str], k: int =
     Ties in distance go to the smaller neighbour id; a point has fewer than ``k``
     rows only when there are not ``k`` other points.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
     grid = cols[: grid_dims or len(cols)]
     pts = points.select(F.col(id_col).alias("_id"), *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
-    pts = pts.checkpoint(eager=True)
+    pts = materialize(pts)
     xs = [f"_x{i}" for i in range(len(cols))]
     span_row = pts.agg(F.count(F.lit(1)).alias("_n"), *[(F.max(x) - F.min(x)).alias(x) for x in xs[: len(grid)]]).first()
     span = max([float(span_row[x] or 0.0) for x in xs[: len(grid)]] + [0.0])
     n_points = int(span_row["_n"])
     # Candidates: per distinct position, only the k + 1 smallest ids can appear in an answer.
     ranked = ranks_within_groups(pts, xs, "_id")
-    data = ranked.where(F.col("_rank") <= k).drop("_rank", "_n").checkpoint(eager=True)
+    data = materialize(ranked.where(F.col("_rank") <= k).drop("_rank", "_n"))
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(grid))])
     queries = pts
     answers = []
@@ -75,10 +73,10 @@ def nearest_neighbours(points: DataFrame, id_col: str, cols: list[str], k: int =
         if final:
             answers.append(top)
             break
-        top = top.checkpoint(eager=True)
+        top = materialize(top)
         done = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == k).select("_qid")
         answers.append(top.join(done, "_qid", "left_semi"))
-        queries = queries.join(done.withColumnRenamed("_qid", "_id"), "_id", "left_anti").checkpoint(eager=True)
+        queries = materialize(queries.join(done.withColumnRenamed("_qid", "_id"), "_id", "left_anti"))
         if queries.isEmpty():
             break
         w *= 2

@@ -6,7 +6,7 @@ holds a large share of it. Here rows are range-partitioned and sorted on the
 order columns (a large group spans many partitions), each row gets its
 partition and position inside the partition, and the position in the whole
 order comes from per-partition counts, which are small (one row per partition
-and group). The numbered rows are checkpointed to the shared checkpoint folder,
+and group). The numbered rows are written as a table in the shared checkpoint folder,
 so every later use sees the same numbering and recovery never renumbers.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmix.session import checkpoint_root
+from cellmix.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -23,12 +23,11 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its
 def numbered(df: DataFrame, order_cols: list) -> DataFrame:
     """Range-partition and sort on ``order_cols``; add ``_part`` and ``_local`` (position in the partition).
 
-    The result is checkpointed, so all later uses share one numbering.
+    The result is written to the shared checkpoint folder, so all later uses share one numbering.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     out = ordered.withColumn("_row_id", F.monotonically_increasing_id())
-    checkpoint_root(df.sparkSession)
-    out = out.checkpoint(eager=True)
+    out = materialize(out)
     return out.withColumns({
         "_part": F.shiftrightunsigned(F.col("_row_id"), _LOCAL_BITS),
         "_local": F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),

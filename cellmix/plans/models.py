@@ -20,7 +20,7 @@ from cellmix.functions.stats import uniform_hash
 from cellmix.operators.composition import with_percentages
 from cellmix.plans.baseline import _baseline
 from cellmix.presets import POPULATIONS
-from cellmix.session import checkpoint_root, new_work_dir
+from cellmix.session import materialize, new_work_dir
 from cellmix.sources.store import read_table
 
 PCT = [f"pct_{p}" for p in POPULATIONS]
@@ -58,9 +58,8 @@ def stable_partition(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     An emptied cluster restarts at the point farthest from its own center. Each
     round is one distributed aggregation of k rows.
     """
-    checkpoint_root(points.sparkSession)
     # Every round re-reads the points, so they are materialised once.
-    points = points.checkpoint(eager=True)
+    points = materialize(points)
     vec = VectorAssembler(inputCols=PCT, outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -171,8 +170,7 @@ def response_classifier(spark: SparkSession, store: str, out: str | None = None,
     feats = _assembled(subject_features(spark, store))
     labelled = F.col("label").isNotNull()
     held = labelled & (uniform_hash(F.lit(seed), F.col("subject_id")) < 0.2)
-    checkpoint_root(spark)
-    feats = feats.withColumn("held_out", held).checkpoint(eager=True)
+    feats = materialize(feats.withColumn("held_out", held))
     model = _fit(feats.where(labelled & ~F.col("held_out")))
     scored = model.transform(feats).select(
         "subject_id", "response", "held_out", vector_to_array("probability")[1].alias("p_yes"))
@@ -186,8 +184,7 @@ def response_model_evaluation(spark: SparkSession, store: str, folds: int = 5, s
     """Cross-validated AUC of the response model: seeded folds of labelled subjects, one model per fold."""
     feats = _assembled(subject_features(spark, store)).where(F.col("label").isNotNull())
     feats = feats.withColumn("fold", (F.floor(uniform_hash(F.lit(seed), F.col("subject_id")) * folds) + 1).cast("int"))
-    checkpoint_root(spark)
-    feats = feats.checkpoint(eager=True)
+    feats = materialize(feats)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     rows = []
     for f in range(1, folds + 1):

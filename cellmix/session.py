@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,6 +33,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, so every later use sees the same
+    rows and a lost executor never recomputes the plan above it, but stores the
+    rows columnar and compressed, which is much cheaper to write and read than
+    serialised row objects.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cellmix/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/cellmix/{job}/{uuid.uuid4().hex}"
