@@ -52,8 +52,12 @@ def cohort_long(wide: DataFrame, ids: list[str] | None = None) -> DataFrame:
 
 
 def cohort_frequencies(spark: SparkSession, store: str) -> DataFrame:
-    """Comparison-cohort percentages, one row per sample row and population, sorted by population."""
-    return cohort_long(_wide(spark, store)).orderBy("population")
+    """Comparison-cohort percentages, one row per sample row and population, sorted by population.
+
+    Sample id breaks ties, so the range partitioning behind the sort can split a
+    population over many tasks instead of one task per population.
+    """
+    return cohort_long(_wide(spark, store)).orderBy("population", "sample")
 
 
 COHORT_FREQUENCIES_SQL = f"""

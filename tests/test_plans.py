@@ -42,3 +42,16 @@ def test_no_python_in_core_jobs(spark, folder, job):
 @pytest.mark.parametrize("job", [composition.population_summary, comparison.cohort_frequencies, baseline.baseline_by_project])
 def test_sample_rows_never_shuffle_to_one_task(spark, folder, job):
     assert "SinglePartition" not in plan(job(spark, folder))
+
+
+def test_sorted_outputs_are_in_order(spark, folder):
+    rows = composition.population_summary(spark, folder).select("sample", "population").collect()
+    keys = [(r["sample"], r["population"]) for r in rows]
+    assert keys == sorted(keys) and len(keys) == 5 * spark.read.parquet(f"{folder}/treatments.parquet").count()
+    pops = [r["population"] for r in comparison.cohort_frequencies(spark, folder).select("population").collect()]
+    assert pops == sorted(pops)
+
+
+def test_summary_shuffles_sample_rows_not_expanded_rows(spark, folder):
+    p = plan(composition.population_summary(spark, folder))
+    assert p.index("Expand") < p.index("Exchange rangepartitioning")
