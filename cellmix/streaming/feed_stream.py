@@ -83,26 +83,50 @@ def _start(spark, store, out, job):
 # --- dedup of re-delivered lines -------------------------------------------------
 
 _COPY_KEY = list(FEED_FIELDS)
+_FIRSTS_SCHEMA = (", ".join(f"{c} string" for c in _COPY_KEY)
+                  + ", received_at timestamp, src_file string, src_line bigint")
 _COPIES_SCHEMA = (", ".join(f"{c} string" for c in _COPY_KEY)
-                  + ", n bigint, first struct<received_at: timestamp, src_file: string, src_line: bigint, sample: string>")
+                  + ", n bigint, first struct<received_at: timestamp, src_file: string, src_line: bigint>")
+
+
+def _same_line(left: DataFrame, right: DataFrame):
+    """Null-safe equality of the fifteen raw fields (usable as join keys)."""
+    cond = None
+    for c in _COPY_KEY:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
 
 
 def streaming_dedup_samples(spark: SparkSession, store: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per set of identical landed lines (raw fields, nulls equal), from its earliest arrival."""
+    """Drop re-delivered lines from the landed stream; one row per distinct line with its number of copies.
+
+    Each micro-batch emits, under ``<out>/firsts``, the lines it is the first to
+    deliver (the batch's earliest arrival of a line not emitted by an earlier
+    batch), which is the deduplicated stream, and records how many copies of each
+    line it saw. The result joins the first arrivals with the summed copies.
+    """
     out, feed = _start(spark, store, out, "stream_dedup")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy(*_COPY_KEY).agg(
             F.count(F.lit(1)).alias("n"),
-            F.min(F.struct(*ARRIVAL, "sample")).alias("first"),
+            F.min(F.struct(*ARRIVAL)).alias("first"),
         )
         write_batch(part, out, "copies", batch_id)
+        seen = read_batches(spark, out, "firsts", _FIRSTS_SCHEMA, before=batch_id).select(*_COPY_KEY)
+        counted = spark.read.parquet(f"{out}/copies/batch={batch_id}")
+        fresh = counted.join(seen, _same_line(counted, seen), "left_anti")
+        write_batch(fresh.select(*_COPY_KEY, "first.received_at", "first.src_file", "first.src_line"),
+                    out, "firsts", batch_id)
 
     run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
-    parts = read_batches(spark, out, "copies", _COPIES_SCHEMA)
-    merged = parts.groupBy(*_COPY_KEY).agg(F.sum("n").alias("n_copies"), F.min("first").alias("first"))
-    return merged.select("first.src_file", "first.src_line", "first.sample", F.col("n_copies").cast("bigint"))
+    firsts = read_batches(spark, out, "firsts", _FIRSTS_SCHEMA)
+    copies = read_batches(spark, out, "copies", _COPIES_SCHEMA).groupBy(*_COPY_KEY).agg(
+        F.sum("n").cast("bigint").alias("n_copies"))
+    joined = firsts.join(copies, _same_line(firsts, copies))
+    return joined.select(firsts["src_file"], firsts["src_line"], firsts["sample"], "n_copies")
 
 
 # --- arrivals per day ---------------------------------------------------------------
