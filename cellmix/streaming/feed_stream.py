@@ -5,9 +5,10 @@ micro-batch with ``foreachBatch`` and writes the batch's contribution under its
 batch id (``<out>/<table>/batch=<id>``), overwriting on replay; the stream's
 checkpoint records which batches are committed. A stop at any point followed by
 a restart from the same ``out`` folder therefore neither loses nor duplicates
-a batch. Running results are merged from the per-batch contributions, which are
-partial aggregates wherever the job aggregates, so a batch writes little and no
-state grows in memory.
+a batch. Most jobs merge per-batch partial aggregates at the end, so a batch
+writes little and no state grows in memory; the running cohort mean keeps its
+sum and count in the streaming state store instead, restored from the same
+checkpoint.
 """
 
 from __future__ import annotations
@@ -200,16 +201,31 @@ def streaming_baseline_counts(spark: SparkSession, store: str, out: str | None =
 
 def streaming_cohort_mean(spark: SparkSession, store: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running mean B-cell count (two decimals) and size of the male melanoma responders at baseline."""
+    """Running mean B-cell count (two decimals) and size of the male melanoma responders at baseline.
+
+    A stateful streaming aggregation: the running sum and count live in the state
+    store, which the checkpoint restores after a restart. Each micro-batch writes
+    the complete current result under its batch id; the latest batch is the answer.
+    """
     out, feed = _start(spark, store, out, "stream_mean")
+    rows = typed_rows(feed_stream(spark, feed, max_files_per_trigger)).where(is_good() & equals_all(MALE_RESPONDER_COHORT))
+    running = rows.agg(F.sum("b_cell").alias("s"), F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = typed_rows(batch).where(is_good() & equals_all(MALE_RESPONDER_COHORT))
-        write_batch(rows.agg(F.sum("b_cell").alias("s"), F.count(F.lit(1)).alias("n")), out, "sums", batch_id)
+        write_batch(batch, out, "running", batch_id)
 
-    run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
-    sums = read_batches(spark, out, "sums", "s bigint, n bigint")
-    total = sums.agg(F.sum("s").alias("s"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("sample_count"))
+    query = (
+        running.writeStream.outputMode("complete").foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    path = f"{out}/running"
+    latest = spark.read.parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], "s bigint, n bigint, batch int")
+    last = latest.agg(F.max("batch").alias("_b"))
+    current = latest.join(last, latest["batch"] == last["_b"]).select("s", "n")
+    total = current.agg(F.max("s").alias("s"), F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("sample_count"))
     return total.select(F.round(F.try_divide(F.col("s").cast("double"), F.col("sample_count")), 2).alias("avg_b_cell"),
                         "sample_count")
 
