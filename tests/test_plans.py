@@ -55,3 +55,21 @@ def test_sorted_outputs_are_in_order(spark, folder):
 def test_summary_shuffles_sample_rows_not_expanded_rows(spark, folder):
     p = plan(composition.population_summary(spark, folder))
     assert p.index("Expand") < p.index("Exchange rangepartitioning")
+
+
+@pytest.mark.parametrize("job", ["subject_first_rows", "subject_conflicts"])
+def test_per_subject_loading_jobs_use_no_window(spark, folder, job):
+    from cellmix.plans import loading
+
+    p = plan(getattr(loading, job)(spark, folder))
+    assert "Window" not in p
+    assert "HashAggregate" in p or "ObjectHashAggregate" in p or "SortAggregate" in p
+
+
+@pytest.mark.parametrize("job", ["subject_sample_counts", "subjects_without_baseline", "top_subjects_by_samples"])
+def test_per_subject_summaries_aggregate_map_side(spark, folder, job):
+    from cellmix.plans import summaries
+
+    p = plan(getattr(summaries, job)(spark, folder))
+    assert "partial_count" in p
+    assert "Window [" not in p or job == "top_subjects_by_samples"
