@@ -5,10 +5,10 @@ micro-batch with ``foreachBatch`` and writes the batch's contribution under its
 batch id (``<out>/<table>/batch=<id>``), overwriting on replay; the stream's
 checkpoint records which batches are committed. A stop at any point followed by
 a restart from the same ``out`` folder therefore neither loses nor duplicates
-a batch. Most jobs merge per-batch partial aggregates at the end, so a batch
-writes little and no state grows in memory; the running cohort mean keeps its
-sum and count in the streaming state store instead, restored from the same
-checkpoint.
+a batch. Some jobs merge per-batch partial aggregates at the end, so a batch
+writes little and no state grows in memory; the arrival counts and the running
+cohort mean keep theirs in the streaming state store instead, restored from the
+same checkpoint.
 """
 
 from __future__ import annotations
@@ -138,22 +138,41 @@ def _utc_day(col):
 
 def arrivals_by_day(spark: SparkSession, store: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines, distinct files and bad lines per UTC arrival day, kept up to date as files land."""
+    """Landed lines, distinct files and bad lines per UTC arrival day, kept up to date as files land.
+
+    A stateful streaming aggregation keyed by arrival day and file holds each
+    file-day's line and bad-line counts in the state store (one entry per file and
+    day, so the state grows with files, not lines). In update mode a micro-batch
+    emits the entries it changed, written under its batch id; the answer takes
+    each entry's latest value and sums them per day.
+    """
     out, feed = _start(spark, store, out, "stream_arrivals")
+    typed = typed_rows(feed_stream(spark, feed, max_files_per_trigger)).withColumn("day", _utc_day(F.col("received_at")))
+    per_file = typed.groupBy("day", "src_file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(~is_good(), 1)).alias("bad_lines"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_rows(batch).withColumn("day", _utc_day(F.col("received_at")))
-        write_batch(typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_lines"),
-                                             F.count(F.when(~is_good(), 1)).alias("bad_lines")),
-                    out, "counts", batch_id)
-        write_batch(typed.select("day", "src_file").distinct(), out, "files", batch_id)
+        write_batch(batch, out, "file_days", batch_id)
 
-    run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
-    counts = read_batches(spark, out, "counts", "day date, n_lines bigint, bad_lines bigint").groupBy("day").agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"), F.sum("bad_lines").cast("bigint").alias("bad_lines"))
-    files = read_batches(spark, out, "files", "day date, src_file string").groupBy("day").agg(
-        F.count_distinct("src_file").alias("n_files"))
-    return counts.join(files, "day").select("day", "n_lines", "n_files", "bad_lines")
+    query = (
+        per_file.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    path = f"{out}/file_days"
+    if fs.exists(spark, path):
+        updates = spark.read.parquet(path)
+    else:
+        updates = spark.createDataFrame([], "day date, src_file string, n_lines bigint, bad_lines bigint, batch int")
+    latest = updates.groupBy("day", "src_file").agg(
+        F.max_by(F.struct("n_lines", "bad_lines"), F.col("batch")).alias("v"))
+    return latest.groupBy("day").agg(
+        F.sum("v.n_lines").cast("bigint").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("v.bad_lines").cast("bigint").alias("bad_lines"),
+    )
 
 
 # --- per-sample percentages ----------------------------------------------------------
