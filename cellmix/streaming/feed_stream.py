@@ -1,14 +1,18 @@
 """Continuous processing of landed files with Structured Streaming.
 
-Landed files are read as a file stream in arrival order. Every job handles each
-micro-batch with ``foreachBatch`` and writes the batch's contribution under its
-batch id (``<out>/<table>/batch=<id>``), overwriting on replay; the stream's
-checkpoint records which batches are committed. A stop at any point followed by
-a restart from the same ``out`` folder therefore neither loses nor duplicates
-a batch. Some jobs merge per-batch partial aggregates at the end, so a batch
-writes little and no state grows in memory; the arrival counts and the running
-cohort mean keep theirs in the streaming state store instead, restored from the
-same checkpoint.
+Landed files are read as a file stream in arrival order, and every job checkpoints
+its progress under its ``out`` folder, so a stop at any point followed by a
+restart from the same folder neither loses nor duplicates a micro-batch:
+
+- the per-sample summary is a stateless transformation written with the Parquet
+  file sink, whose commit log exposes each batch's files exactly once;
+- arrival counts (per day and file), baseline counts (per project and subject)
+  and the running cohort mean are stateful streaming aggregations whose state
+  lives in the state store; each batch's emitted rows are written under its batch
+  id (a replay overwrites them) and the answer takes every key's latest value;
+- dedup and ingest use ``foreachBatch`` to write each batch's contribution under
+  its batch id: first-seen lines, copy counts, appended samples, quarantined rows
+  and newly inserted subjects, each checked against earlier batches' output.
 """
 
 from __future__ import annotations
@@ -182,38 +186,62 @@ SUMMARY_COLUMNS = "src_file string, src_line bigint, sample string, total_count
 
 def streaming_population_summary(spark: SparkSession, store: str, out: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Population percentages of every good landed row, appended as files arrive (once per delivery)."""
-    out, feed = _start(spark, store, out, "stream_summary")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        good = typed_rows(batch).where(is_good()).select("src_file", "src_line", "sample", *POPULATIONS)
-        long = long_counts(with_total(good), ["src_file", "src_line", "sample", "total_count"])
-        rows = long.withColumn("percentage", percent_of_total(F.col("count"), F.col("total_count")))
-        write_batch(rows.select("src_file", "src_line", "sample", "total_count", "population", "count", "percentage"),
-                    out, "summary", batch_id)
+    """Population percentages of every good landed row, appended as files arrive (once per delivery).
 
-    run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
-    return read_batches(spark, out, "summary", SUMMARY_COLUMNS)
+    A stateless transformation written with the Parquet file sink, whose commit log
+    makes each micro-batch's files visible exactly once, also after a restart.
+    """
+    out, feed = _start(spark, store, out, "stream_summary")
+    good = typed_rows(feed_stream(spark, feed, max_files_per_trigger)).where(is_good())
+    long = long_counts(with_total(good.select("src_file", "src_line", "sample", *POPULATIONS)),
+                       ["src_file", "src_line", "sample", "total_count"])
+    rows = long.withColumn("percentage", percent_of_total(F.col("count"), F.col("total_count"))).select(
+        "src_file", "src_line", "sample", "total_count", "population", "count", "percentage")
+    query = (
+        rows.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{out}/summary")
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(SUMMARY_COLUMNS).parquet(f"{out}/summary")
 
 
 # --- running baseline counts -------------------------------------------------------------
 
 def streaming_baseline_counts(spark: SparkSession, store: str, out: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Baseline-cohort sample rows and distinct subjects per project over the landed stream."""
+    """Baseline-cohort sample rows and distinct subjects per project over the landed stream.
+
+    A stateful streaming aggregation keyed by project and subject keeps each
+    subject's cohort row count in the state store (one entry per subject). In
+    update mode a micro-batch emits the entries it changed under its batch id;
+    the answer takes each entry's latest count, then sums rows and counts subjects
+    per project.
+    """
     out, feed = _start(spark, store, out, "stream_baseline")
+    rows = typed_rows(feed_stream(spark, feed, max_files_per_trigger)).where(is_good() & equals_all(BASELINE_COHORT))
+    per_subject = rows.groupBy("project", "subject").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = typed_rows(batch).where(is_good() & equals_all(BASELINE_COHORT))
-        write_batch(rows.groupBy("project").agg(F.count(F.lit(1)).alias("n")), out, "samples", batch_id)
-        write_batch(rows.select("project", "subject").distinct(), out, "subjects", batch_id)
+        write_batch(batch, out, "subjects", batch_id)
 
-    run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
-    samples = read_batches(spark, out, "samples", "project string, n bigint").groupBy("project").agg(
-        F.sum("n").cast("bigint").alias("sample_count"))
-    subjects = read_batches(spark, out, "subjects", "project string, subject string").groupBy("project").agg(
-        F.count_distinct("subject").alias("subject_count"))
-    return samples.join(subjects, "project")
+    query = (
+        per_subject.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    path = f"{out}/subjects"
+    if fs.exists(spark, path):
+        updates = spark.read.parquet(path)
+    else:
+        updates = spark.createDataFrame([], "project string, subject string, n bigint, batch int")
+    latest = updates.groupBy("project", "subject").agg(F.max_by("n", "batch").alias("n"))
+    return latest.groupBy("project").agg(
+        F.sum("n").cast("bigint").alias("sample_count"), F.count(F.lit(1)).alias("subject_count"))
 
 
 # --- running cohort mean ------------------------------------------------------------------
