@@ -39,7 +39,7 @@ def baseline_rows(treatments: DataFrame, patients: DataFrame, projects: DataFram
     return join_subjects(rows, projects.select("subject_id", "project")).select(*BASELINE_COLUMNS)
 
 
-def _baseline(spark: SparkSession, store: str) -> DataFrame:
+def baseline_cohort(spark: SparkSession, store: str) -> DataFrame:
     return baseline_rows(*(read_table(spark, store, n) for n in ("treatments", "patients", "projects")))
 
 
@@ -59,7 +59,7 @@ def baseline_cohort_table(spark: SparkSession, store: str, out: str | None = Non
     The written table is what the baseline reports can group instead of joining again.
     """
     path = out or f"{new_work_dir(spark, 'baseline_cohort')}/baseline_cohort.parquet"
-    _baseline(spark, store).write.mode("overwrite").parquet(path)
+    baseline_cohort(spark, store).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -72,7 +72,7 @@ def total_of(cohort: DataFrame) -> DataFrame:
 
 def baseline_total(spark: SparkSession, store: str) -> DataFrame:
     """Number of baseline cohort sample rows (repeats included); 0 on an empty cohort."""
-    return total_of(_baseline(spark, store))
+    return total_of(baseline_cohort(spark, store))
 
 
 BASELINE_TOTAL_SQL = f"SELECT count(*) AS total_samples FROM ({BASELINE_SQL}) b"
@@ -84,7 +84,7 @@ def by_project(cohort: DataFrame) -> DataFrame:
 
 def baseline_by_project(spark: SparkSession, store: str) -> DataFrame:
     """Baseline cohort sample rows per project, sorted; projects without rows do not appear."""
-    return by_project(_baseline(spark, store))
+    return by_project(baseline_cohort(spark, store))
 
 
 BASELINE_BY_PROJECT_SQL = f"SELECT project, count(*) AS sample_count FROM ({BASELINE_SQL}) b GROUP BY project ORDER BY project"
@@ -97,7 +97,7 @@ def subjects_by(cohort: DataFrame, key: str) -> DataFrame:
 
 def baseline_by_response(spark: SparkSession, store: str) -> DataFrame:
     """Baseline cohort subjects per stored response code (unknown and other codes included)."""
-    return subjects_by(_baseline(spark, store), "response")
+    return subjects_by(baseline_cohort(spark, store), "response")
 
 
 BASELINE_BY_RESPONSE_SQL = f"SELECT response, count(DISTINCT subject_id) AS subject_count FROM ({BASELINE_SQL}) b GROUP BY response ORDER BY response"
@@ -105,7 +105,7 @@ BASELINE_BY_RESPONSE_SQL = f"SELECT response, count(DISTINCT subject_id) AS subj
 
 def baseline_by_sex(spark: SparkSession, store: str) -> DataFrame:
     """Baseline cohort subjects per sex, sorted."""
-    return subjects_by(_baseline(spark, store), "sex")
+    return subjects_by(baseline_cohort(spark, store), "sex")
 
 
 BASELINE_BY_SEX_SQL = f"SELECT sex, count(DISTINCT subject_id) AS subject_count FROM ({BASELINE_SQL}) b GROUP BY sex ORDER BY sex"

@@ -42,7 +42,7 @@ def comparison_wide(treatments: DataFrame, patients: DataFrame) -> DataFrame:
     return rows.select("treatment_id", "subject_id", "sample", "time_from_treatment_start", "response", "total_count", *PCT)
 
 
-def _wide(spark: SparkSession, store: str) -> DataFrame:
+def comparison_rows(spark: SparkSession, store: str) -> DataFrame:
     return comparison_wide(read_table(spark, store, "treatments"), read_table(spark, store, "patients"))
 
 
@@ -57,7 +57,7 @@ def cohort_frequencies(spark: SparkSession, store: str) -> DataFrame:
     Sample id breaks ties, so the range partitioning behind the sort can split a
     population over many tasks instead of one task per population.
     """
-    return cohort_long(_wide(spark, store)).orderBy("population", "sample")
+    return cohort_long(comparison_rows(spark, store)).orderBy("population", "sample")
 
 
 COHORT_FREQUENCIES_SQL = f"""
@@ -76,12 +76,12 @@ def response_comparison(spark: SparkSession, store: str) -> DataFrame:
 
     Always five rows, in the study's population order.
     """
-    return arm_comparison(_wide(spark, store))
+    return arm_comparison(comparison_rows(spark, store))
 
 
-_LONG_COHORT = f"(WITH c AS ({COMPARISON_COHORT_SQL}) {long_pct('c', 'sample, subject_id, time_from_treatment_start, response')})"
+LONG_COHORT_SQL = f"(WITH c AS ({COMPARISON_COHORT_SQL}) {long_pct('c', 'sample, subject_id, time_from_treatment_start, response')})"
 
-RESPONSE_COMPARISON_SQL = arm_stats(_LONG_COHORT, "response", "Responder", "Non-responder", "responder", "non_responder")
+RESPONSE_COMPARISON_SQL = arm_stats(LONG_COHORT_SQL, "response", "Responder", "Non-responder", "responder", "non_responder")
 
 
 def largest_gap(comparison: DataFrame) -> DataFrame:
@@ -110,11 +110,11 @@ ORDER BY abs(mean_difference) DESC, ord LIMIT 1
 
 def response_distribution(spark: SparkSession, store: str) -> DataFrame:
     """Box-plot statistics of each population's percentage per response arm."""
-    return box_stats(cohort_long(_wide(spark, store)), ["population", "response"], "percentage")
+    return box_stats(cohort_long(comparison_rows(spark, store)), ["population", "response"], "percentage")
 
 
 _BOX_BASE = f"""
-v AS (SELECT * FROM {_LONG_COHORT} WHERE percentage IS NOT NULL),
+v AS (SELECT * FROM {LONG_COHORT_SQL} WHERE percentage IS NOT NULL),
 q AS (SELECT population, response, count(*) AS n,
         quantile_cont(percentage, 0.25) AS q1, quantile_cont(percentage, 0.5) AS median,
         quantile_cont(percentage, 0.75) AS q3 FROM v GROUP BY population, response),
@@ -134,7 +134,7 @@ GROUP BY f.population, f.response, f.n, f.q1, f.median, f.q3
 
 def response_outliers(spark: SparkSession, store: str) -> DataFrame:
     """Comparison-cohort percentages strictly beyond their group's box-plot fences."""
-    long = cohort_long(_wide(spark, store))
+    long = cohort_long(comparison_rows(spark, store))
     keys = ["population", "response"]
     fences = box_fences(long.select(*keys, "percentage"), keys, "percentage")
     return outlier_rows(long, keys, "percentage", fences).select("sample", "response", "population", "percentage")
@@ -160,22 +160,22 @@ def formatted_comparison(spark: SparkSession, store: str) -> DataFrame:
 
 def response_comparison_baseline(spark: SparkSession, store: str) -> DataFrame:
     """The responder comparison over baseline (day 0) sample rows only; always five rows."""
-    return arm_comparison(_wide(spark, store).where(F.col("time_from_treatment_start") == 0))
+    return arm_comparison(comparison_rows(spark, store).where(F.col("time_from_treatment_start") == 0))
 
 
 RESPONSE_COMPARISON_BASELINE_SQL = arm_stats(
-    f"(SELECT * FROM {_LONG_COHORT} WHERE time_from_treatment_start = 0)",
+    f"(SELECT * FROM {LONG_COHORT_SQL} WHERE time_from_treatment_start = 0)",
     "response", "Responder", "Non-responder", "responder", "non_responder",
 )
 
 
 def response_comparison_by_timepoint(spark: SparkSession, store: str) -> DataFrame:
     """The responder comparison computed separately at each day present in the cohort."""
-    return arm_comparison(_wide(spark, store), ["time_from_treatment_start"], with_counts=True)
+    return arm_comparison(comparison_rows(spark, store), ["time_from_treatment_start"], with_counts=True)
 
 
 RESPONSE_COMPARISON_BY_TIMEPOINT_SQL = arm_stats(
-    _LONG_COHORT, "response", "Responder", "Non-responder", "responder", "non_responder",
+    LONG_COHORT_SQL, "response", "Responder", "Non-responder", "responder", "non_responder",
     groups=["time_from_treatment_start"], counts=True,
 )
 
@@ -183,12 +183,12 @@ RESPONSE_COMPARISON_BY_TIMEPOINT_SQL = arm_stats(
 def response_comparison_by_project(spark: SparkSession, store: str) -> DataFrame:
     """The responder comparison computed separately for each project with cohort rows."""
     projects = read_table(spark, store, "projects")
-    wide = join_subjects(_wide(spark, store), projects)
+    wide = join_subjects(comparison_rows(spark, store), projects)
     return arm_comparison(wide, ["project"], with_counts=True)
 
 
 RESPONSE_COMPARISON_BY_PROJECT_SQL = arm_stats(
-    f"(SELECT l.*, pr.project FROM {_LONG_COHORT} l JOIN projects pr ON l.subject_id = pr.subject_id)",
+    f"(SELECT l.*, pr.project FROM {LONG_COHORT_SQL} l JOIN projects pr ON l.subject_id = pr.subject_id)",
     "response", "Responder", "Non-responder", "responder", "non_responder",
     groups=["project"], counts=True,
 )
@@ -196,14 +196,14 @@ RESPONSE_COMPARISON_BY_PROJECT_SQL = arm_stats(
 
 def subject_level_comparison(spark: SparkSession, store: str) -> DataFrame:
     """The responder comparison with each subject counted once, by the mean of its own percentages."""
-    wide = _wide(spark, store)
+    wide = comparison_rows(spark, store)
     per_subject = wide.groupBy("subject_id", "response").agg(*[F.avg(c).alias(c) for c in PCT])
     out = arm_comparison(per_subject, with_counts=True)
     return out.withColumnsRenamed({"n_responder": "n_responder_subjects", "n_non_responder": "n_non_responder_subjects"})
 
 
 SUBJECT_LEVEL_COMPARISON_SQL = arm_stats(
-    f"(SELECT subject_id, response, population, avg(percentage) AS percentage FROM {_LONG_COHORT} GROUP BY ALL)",
+    f"(SELECT subject_id, response, population, avg(percentage) AS percentage FROM {LONG_COHORT_SQL} GROUP BY ALL)",
     "response", "Responder", "Non-responder", "responder", "non_responder", counts=True, n_suffix="_subjects",
 )
 
@@ -228,7 +228,7 @@ DRUG_COMPARISON_SQL = arm_stats(
 
 def composition_by_timepoint(spark: SparkSession, store: str) -> DataFrame:
     """Mean and spread of each population's percentage per response arm and day."""
-    long = cohort_long(_wide(spark, store), ["response", "time_from_treatment_start"])
+    long = cohort_long(comparison_rows(spark, store), ["response", "time_from_treatment_start"])
     return long.groupBy("population", "response", "time_from_treatment_start").agg(
         F.count("percentage").alias("n"),
         F.avg("percentage").alias("mean_percentage"),
@@ -239,13 +239,13 @@ def composition_by_timepoint(spark: SparkSession, store: str) -> DataFrame:
 COMPOSITION_BY_TIMEPOINT_SQL = f"""
 SELECT population, response, time_from_treatment_start, count(percentage) AS n,
   avg(percentage) AS mean_percentage, stddev_samp(percentage) AS std_percentage
-FROM {_LONG_COHORT} l GROUP BY population, response, time_from_treatment_start
+FROM {LONG_COHORT_SQL} l GROUP BY population, response, time_from_treatment_start
 """
 
 
 def population_share_histogram(spark: SparkSession, store: str) -> DataFrame:
     """Counts of comparison-cohort percentages in 5-point bins per population and arm (100 in the last bin)."""
-    long = cohort_long(_wide(spark, store)).where(F.col("percentage").isNotNull())
+    long = cohort_long(comparison_rows(spark, store)).where(F.col("percentage").isNotNull())
     binned = long.withColumn("bin", F.least(F.floor(F.col("percentage") / 5), F.lit(19)).cast("int"))
     return binned.groupBy("population", "response", "bin").agg(F.count(F.lit(1)).alias("n")).select(
         "population", "response", "bin", (F.col("bin") * 5.0).alias("bin_low"), "n"
@@ -255,14 +255,14 @@ def population_share_histogram(spark: SparkSession, store: str) -> DataFrame:
 POPULATION_SHARE_HISTOGRAM_SQL = f"""
 SELECT population, response, bin, CAST(5 * bin AS DOUBLE) AS bin_low, count(*) AS n
 FROM (SELECT population, response, CAST(least(floor(percentage / 5), 19) AS INTEGER) AS bin
-      FROM {_LONG_COHORT} l WHERE percentage IS NOT NULL) b
+      FROM {LONG_COHORT_SQL} l WHERE percentage IS NOT NULL) b
 GROUP BY population, response, bin
 """
 
 
 def subject_trajectory_change(spark: SparkSession, store: str) -> DataFrame:
     """Per cohort subject and population: change in percentage from baseline to its last later day."""
-    long = cohort_long(_wide(spark, store), ["subject_id", "response", "time_from_treatment_start"])
+    long = cohort_long(comparison_rows(spark, store), ["subject_id", "response", "time_from_treatment_start"])
     long = long.where(F.col("percentage").isNotNull())
     t = F.col("time_from_treatment_start")
     per_day = long.groupBy("subject_id", "response", "population", "time_from_treatment_start").agg(
@@ -282,7 +282,7 @@ def subject_trajectory_change(spark: SparkSession, store: str) -> DataFrame:
 
 SUBJECT_TRAJECTORY_CHANGE_SQL = f"""
 WITH d AS (SELECT subject_id, response, population, time_from_treatment_start AS t, avg(percentage) AS pct
-           FROM {_LONG_COHORT} l WHERE percentage IS NOT NULL GROUP BY ALL),
+           FROM {LONG_COHORT_SQL} l WHERE percentage IS NOT NULL GROUP BY ALL),
 s AS (SELECT subject_id, response, population,
         max(CASE WHEN t = 0 THEN pct END) AS baseline_pct,
         max(CASE WHEN t > 0 THEN t END) AS last_time

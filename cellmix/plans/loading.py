@@ -170,10 +170,10 @@ SELECT src_file, src_line, received_at,
 FROM count_feed
 """
 
-_REASONS = "list_filter([" + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in presets.REQUIRED_FEED_FIELDS) + "], lambda x: x IS NOT NULL)"
+BAD_REASONS_SQL = "list_filter([" + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in presets.REQUIRED_FEED_FIELDS) + "], lambda x: x IS NOT NULL)"
 
 QUARANTINE_BAD_ROWS_SQL = f"""
-SELECT src_file, src_line, reasons FROM (SELECT src_file, src_line, {_REASONS} AS reasons FROM ({FEED_TYPED_READ_SQL}) t) q
+SELECT src_file, src_line, reasons FROM (SELECT src_file, src_line, {BAD_REASONS_SQL} AS reasons FROM ({FEED_TYPED_READ_SQL}) t) q
 WHERE len(reasons) > 0
 """
 
@@ -225,7 +225,7 @@ UNION ALL SELECT 'treatments', 'kept', count(*) FROM treatments
 """
 
 QUARANTINE_LOAD_SQL = f"""
-WITH q AS (SELECT *, {_REASONS} AS reasons FROM ({FEED_TYPED_READ_SQL}) t)
+WITH q AS (SELECT *, {BAD_REASONS_SQL} AS reasons FROM ({FEED_TYPED_READ_SQL}) t)
 SELECT 'projects' AS table_name, count(DISTINCT subject) AS rows_written FROM q WHERE len(reasons) = 0
 UNION ALL SELECT 'patients', count(DISTINCT subject) FROM q WHERE len(reasons) = 0
 UNION ALL SELECT 'treatments', count(*) FROM q WHERE len(reasons) = 0
@@ -234,7 +234,7 @@ UNION ALL SELECT 'quarantine', count(*) FROM q WHERE len(reasons) > 0
 
 FILE_LOAD_AUDIT_SQL = f"""
 SELECT src_file, count(*) AS n_lines, min(received_at) AS received_first, max(received_at) AS received_last,
-  count(*) FILTER (WHERE len({_REASONS}) > 0) AS bad_lines,
+  count(*) FILTER (WHERE len({BAD_REASONS_SQL}) > 0) AS bad_lines,
   count(DISTINCT subject) AS n_subjects, count(DISTINCT sample) AS n_samples
 FROM ({FEED_TYPED_READ_SQL}) t GROUP BY src_file
 """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellmix.functions.stats import uniform_hash
 from cellmix.operators.composition import with_percentages
-from cellmix.plans.baseline import _baseline
+from cellmix.plans.baseline import baseline_cohort
 from cellmix.presets import POPULATIONS
 from cellmix.session import materialize, new_work_dir
 from cellmix.sources.store import read_table
@@ -28,7 +28,7 @@ PCT = [f"pct_{p}" for p in POPULATIONS]
 
 def baseline_points(spark: SparkSession, store: str) -> DataFrame:
     """Baseline cohort rows with a positive total, as five percentages."""
-    rows = with_percentages(_baseline(spark, store)).where(F.col("total_count") > 0)
+    rows = with_percentages(baseline_cohort(spark, store)).where(F.col("total_count") > 0)
     return rows.select("treatment_id", "subject_id", "response", *PCT)
 
 

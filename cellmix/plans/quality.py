@@ -186,14 +186,14 @@ def donor_control_chart(spark: SparkSession, store: str) -> DataFrame:
 
 def _donor_sql() -> str:
     from cellmix.plans._sql import PERCENT, long_union
-    from cellmix.plans.loading import _REASONS
+    from cellmix.plans.loading import BAD_REASONS_SQL
     from cellmix.presets import REFERENCE_DONOR
 
     return f"""
 WITH g AS (SELECT regexp_extract(src_file, '^(.*/)', 1) AS site,
              CAST(date_trunc('week', received_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
              {', '.join(POPULATIONS)}, {' + '.join(POPULATIONS)} AS total_count
-           FROM ({FEED_TYPED_READ_SQL}) t WHERE len({_REASONS}) = 0 AND subject = '{REFERENCE_DONOR}'),
+           FROM ({FEED_TYPED_READ_SQL}) t WHERE len({BAD_REASONS_SQL}) = 0 AND subject = '{REFERENCE_DONOR}'),
 l AS (SELECT site, week_start, population, {PERCENT} AS percentage
       FROM ({long_union('g', 'site, week_start, total_count')}) u),
 v AS (SELECT * FROM l WHERE percentage IS NOT NULL),

@@ -10,7 +10,7 @@ from cellmix.operators.cohort import join_subjects
 from cellmix.operators.composition import long_percentages_only, with_percentages
 from cellmix.operators.quantiles import exact_quantiles
 from cellmix.plans._sql import TOTAL
-from cellmix.plans.comparison import _LONG_COHORT, _wide, cohort_long
+from cellmix.plans.comparison import LONG_COHORT_SQL, comparison_rows, cohort_long
 from cellmix.presets import NON_RESPONDER, POPULATIONS, RESPONDER
 from cellmix.sources.store import read_table
 
@@ -32,7 +32,7 @@ def response_significance(spark: SparkSession, store: str) -> DataFrame:
     t-distribution helper. t, df and p are null when an arm has fewer than two
     values or both variances are 0.
     """
-    long = cohort_long(_wide(spark, store)).where(F.col("percentage").isNotNull())
+    long = cohort_long(comparison_rows(spark, store)).where(F.col("percentage").isNotNull())
     m = _arm_moments(long, ["population"])
     pops = spark.createDataFrame([(p, i) for i, p in enumerate(POPULATIONS)], "population string, _ord int")
     m = pops.join(m, "population", "left").withColumns({
@@ -49,7 +49,7 @@ def response_significance(spark: SparkSession, store: str) -> DataFrame:
 
 def approx_response_distribution(spark: SparkSession, store: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles per population and response arm, from bounded-size quantile sketches."""
-    long = cohort_long(_wide(spark, store)).where(F.col("percentage").isNotNull())
+    long = cohort_long(comparison_rows(spark, store)).where(F.col("percentage").isNotNull())
     q = long.groupBy("population", "response").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("percentage", [0.25, 0.5, 0.75], accuracy).alias("_q"),
@@ -86,7 +86,7 @@ FROM d JOIN a USING (project, population)
 """
 
 WELCH_T_AND_DF_SQL = f"""
-WITH l AS (SELECT * FROM {_LONG_COHORT} WHERE percentage IS NOT NULL),
+WITH l AS (SELECT * FROM {LONG_COHORT_SQL} WHERE percentage IS NOT NULL),
 m AS (SELECT population,
   count(*) FILTER (WHERE response = 'Responder') AS nr, count(*) FILTER (WHERE response = 'Non-responder') AS nn,
   avg(percentage) FILTER (WHERE response = 'Responder') AS mr, avg(percentage) FILTER (WHERE response = 'Non-responder') AS mn,
@@ -111,7 +111,7 @@ def bootstrap_gap_interval(
     weighted sums come from one aggregation whose groups are replicate, population
     and arm; the interval is the exact percentile of the replicate gaps.
     """
-    wide = _wide(spark, store)
+    wide = comparison_rows(spark, store)
     long = long_percentages_only(wide, ["treatment_id", "response"]).where(F.col("percentage").isNotNull())
     reps = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     w = poisson_weight(uniform_hash(F.lit(seed), F.col("replicate"), F.col("treatment_id"), F.col("population")))

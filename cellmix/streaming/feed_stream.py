@@ -319,10 +319,10 @@ def streaming_feed_ingest(spark: SparkSession, store: str, out: str | None = Non
 # Reference SQL (DuckDB): the final result of each stream equals these batch queries.
 def _sql():
     from cellmix.plans._sql import PERCENT, long_union
-    from cellmix.plans.loading import _REASONS, FEED_TYPED_READ_SQL
+    from cellmix.plans.loading import BAD_REASONS_SQL, FEED_TYPED_READ_SQL
 
     key = ", ".join(FEED_FIELDS)
-    good = f"(SELECT * FROM ({FEED_TYPED_READ_SQL}) t WHERE len({_REASONS}) = 0)"
+    good = f"(SELECT * FROM ({FEED_TYPED_READ_SQL}) t WHERE len({BAD_REASONS_SQL}) = 0)"
     day = "DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER)"
     return {
         "dedup": f"""
@@ -332,7 +332,7 @@ SELECT src_file, src_line, sample, n_copies FROM (
 WHERE rn = 1""",
         "arrivals": f"""
 SELECT {day} AS day, count(*) AS n_lines, count(DISTINCT src_file) AS n_files,
-  count(*) FILTER (WHERE len({_REASONS}) > 0) AS bad_lines
+  count(*) FILTER (WHERE len({BAD_REASONS_SQL}) > 0) AS bad_lines
 FROM ({FEED_TYPED_READ_SQL}) t GROUP BY 1""",
         "summary": f"""
 WITH g AS (SELECT src_file, src_line, sample, {', '.join(POPULATIONS)}, {' + '.join(POPULATIONS)} AS total_count FROM {good} x)
