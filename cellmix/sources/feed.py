@@ -8,9 +8,10 @@ fields whose text is not a whole number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmix.operators.ordering import ranks_within_groups
 from cellmix.presets import FEED_FIELDS, FEED_NUMERIC_FIELDS, FEED_TEXT_FIELDS, NA_TOKENS, REQUIRED_FEED_FIELDS
 from cellmix.sources.store import read_table
 
@@ -34,8 +35,10 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fields are read as text and picked by header name, so column order is free and
     extra columns are ignored; ``received_at`` is the file's modification time and
-    ``src_line`` the line number (the header is line 1). Numbering lines needs the
-    rows of one file together, which is bounded by the size of a delivered file.
+    ``src_line`` the line number (the header is line 1). Lines are numbered by
+    their position in the file (split offset, then position inside the split)
+    with the distributed ranks of :mod:`cellmix.operators.ordering`, so a very
+    large file is numbered by many tasks.
     """
     raw = (
         spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
@@ -45,11 +48,12 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
                 F.col("_metadata.file_modification_time").alias("_mtime"))
     )
     raw = raw.withColumn("_seq", F.monotonically_increasing_id())
-    line = F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_seq")) + 1
     cols = [F.col(f) if f in raw.columns else F.lit(None).cast("string").alias(f) for f in (*FEED_FIELDS, "lab_note")]
-    return raw.select(
-        F.col("_path").alias("src_file"), line.cast("bigint").alias("src_line"),
-        F.col("_mtime").alias("received_at"), *cols,
+    ranked = ranks_within_groups(raw.select("_path", "_block", "_seq", "_mtime", *cols), ["_path"], "_seq",
+                                 order=["_block", "_seq"])
+    return ranked.select(
+        F.col("_path").alias("src_file"), (F.col("_rank") + 2).cast("bigint").alias("src_line"),
+        F.col("_mtime").alias("received_at"), *FEED_FIELDS, "lab_note",
     )
 
 
