@@ -41,13 +41,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def read_text(spark: SparkSession, path: str) -> list[str]:
-    """Lines of a small text folder or file (for ledgers and markers only)."""
-    if not exists(spark, path):
-        return []
-    return [r.value for r in spark.read.text(path).collect()]
-
-
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` whose write committed (``_SUCCESS`` present)."""
     fsys, p = _fs(spark, path)
