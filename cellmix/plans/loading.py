@@ -18,7 +18,7 @@ from cellmix.session import new_work_dir
 from cellmix.sources import fs
 from cellmix.sources.feed import is_good, read_feed, typed_rows, with_reasons
 from cellmix.sources.sinks import write_tables
-from cellmix.sources.store import STORE_TABLES, read_table, table_path
+from cellmix.sources.store import STORE_TABLES, read_table, resolve_table
 
 
 def _typed(spark: SparkSession, store: str) -> DataFrame:
@@ -103,7 +103,7 @@ def normalize_load(spark: SparkSession, store: str, out: str | None = None) -> D
 
 def load_if_absent(spark: SparkSession, store: str, feed_store: str | None = None) -> DataFrame:
     """Use the store's tables when all three are complete; otherwise run the full load into ``store``."""
-    complete = all(fs.is_complete(spark, table_path(store, n)) for n in STORE_TABLES)
+    complete = all(fs.is_complete(spark, resolve_table(spark, store, n)) for n in STORE_TABLES)
     if complete:
         rows = [(n, "kept", read_table(spark, store, n).count()) for n in STORE_TABLES]
     else:
@@ -119,8 +119,8 @@ def quarantine_load(spark: SparkSession, store: str, out: str | None = None) ->
     good = typed.where(F.size("reasons") == 0).drop("reasons")
     tables = split_rows(good)
     tables["quarantine"] = typed.where(F.size("reasons") > 0)
-    write_tables(spark, tables, target)
-    rows = [(n, spark.read.parquet(table_path(target, n)).count()) for n in tables]
+    written = write_tables(spark, tables, target)
+    rows = [(n, spark.read.parquet(written[n]).count()) for n in tables]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

@@ -4,12 +4,19 @@ A store folder holds ``projects``, ``patients``, ``treatments`` and ``population
 as ``<name>.parquet`` datasets, and may hold the landed feed as ``count_feed``.
 Every read applies a declared schema, so a job never pays for schema inference
 and its output types do not drift with the files.
+
+Loads write versions: all tables of a load go to ``_versions/<version>/`` and the
+load commits by writing ``_commits/<version>`` last. A read resolves a table to
+the latest committed version that holds it, else to the flat ``<name>.parquet``,
+so readers switch from one load's tables to the next all at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmix.sources import fs
+
 SCHEMAS: dict[str, str] = {
     "projects": "subject_id string, project string",
     "patients": (
@@ -39,9 +46,33 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+VERSIONS = "_versions"
+COMMITS = "_commits"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The latest committed load version of a store, if any (names sort by commit time)."""
+    names = fs.committed_children(spark, f"{root.rstrip('/')}/{COMMITS}")
+    return names[-1] if names else None
+
+
+def version_path(root: str, version: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{VERSIONS}/{version}/{name}.parquet"
+
+
+def resolve_table(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` as of the latest committed load (or the flat table)."""
+    version = current_version(spark, root)
+    if version:
+        path = version_path(root, version, name)
+        if fs.exists(spark, path):
+            return path
+    return table_path(root, name)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one store table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one store table with its declared schema, as of the latest committed load."""
+    return spark.read.schema(SCHEMAS[name]).parquet(resolve_table(spark, root, name))
 
 
 def read_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:

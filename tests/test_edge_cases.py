@@ -7,7 +7,7 @@ import pytest
 
 from cellmix.operators.quantiles import box_stats
 from cellmix.plans import baseline, comparison, composition, loading
-from cellmix.sources.store import SCHEMAS, table_path
+from cellmix.sources.store import SCHEMAS, read_table, table_path
 
 # A made-up landed file: subject s1 changes project, age, sex and response between
 # rows; s3's first response is blank; s5 has an NA token; b2 has a zero total.
@@ -49,8 +49,8 @@ def edge_store(spark):
 
 
 def test_first_row_wins_and_fill_comes_after(spark, edge_store):
-    pat = {r["subject_id"]: r for r in spark.read.parquet(table_path(edge_store, "patients")).collect()}
-    prj = {r["subject_id"]: r["project"] for r in spark.read.parquet(table_path(edge_store, "projects")).collect()}
+    pat = {r["subject_id"]: r for r in read_table(spark, edge_store, "patients").collect()}
+    prj = {r["subject_id"]: r["project"] for r in read_table(spark, edge_store, "projects").collect()}
     assert (prj["s1"], pat["s1"]["age"], pat["s1"]["sex"], pat["s1"]["response"]) == ("prj1", 50, "M", "yes")
     assert pat["s3"]["response"] == "unknown" and pat["s5"]["response"] == "unknown"
     assert pat["s5"]["treatment"] == "none"
@@ -113,12 +113,12 @@ def test_empty_store(spark):
 
 
 def test_rejected_load_leaves_tables_untouched(spark, edge_store):
-    before = sorted(tuple(r) for r in spark.read.parquet(table_path(edge_store, "treatments")).collect())
+    before = sorted(tuple(r) for r in read_table(spark, edge_store, "treatments").collect())
     bad = EDGE_CSV.replace("a1,PBMC,0,10,", "a1,PBMC,0,,")
     feed = store_with_feed(spark, feed_rows(bad))
     status = {r["table_name"]: (r["violations"], r["status"]) for r in loading.normalize_load(spark, feed, edge_store).collect()}
     assert status["treatments"] == (1, "rejected") and status["projects"][1] == "rejected"
-    assert sorted(tuple(r) for r in spark.read.parquet(table_path(edge_store, "treatments")).collect()) == before
+    assert sorted(tuple(r) for r in read_table(spark, edge_store, "treatments").collect()) == before
 
 
 def test_number_parsing(spark):
@@ -150,3 +150,21 @@ def test_landed_csv_read_by_header_name(spark):
     assert rows["s2"]["age"] == 12 and rows["s2"]["treatment"] == "none"
     assert (rows["s1"]["src_line"], rows["s2"]["src_line"]) == (2, 3)
     assert rows["s1"]["src_file"].endswith("site001/cc_00001.csv")
+
+
+def test_loads_switch_all_tables_at_once(spark):
+    from cellmix.sources.sinks import write_tables
+    from cellmix.sources.store import current_version, version_path
+
+    root = tempfile.mkdtemp(prefix="versioned-")
+    first = {n: spark.createDataFrame([("s1", "prj1")], SCHEMAS["projects"]) if n == "projects"
+             else spark.createDataFrame([], SCHEMAS[n]) for n in ("projects", "patients", "treatments")}
+    write_tables(spark, first, root)
+    v1 = current_version(spark, root)
+    # A load that stopped after writing one table but before its commit stays invisible.
+    spark.createDataFrame([("s9", "prj9")], SCHEMAS["projects"]).write.parquet(version_path(root, "9999999999999-stopped", "projects"))
+    assert [tuple(r) for r in read_table(spark, root, "projects").collect()] == [("s1", "prj1")]
+    second = dict(first, projects=spark.createDataFrame([("s2", "prj2")], SCHEMAS["projects"]))
+    write_tables(spark, second, root)
+    assert current_version(spark, root) > v1
+    assert [tuple(r) for r in read_table(spark, root, "projects").collect()] == [("s2", "prj2")]
