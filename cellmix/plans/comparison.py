@@ -15,7 +15,7 @@ from cellmix.functions.labels import fixed2, recode_strict, signed_fixed2
 from cellmix.operators.cohort import join_subjects, select_cohort
 from cellmix.operators.compare import compare_arms, percentage_columns
 from cellmix.operators.composition import long_percentages_only, with_percentages
-from cellmix.operators.quantiles import box_fences, box_stats, outlier_rows
+from cellmix.operators.quantiles import box_stats, outlier_rows
 from cellmix.plans._sql import COMPARISON_COHORT_SQL, arm_stats, long_pct
 from cellmix.presets import (
     COMPARISON_COHORT,
@@ -135,9 +135,8 @@ GROUP BY f.population, f.response, f.n, f.q1, f.median, f.q3
 def response_outliers(spark: SparkSession, store: str) -> DataFrame:
     """Comparison-cohort percentages strictly beyond their group's box-plot fences."""
     long = cohort_long(comparison_rows(spark, store))
-    keys = ["population", "response"]
-    fences = box_fences(long.select(*keys, "percentage"), keys, "percentage")
-    return outlier_rows(long, keys, "percentage", fences).select("sample", "response", "population", "percentage")
+    return outlier_rows(long, ["population", "response"], "percentage").select(
+        "sample", "response", "population", "percentage")
 
 
 RESPONSE_OUTLIERS_SQL = f"""
