@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed files, restartable from their checkpoints."""
