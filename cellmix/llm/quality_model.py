@@ -147,3 +147,15 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = train(documents, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()))
     return score(documents, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def accepted(documents: DataFrame, model: PassageAttention, least: float = 0.5) -> DataFrame:
+    """The documents that score `least` or more, with all their columns; each is read once and none is shuffled."""
+    text = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.scores(*passages(data, offsets)) >= least for _, _, data, offsets in text_parts(batch.column(text))]
+            yield batch.filter(pa.array(np.concatenate(good))) if good else batch
+
+    return documents.mapInArrow(keep, documents.schema)

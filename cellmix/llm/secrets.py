@@ -98,3 +98,19 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
     return found.select("doc_id", *(count(kind) for kind in BASE), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def without_secrets(documents: DataFrame, ledger: str) -> DataFrame:
+    """The documents with their findings masked; all rows and columns stay, and `n_chars` follows where there is one."""
+    found = scan(documents, ledger).where(F.size("spans") > 0).dropDuplicates(["doc_id", "blob"]).select(F.col("doc_id").alias("_id"), F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+
+    names = documents.columns
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [masked(t, s) if s else t for t, s in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, batch["text"].type) if c == "text" else batch[c] for c in names], names)
+
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2("text", 256) == F.col("_blob"))
+    out = documents.join(found, same, "left").drop("_id", "_blob").mapInArrow(mask, documents.schema)
+    return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else out

@@ -50,9 +50,10 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, p
     return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary, np.searchsorted(starts, offsets)
 
 
-def by_position(values: list[bytes], codes: np.ndarray, bounds: np.ndarray) -> tuple[memoryview, np.ndarray]:
+def by_position(values: list[bytes] | pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[memoryview, np.ndarray]:
     """Put the words' values back in text order: all bytes in one buffer, and where each text begins in it."""
-    taken = pa.array(values, pa.large_binary()).take(pa.array(codes))
+    values = values if isinstance(values, pa.Array) else pa.array(values, pa.large_binary())
+    taken = values.take(pa.array(codes))
     _, offsets, data = taken.buffers()
     return memoryview(data if data is not None else b""), np.frombuffer(offsets, np.int64)[bounds] if len(codes) else np.zeros(len(bounds), np.int64)
 

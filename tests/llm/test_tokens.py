@@ -1,5 +1,6 @@
 """Encoding, stored segments and packing give the tokenizers library's ids, at their right places."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ from cellmix.llm.elias_fano import EliasFano
 from cellmix.llm.packing import configurations, pack
 from cellmix.llm.token_store import read_segments, write_segments
 from cellmix.llm.tokens import tokenizer_file
+from cellmix.llm.word_table import digests, encode
 
 BYTES, MARKED = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
 
@@ -35,10 +37,24 @@ def test_segments_hold_all_ids_in_order(spark, tmp_path):
     assert got == want
 
 
+@pytest.mark.parametrize("path", [BYTES, MARKED])
+def test_word_table_gives_the_library_ids(spark, path):
+    texts = odd_texts()
+    got = {r.doc_id: list(r.ids) for r in encode(documents(spark, texts), path).collect()}
+    assert got == dict(enumerate(library_ids(path, texts)))
+
+
+def test_digests_of_ids_and_decoded_texts(spark):
+    texts, sha = odd_texts(), lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = sorted(map(tuple, digests(encode(documents(spark, texts), BYTES), BYTES).collect()))
+    assert got == [(k, len(ids), sha(",".join(map(str, ids))), sha(texts[k] or "")) for k, ids in enumerate(library_ids(BYTES, texts))]
+
+
 def test_empty_table(spark, tmp_path):
     none = documents(spark, ["x"]).where("false")
     write_segments(none, str(tmp_path / "ids"), BYTES)
     assert read_segments(spark, str(tmp_path / "ids")).collect() == []
+    assert encode(none, BYTES).collect() == []
     assert pack(none, MARKED).collect() == []
 
 
