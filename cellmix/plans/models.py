@@ -55,6 +55,7 @@ def stable_partition(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     Spark ML's k-means (k-means|| start, distributed Lloyd steps) gives the start;
     assignment and mean steps then repeat until no point changes cluster, with
     clusters renumbered by ascending CD4 percentage and ties to the smaller number.
+    A partition that still moves after ``max_rounds`` is an error, never a result.
     An emptied cluster restarts at the point farthest from its own center. Each
     round is one distributed aggregation of k rows.
     """
@@ -66,12 +67,15 @@ def stable_partition(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     while len(centers) < k:
         centers.append(list(centers[-1]))
     cd4 = PCT.index("pct_cd4_t_cell")
-    assigned = None
+    last = None
     for _ in range(max_rounds):
         centers.sort(key=lambda c: c[cd4])
         assigned = points.withColumn("cluster", _nearest(centers))
+        moved = F.lit(1) if last is None else (_nearest(last) != F.col("cluster")).cast("int")
         stats = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in PCT]).collect()}
+            F.sum(moved).alias("moved"), *[F.avg(c).alias(c) for c in PCT]).collect()}
+        if not any(r["moved"] for r in stats.values()):
+            return assigned.select("treatment_id", F.col("cluster").cast("int").alias("cluster")), centers
         new = []
         for i in range(k):
             if i in stats:
@@ -82,10 +86,8 @@ def stable_partition(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
                     far = far.withColumn("_d", F.when(F.col("cluster") == j, _sq_dist(c)).otherwise(F.col("_d")))
                 row = far.orderBy(F.col("_d").desc(), F.col("treatment_id")).first()
                 new.append([float(row[c]) for c in PCT] if row else centers[i])
-        if new == centers:
-            break
-        centers = new
-    return assigned.select("treatment_id", F.col("cluster").cast("int").alias("cluster")), centers
+        last, centers = centers, new
+    raise RuntimeError(f"points still change cluster after {max_rounds} rounds")
 
 
 def composition_clusters(spark: SparkSession, store: str, out: str | None = None, k: int = 4) -> DataFrame:

@@ -208,29 +208,19 @@ def approx_population_quantiles(spark: SparkSession, store: str, accuracy: int =
     ).select("population", F.col("z.quantile").alias("quantile"), "n", F.col("z.value").alias("value"))
 
 
-def approx_distinct_subjects(spark: SparkSession, store: str, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Sample rows (exact) and an estimate of distinct subjects per project and drug.
-
-    Large groups use a HyperLogLog++ sketch (relative error ``rsd``), whose partial
-    buffers are fixed-size, so no group's subjects are ever gathered. A sketch can
-    miss by one or two at tiny counts, where that is a large relative error, so
-    groups whose estimate is below ``exact_below`` are counted exactly; that second
-    pass only touches those groups and its distinct values are bounded by
-    ``exact_below`` per group.
+def approx_distinct_subjects(spark: SparkSession, store: str) -> DataFrame:
+    """Sample rows and distinct subjects per project and drug.
+
+    Samples are counted per subject before the joins, so a subject with very many
+    samples is one row in them, and a group's subjects are counted by one plain
+    aggregation whatever the group's size. The counts are exact.
     """
-    t = read_table(spark, store, "treatments").select("subject_id")
-    p = read_table(spark, store, "patients").select("subject_id", "treatment")
-    pr = read_table(spark, store, "projects")
-    j = join_subjects(join_subjects(t, p), pr)
+    counts = read_table(spark, store, "treatments").groupBy("subject_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    drugs = read_table(spark, store, "patients").select("subject_id", "treatment")
     keys = ["project", "treatment"]
-    est = j.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("subject_id", rsd).alias("_sketch"),
-    )
-    small = est.where(F.col("_sketch") < exact_below).select(*keys)
-    exact = j.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("subject_id").alias("_exact"))
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, "n_rows", F.coalesce(F.col("_exact"), F.col("_sketch")).alias("subject_estimate"))
+    rows = join_subjects(join_subjects(counts, drugs), read_table(spark, store, "projects"))
+    subjects = rows.groupBy(*keys, "subject_id").agg(F.sum("n_rows").alias("n_rows"))
+    return subjects.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.count("subject_id").alias("subject_estimate"))
 
 
 def stratified_sample(spark: SparkSession, store: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

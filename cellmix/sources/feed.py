@@ -16,7 +16,7 @@ from cellmix.presets import FEED_FIELDS, FEED_NUMERIC_FIELDS, FEED_TEXT_FIELDS,
 from cellmix.sources.store import read_table
 
 # A whole number: optional minus sign, digits, optionally a point followed only by zeros.
-WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?$"
+WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?\z"
 
 TYPED_COLUMNS = [
     "src_file", "src_line", "received_at", "project", "subject", "condition", "age", "sex",
@@ -33,27 +33,32 @@ def read_feed(spark: SparkSession, store: str) -> DataFrame:
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered CSV files into the landed-row layout.
 
-    Fields are read as text and picked by header name, so column order is free and
-    extra columns are ignored; ``received_at`` is the file's modification time and
+    Fields are read as text and picked by the name in their own file's header, so
+    files may differ in column order; missing columns are null and extra ones are
+    ignored. ``received_at`` is the file's modification time and
     ``src_line`` the line number (the header is line 1). Lines are numbered by
     their position in the file (split offset, then position inside the split)
     with the distributed ranks of :mod:`cellmix.operators.ordering`, so a very
     large file is numbered by many tasks.
     """
+    # A line has at most one field more than commas; fields that it lacks read as null.
+    width = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    fields = [f"_c{i}" for i in range(width)]
     raw = (
-        spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-        .csv(path)
+        spark.read.schema(", ".join(f"{f} string" for f in fields)).option("escape", '"').csv(path)
         .select("*", F.col("_metadata.file_path").alias("_path"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.col("_metadata.file_modification_time").alias("_mtime"))
     )
     raw = raw.withColumn("_seq", F.monotonically_increasing_id())
-    cols = [F.col(f) if f in raw.columns else F.lit(None).cast("string").alias(f) for f in (*FEED_FIELDS, "lab_note")]
-    ranked = ranks_within_groups(raw.select("_path", "_block", "_seq", "_mtime", *cols), ["_path"], "_seq",
-                                 order=["_block", "_seq"])
-    return ranked.select(
-        F.col("_path").alias("src_file"), (F.col("_rank") + 2).cast("bigint").alias("src_line"),
-        F.col("_mtime").alias("received_at"), *FEED_FIELDS, "lab_note",
+    lines = raw.select("_path", "_block", "_seq", "_mtime", F.array(*fields).alias("_fields"))
+    ranked = ranks_within_groups(lines, ["_path"], "_seq", order=["_block", "_seq"])
+    headers = ranked.where("_rank = 0").select("_path", F.col("_fields").alias("_names"))
+    place = {f: F.array_position("_names", f) for f in (*FEED_FIELDS, "lab_note")}
+    return ranked.where("_rank > 0").join(headers, "_path").select(
+        F.col("_path").alias("src_file"), (F.col("_rank") + 1).cast("bigint").alias("src_line"),
+        F.col("_mtime").alias("received_at"),
+        *[F.when(at > 0, F.get("_fields", (at - 1).cast("int"))).alias(f) for f, at in place.items()],
     )
 
 

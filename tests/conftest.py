@@ -1,14 +1,9 @@
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("count_feed", "projects", "patients", "treatments", "populations")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -29,45 +24,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellmix-test-ckpt-"))
     yield session
-
-
-def duck_rows(folder: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = f"{folder}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    return tuple(
-        (0, "") if v is None else (1, f"{v:.6e}") if isinstance(v, float) else (1, str(v)) for v in row
-    )
-
-
-def same_value(a, b, tol=1e-9) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
-    return a == b
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple], tol=1e-9):
-    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
-    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert len(g) == len(w) and all(same_value(x, y, tol) for x, y in zip(g, w)), f"{g} != {w}"

@@ -7,7 +7,7 @@ import pytest
 from cellmix.operators.ordering import global_positions, numbered, ranks_within_groups, with_previous, with_running_sum
 from cellmix.plans import history
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

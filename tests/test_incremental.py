@@ -1,5 +1,6 @@
 """Incremental merge and report refresh: counts, idempotence, restart safety and report equality."""
 
+import os
 import tempfile
 
 import pytest
@@ -8,7 +9,7 @@ from cellmix.plans import exports, incremental
 from cellmix.sources.feed import read_feed
 from cellmix.sources.sinks import read_csv
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -54,3 +55,18 @@ def test_refresh_equals_full_report_on_merged_store(spark, data_root):
         assert first[name] == df.count()
     second = {r["output"]: r["rows"] for r in incremental.incremental_report_refresh(spark, folder, merge, out).collect()}
     assert second == first
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_refresh_after_a_separate_merge(spark, data_root, stopped):
+    folder = f"{data_root}/sf0.001"
+    merge, out = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="report-")
+    exports.report_export(spark, folder, out)
+    incremental.incremental_merge_load(spark, folder, merge)
+    if stopped:  # a refresh that ended while the summary was moved aside
+        os.rename(f"{out}/population_summary.csv", f"{out}/.staging-stopped")
+    counts = {r["output"]: r["rows"] for r in incremental.incremental_report_refresh(spark, folder, merge, out).collect()}
+    want = exports.report_frames(spark, incremental.merged_tables(spark, folder, merge))["population_summary.csv"]
+    back = read_csv(spark, f"{out}/population_summary.csv", exports.SUMMARY_SCHEMA)
+    assert counts["population_summary.csv"] == want.count()
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()])

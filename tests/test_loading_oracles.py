@@ -4,7 +4,7 @@ import pytest
 
 from cellmix.plans import loading
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 CASES = [
     (loading.feed_typed_read, loading.FEED_TYPED_READ_SQL),

@@ -6,7 +6,7 @@ import pytest
 from cellmix.plans import models
 from cellmix.presets import POPULATIONS
 
-from conftest import duck_rows
+from row_checks import duck_rows
 
 PCT_SQL = ", ".join(f"CAST(100.0 AS DOUBLE) * {p} / ({' + '.join(POPULATIONS)}) AS {p}" for p in POPULATIONS)
 
@@ -92,7 +92,7 @@ def test_anomaly_scores_match_numpy(spark, data_root):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_nearest_neighbours_match_brute_force(spark, data_root, scale):
-    from conftest import assert_same_rows
+    from row_checks import assert_same_rows
 
     folder = f"{data_root}/{scale}"
     got = [tuple(r) for r in models.nearest_composition_neighbours(spark, folder).collect()]

@@ -6,7 +6,7 @@ import pytest
 
 from cellmix.plans import quality, summaries
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 CASES = [
     (quality.not_null_violations, quality.NOT_NULL_VIOLATIONS_SQL),

@@ -7,7 +7,7 @@ import pytest
 from cellmix.functions.stats import poisson_one_cdf, regularized_beta, t_two_sided_p
 from cellmix.plans import comparison, statistics
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

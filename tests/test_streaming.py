@@ -8,7 +8,7 @@ import pytest
 
 from cellmix.streaming import feed_stream as st
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 
 JOBS = [
     (st.streaming_dedup_samples, st.STREAMING_DEDUP_SAMPLES_SQL),
