@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -20,6 +21,9 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 #: Stands for the end of a word in vocabularies that mark it.
 _END = "\0"
+_BLANKS = " \t\n\v\f\r"
+#: So many words are remembered from one batch to the next in each Python worker.
+_REMEMBERED = 150_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,18 +83,34 @@ class WordEncoder:
             pattern = "[^\0]+\0"
         else:
             pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+        self.known: dict[str, bytes] = {}
         self.pairs = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     def ids(self, word: str) -> list[int]:
-        if self.split and word.isascii() and (letters := word.strip()).isalpha():
-            return self.pairs.encode_ordinary(letters.lower() + _END)
         if _END in word or "<|" in word and any(s in word for s in self.special):
             return self.exact.encode(word, add_special_tokens=False).ids
         if self.split:
-            word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-            word = "".join([piece + _END for piece in self.split(word)])
+            word = word.strip(_BLANKS) if word.isascii() else unicodedata.normalize("NFC", word.strip(_BLANKS)).replace("Σ", "σ")
+            word = word.lower()
+            if word.isalpha():
+                word += _END
+            elif word[:-1].isalpha() and word[-1] in ".,;:!?":
+                word = f"{word[:-1]}{_END}{word[-1]}{_END}"
+            else:
+                word = "".join([piece + _END for piece in self.split(word)])
         return self.pairs.encode_ordinary(word)
 
+    def coded(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian unsigned 32-bit integers."""
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        known, out = self.known, []
+        for word in words:
+            if (ids := known.get(word)) is None:
+                ids = known[word] = struct.pack(f"<{len(found := self.ids(word))}I", *found)
+            out.append(ids)
+        return out
+
     def pieces(self) -> list[bytes]:
         """The bytes of each id, for decoding."""
         pieces = [b""] * self.size
@@ -110,5 +130,4 @@ def encoder(path: str) -> WordEncoder:
 def encoded_texts(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[memoryview, np.ndarray]:
     """Ids of several texts as little-endian unsigned 32-bit integers in one buffer, and where each text begins in it."""
     codes, words, bounds = distinct_words(data, offsets)
-    ids = encoder(path).ids
-    return by_position([np.array(ids(w), "<u4").tobytes() for w in words.to_pylist()], codes, bounds)
+    return by_position(encoder(path).coded(words.to_pylist()), codes, bounds)

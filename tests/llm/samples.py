@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-PARTS = ["the", "a", " ", " ", "  ", "\n", "\t", " ", "é", "Straße", "1", "23", "'s", "!?", "&&", "中文", "<|endoftext|>", "\0", " ", "Σ", "word", "Word", "."]
+PARTS = ["the", "a", " ", " ", "  ", "\n", "\t", " ", "é", "Straße", "1", "23", "'s", "!?", "&&", "中文", "<|endoftext|>", "\0", " ", "Σ", "İ", "\x1c", "word", "Word", "."]
 
 
 def odd_texts(count: int = 200, seed: int = 5) -> list[str | None]:
