@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmix.llm.graph import components
@@ -163,6 +163,39 @@ def divided(sets: DataFrame, most: int, percent: int, pivots: int = 16) -> DataF
         sets = parts.join(whole, "region", "left_anti").select(F.xxhash64("region", "cell").alias("region"), "id", "members")
 
 
+def looked_up(found: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest 2 * missing + 1 hashes of a set; more than `missing` of them are in a linked set's too."""
+    return found[: 2 * missing(len(found), percent) + 1].view(np.int64)
+
+
+def frequent(texts: DataFrame, shingle: int, percent: int, count: int, share: float = 0.01) -> DataFrame:
+    """`hash` and about how many texts have it (`n`), for each looked-up hash that at least a `share` of all `count` texts have.
+
+    All texts are counted, in blocks. A block reports what half the share of its own texts have, so what is left out of a
+    hash's sum is less than the other half. The result has at most 2 / `share` hashes per hash of a text.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            found, times = np.unique(np.concatenate(held), return_counts=True)
+            often = times >= max(2, share / 2 * len(held))
+            return pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(times[often])], ["hash", "n"])
+
+        for batch in batches:
+            for _, _, data, offsets in text_parts(batch.column(1)):
+                held += [looked_up(found, percent) for found in shingle_sets(Words.of(data, offsets, lower=True), shingle)]
+                size += sum(map(len, held[1 - len(offsets) :]))
+                if size > 1_000_000:
+                    yield block()
+                    held, size = [], 0
+        if held:
+            yield block()
+
+    return texts.mapInArrow(counted, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= share / 2 * count)
+
+
 def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80, most: int = 20000) -> DataFrame:
     """For each row: `doc_id`, `n_shingles` and `component_id`, the smallest `doc_id` that links reach from it.
 
@@ -176,14 +209,17 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80, most:
     rows = materialize(shingled(texts, shingle, lambda i, found: (i, len(found), key(found)), "doc_id bigint, n_shingles bigint, set_key binary"))
     classes = materialize(rows.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n")))
 
-    # Of its sorted hashes a set has 2 * missing + 1 looked up: a linked set has more than `missing` of them too.
-    def looked_up(i, found):
-        used = found[: 2 * missing(len(found), percent) + 1].view(np.int64)
-        return np.full(len(used), i if i is not None else -1), used
-
-    hashes = shingled(texts.where("doc_id is not null"), shingle, looked_up, "id bigint, hash bigint")
-    common = hashes.groupBy("hash").agg(F.count("*").alias("df"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("hash", "df")
-    found = hashes.join(common, "hash").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "hash"))).alias("known"))
+    def tokens(i, found):
+        used = looked_up(found, percent)
+        return np.full(len(used), i), used
+
+    hashes = shingled(texts.where("doc_id is not null"), shingle, tokens, "id bigint, hash bigint")
+    # Rows of a frequent hash, known to be common, need not meet; the others do, a hundredth of all texts at most.
+    marked = hashes.join(F.broadcast(frequent(texts, shingle, percent, rows.count())), "hash", "left")
+    marked = marked.withColumn("share", F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(4096))).otherwise(0))
+    same = Window.partitionBy("hash", "share")
+    common = marked.select("id", "hash", "n", F.count("*").over(same).alias("df"), F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high")).where("n is not null or low < high")
+    found = common.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", "df").alias("df"), "hash"))).alias("known"))
     least = F.expr(f"((n * {percent} + 99) div 100) * {100 - percent} div 100 + 1")
     used = F.least(F.col("n"), F.expr(f"2 * (n * {100 - percent} div 100) + 1"))
     # All but the `least` - 1 most frequent must hold a hash in common with any linked set.
