@@ -1,4 +1,4 @@
-"""Connected components of large link tables."""
+"""Connected components of large link tables, and a filter for the rows that they concern."""
 
 from __future__ import annotations
 
@@ -29,3 +29,18 @@ def components(links: DataFrame) -> DataFrame:
             break
         before = now
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
+
+
+def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the only column of `keys`, and a few others, without a shuffle of `rows`.
+
+    Keys set bits in bitmaps of 8 MB in all, whatever their number, which is what is broadcast. Very many keys fill the
+    bitmaps, so that more other rows pass; a join must follow.
+    """
+    bits = 1 << 26
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
+    at = place(keys.columns[0])
+    maps = keys.groupBy(F.bitmap_bucket_number(at).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_bits"))
+    found = rows.withColumns({"_bucket": F.bitmap_bucket_number(place(key)), "_bit": F.bitmap_bit_position(place(key))}).join(F.broadcast(maps), "_bucket")
+    isset = F.expr("shiftright(cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), cast(_bit % 8 as int)) & 1 = 1")
+    return found.where(isset).select(rows.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmix.llm.graph import components
+from cellmix.llm.graph import components, possibly_among
 from cellmix.llm.text import Words, shingle_sets, text_parts
 from cellmix.session import materialize
 
@@ -228,6 +228,7 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80, most:
     stars = keys.join(keys.groupBy("hash").agg(F.min("id").alias("first")), "hash").where("id != first").select("id", "first")
     regions = components(stars).select(F.col("component").alias("region"), F.col("node").alias("id"))
 
+    texts = possibly_among(texts, "doc_id", regions.select("id"))
     members = regions.join(texts, F.col("id") == F.col("doc_id")).select("region", "id", "text")
     sets = materialize(shingled(members, shingle, lambda region, i, found: (region, i, found.tobytes()), "region bigint, id bigint, members binary"))
     links = divided(sets, most, percent).groupBy("region").applyInArrow(joined_region(percent), "a bigint, b bigint")

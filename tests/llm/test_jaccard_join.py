@@ -6,6 +6,7 @@ import re
 import pytest
 from samples import documents, odd_texts
 
+from cellmix.llm.graph import possibly_among
 from cellmix.llm.jaccard_join import near_copies
 
 
@@ -54,6 +55,14 @@ def test_large_family_in_one_region(spark):
     assert sorted(map(tuple, got.collect())) == plain_families(texts, 4, 85)
 
 
+def test_filter_by_bitmaps_keeps_members_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("id doc_id", "'x' text")
+    kept = possibly_among(rows, "doc_id", spark.range(-3000, 9000, 3))
+    ids = {r.doc_id for r in kept.collect()}
+    assert ids >= set(range(-3000, 9000, 3)) and len(ids) < 4100 and kept.columns == rows.columns
+    assert possibly_among(rows, "doc_id", spark.range(0)).count() == 0
+
+
 def test_no_documents(spark):
     assert near_copies(documents(spark, ["x"]).where("false")).collect() == []
     assert [tuple(r) for r in near_copies(spark.createDataFrame([(None, "a b"), (3, "a b")], "doc_id bigint, text string")).orderBy("doc_id").collect()] == [(None, 1, 3), (3, 1, 3)]
