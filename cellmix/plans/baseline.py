@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from cellmix.functions.labels import recode_passthrough
 from cellmix.operators.cohort import join_subjects, membership_flags, select_cohort
-from cellmix.operators.compare import percentage_columns
-from cellmix.operators.composition import with_percentages
+from cellmix.plans.comparison import LARGEST_MEAN_GAP_SQL, largest_mean_gap
 from cellmix.presets import (
     BASELINE_COHORT,
     MALE_DIAGNOSTIC_COHORT,
     MALE_RESPONDER_COHORT,
-    NON_RESPONDER,
     POPULATIONS,
-    RESPONDER,
     RESPONSE_LABELS,
 )
 from cellmix.session import new_work_dir
@@ -200,64 +197,28 @@ FROM treatments t LEFT JOIN patients p ON t.subject_id = p.subject_id
 
 
 def dashboard_metrics(spark: SparkSession, store: str) -> DataFrame:
-    """The dashboard's headline numbers in one pass over the joined sample rows.
+    """The dashboard's headline numbers: summary size, largest responder gap, baseline size, male responder mean.
 
-    Summary size, the largest responder gap, the baseline cohort's size and the
-    male-responder B-cell mean all come from a single global aggregation with
-    conditional inputs, so the sample table is scanned and joined once.
+    Each number comes from its own cohort's job, so the cohorts' filters reach the
+    scans and nothing joins the whole sample table.
     """
-    t = read_table(spark, store, "treatments")
-    p = read_table(spark, store, "patients").select("subject_id", "condition", "treatment", "sex", "response")
-    pr = read_table(spark, store, "projects").select("subject_id", "project")
-    joined = join_subjects(join_subjects(t, p, "left"), pr, "left")
-    flags = membership_flags()
-    rows = with_percentages(joined).withColumns({
-        "_arm": F.when(flags["in_comparison"], recode_passthrough(F.col("response"), RESPONSE_LABELS)),
-        "_base": flags["in_baseline"] & F.col("project").isNotNull(),
-        "_male": flags["in_male_responders"],
-    })
-    stats = []
-    for i, (m, v) in enumerate(percentage_columns().items()):
-        r = F.when(F.col("_arm") == RESPONDER, v)
-        n = F.when(F.col("_arm") == NON_RESPONDER, v)
-        stats.append(F.struct(
-            (F.avg(r) - F.avg(n)).alias("gap"), F.lit(i).alias("ordinal"), F.lit(m).alias("population")
-        ))
-    one = rows.agg(
-        (F.count(F.lit(1)) * len(POPULATIONS)).alias("summary_rows"),
-        F.array(*stats).alias("_gaps"),
-        F.count(F.when(F.col("_base"), 1)).alias("baseline_samples"),
-        F.count_distinct(F.when(F.col("_base"), F.col("subject_id"))).alias("baseline_subjects"),
-        F.round(F.avg(F.when(F.col("_male"), F.col("b_cell"))), 2).alias("avg_b_cell"),
-        F.count(F.when(F.col("_male"), 1)).alias("b_cell_samples"),
-    )
-    # The winning gap: largest magnitude, the earlier population on a tie.
-    ranked = F.array_sort(
-        F.filter("_gaps", lambda g: g["gap"].isNotNull()),
-        lambda x, y: F.when(F.abs(x["gap"]) > F.abs(y["gap"]), -1)
-        .when(F.abs(x["gap"]) < F.abs(y["gap"]), 1)
-        .otherwise(x["ordinal"] - y["ordinal"]),
-    )
-    best = F.get(ranked, 0)
-    return one.select(
-        "summary_rows",
-        best["population"].alias("gap_population"),
-        best["gap"].alias("gap"),
-        "baseline_samples", "baseline_subjects", "avg_b_cell", "b_cell_samples",
+    rows = read_table(spark, store, "treatments").agg(F.count(F.lit(1)) * len(POPULATIONS)).scalar()
+    gap = largest_mean_gap(spark, store).select(F.struct("population", "mean_difference")).scalar()
+    base = baseline_cohort(spark, store).agg(
+        F.struct(F.count(F.lit(1)).alias("samples"), F.count_distinct("subject_id").alias("subjects"))).scalar()
+    men = cohort_mean_count(spark, store).select(F.struct("avg_b_cell", "sample_count")).scalar()
+    found = spark.range(1).select(rows.alias("summary_rows"), gap.alias("gap"), base.alias("base"), men.alias("men"))
+    return found.select(
+        "summary_rows", F.col("gap.population").alias("gap_population"), F.col("gap.mean_difference").alias("gap"),
+        F.col("base.samples").alias("baseline_samples"), F.col("base.subjects").alias("baseline_subjects"),
+        "men.avg_b_cell", F.col("men.sample_count").alias("b_cell_samples"),
     )
 
 
-
-def _dashboard_sql() -> str:
-    from cellmix.plans.comparison import LARGEST_MEAN_GAP_SQL
-
-    return f"""
+DASHBOARD_METRICS_SQL = f"""
 WITH g AS ({LARGEST_MEAN_GAP_SQL}), b AS ({BASELINE_SQL}), m AS ({COHORT_MEAN_COUNT_SQL})
 SELECT (SELECT count(*) * 5 FROM treatments) AS summary_rows,
   (SELECT population FROM g) AS gap_population, (SELECT mean_difference FROM g) AS gap,
   (SELECT count(*) FROM b) AS baseline_samples, (SELECT count(DISTINCT subject_id) FROM b) AS baseline_subjects,
   (SELECT avg_b_cell FROM m) AS avg_b_cell, (SELECT sample_count FROM m) AS b_cell_samples
 """
-
-
-DASHBOARD_METRICS_SQL = _dashboard_sql()

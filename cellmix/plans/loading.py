@@ -52,12 +52,18 @@ def subject_first_rows(spark: SparkSession, store: str) -> DataFrame:
 
 
 def subject_conflicts(spark: SparkSession, store: str) -> DataFrame:
-    """Subjects whose landed rows disagree on an attribute: distinct values (null counts), rows, first value."""
+    """Subjects whose landed rows disagree on an attribute: distinct values (null counts), rows, first value.
+
+    Rows are first collapsed to one per subject and set of attribute values, so the
+    distinct counts run over a few rows per subject however often it landed.
+    """
     typed = _typed(spark, store).where(F.col("subject").isNotNull())
-    first = F.min(F.struct(*[F.col(c) for c in FILE_ORDER], *[F.col(a) for a in SUBJECT_ATTRIBUTES]))
-    per_subject = typed.groupBy("subject").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        first.alias("_first"),
+    seen = typed.groupBy("subject", *SUBJECT_ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*FILE_ORDER)).alias("_at")
+    )
+    per_subject = seen.groupBy("subject").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.min(F.struct("_at", *SUBJECT_ATTRIBUTES)).alias("_first"),
         *[F.count_distinct(F.struct(F.col(a))).alias(f"_n_{a}") for a in SUBJECT_ATTRIBUTES],
     )
     entries = F.array(*[

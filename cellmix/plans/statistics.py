@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmix.functions.stats import poisson_weight, t_p_value, uniform_hash
 from cellmix.operators.cohort import join_subjects
 from cellmix.operators.composition import long_percentages_only, with_percentages
+from cellmix.operators.ordering import numbered, with_running_sum
 from cellmix.operators.quantiles import exact_quantiles
 from cellmix.plans._sql import TOTAL
+from cellmix.plans.baseline import BASELINE_SQL, baseline_cohort
 from cellmix.plans.comparison import LONG_COHORT_SQL, comparison_rows, cohort_long
 from cellmix.presets import NON_RESPONDER, POPULATIONS, RESPONDER
 from cellmix.sources.store import read_table
@@ -105,32 +107,94 @@ def bootstrap_gap_interval(
 ) -> DataFrame:
     """Percentile bootstrap interval of the responder minus non-responder mean percentage per population.
 
-    A Poisson bootstrap: every cohort row gets an independent Poisson(1) weight in
-    each replicate, drawn from a hash of the seed, the replicate and the row, so
-    replicates need no resampling shuffle and are reproducible. All replicates'
-    weighted sums come from one aggregation whose groups are replicate, population
-    and arm; the interval is the exact percentile of the replicate gaps.
+    A Poisson bootstrap over subjects, as samples of one subject are related: each
+    subject gets an independent Poisson(1) weight in each replicate, drawn from a hash
+    of the seed, the replicate and the subject, so replicates need no resampling
+    shuffle and are reproducible. Samples are first reduced to sums per subject.
+    Replicate -1 weighs every subject once and gives the difference itself.
     """
-    wide = comparison_rows(spark, store)
-    long = long_percentages_only(wide, ["treatment_id", "response"]).where(F.col("percentage").isNotNull())
-    reps = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    w = poisson_weight(uniform_hash(F.lit(seed), F.col("replicate"), F.col("treatment_id"), F.col("population")))
-    reps = reps.withColumn("_w", w)
-    r, n = F.col("response") == RESPONDER, F.col("response") == NON_RESPONDER
-    per = reps.groupBy("population", "replicate").agg(
-        (F.sum(F.when(r, F.col("_w") * F.col("percentage"))) / F.sum(F.when(r, F.col("_w")))).alias("_mr"),
-        (F.sum(F.when(n, F.col("_w") * F.col("percentage"))) / F.sum(F.when(n, F.col("_w")))).alias("_mn"),
-    ).withColumn("_gap", F.col("_mr") - F.col("_mn"))
-    tail = (1.0 - level) / 2.0
-    ci = per.groupBy("population").agg(
-        F.percentile("_gap", [tail, 1.0 - tail]).alias("_ci"), F.count("_gap").alias("replicates_used")
+    sums = comparison_rows(spark, store).where(F.col("total_count") > 0).groupBy("subject_id", "response").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f"pct_{p}").alias(p) for p in POPULATIONS]
     )
-    point = long.groupBy("population").agg(
-        (F.avg(F.when(r, F.col("percentage"))) - F.avg(F.when(n, F.col("percentage")))).alias("mean_difference")
+    drawn = sums.select("*", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("replicate"))
+    weight = poisson_weight(uniform_hash(F.lit(seed), F.col("replicate"), F.col("subject_id")))
+    drawn = drawn.withColumn("_w", F.when(F.col("replicate") < 0, 1).otherwise(weight))
+
+    def arm_mean(population: str, arm: str) -> Column:
+        weight = F.when(F.col("response") == arm, F.col("_w"))
+        return F.try_divide(F.sum(weight * F.col(population)), F.sum(weight * F.col("_n")))
+
+    gaps = drawn.groupBy("replicate").agg(*[(arm_mean(p, RESPONDER) - arm_mean(p, NON_RESPONDER)).alias(p) for p in POPULATIONS])
+    gaps = gaps.unpivot("replicate", list(POPULATIONS), "population", "gap")
+    resampled = F.when(F.col("replicate") >= 0, F.col("gap"))
+    tail = (1.0 - level) / 2.0
+    out = gaps.groupBy("population").agg(
+        F.max(F.when(F.col("replicate") < 0, F.col("gap"))).alias("mean_difference"),
+        F.percentile(resampled, [tail, 1.0 - tail]).alias("_ci"), F.count(resampled).alias("replicates_used"),
     )
-    out = point.join(ci, "population", "left")
     order = F.array_position(F.array(*[F.lit(p) for p in POPULATIONS]), F.col("population"))
     return out.select(
         "population", "mean_difference", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"),
         F.lit(level).alias("level"), "replicates_used",
     ).orderBy(order)
+
+
+def separation(subjects: DataFrame) -> DataFrame:
+    """How well each population's value tells ``yes`` subjects from ``no`` subjects, and the best cut-off.
+
+    ``subjects`` has one row per subject with ``response`` and a column per population.
+    Subjects are counted per distinct value, and running counts in value order give
+    every cut-off's result at once, so no pairs are formed. Cut-offs are compared by
+    whole numbers, which makes equal ones exactly equal.
+    """
+    yes, no = F.count_if(F.col("response") == "yes"), F.count_if(F.col("response") == "no")
+    counts = subjects.unpivot("response", list(POPULATIONS), "population", "value").groupBy("population", "value").agg(yes.alias("yes"), no.alias("no"))
+    rows = numbered(counts, ["population", "value"])
+    rows = with_running_sum(with_running_sum(rows, ["population"], "yes", "yes_to"), ["population"], "no", "no_to")
+    totals = counts.groupBy("population").agg(F.sum("yes").alias("n_yes"), F.sum("no").alias("n_no"))
+    rows = rows.join(totals, "population")
+
+    def best(picked: Column, spared: Column) -> Column:
+        both = picked * F.col("n_no") + spared * F.col("n_yes")
+        return F.max(F.struct(both.alias("both"), (-F.col("value")).alias("minus"), picked.alias("picked"), spared.alias("spared")))
+
+    no_below = F.col("no_to") - F.col("no")
+    found = rows.groupBy("population", "n_yes", "n_no").agg(
+        F.try_divide(F.sum(F.col("yes") * (no_below + F.col("no") / 2)), F.first("n_yes").cast("double") * F.first("n_no")).alias("auc"),
+        best(F.col("n_yes") - F.col("yes_to") + F.col("yes"), no_below).alias("high"),
+        best(F.col("yes_to"), F.col("n_no") - F.col("no_to")).alias("low"),
+    )
+    names = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.lit(p).alias("population")) for i, p in enumerate(POPULATIONS)]))
+    every = subjects.sparkSession.range(1).select(names.alias("p")).select("p.*")
+    chosen = F.when(F.col("auc") >= 0.5, F.col("high")).when(F.col("auc") < 0.5, F.col("low"))
+    return every.join(found, "population", "left").withColumn("_best", chosen).orderBy("place").select(
+        "population", F.coalesce("n_yes", F.lit(0)).alias("n_yes"), F.coalesce("n_no", F.lit(0)).alias("n_no"), "auc",
+        F.when(F.col("auc") >= 0.5, "high").when(F.col("auc") < 0.5, "low").alias("direction"),
+        (-F.col("_best.minus")).alias("cutoff"), (F.col("_best.picked") / F.col("n_yes")).alias("sensitivity"),
+        (F.col("_best.spared") / F.col("n_no")).alias("specificity"),
+    )
+
+
+def biomarker_cutoffs(spark: SparkSession, store: str) -> DataFrame:
+    """Per population, how its baseline percentage alone separates later responders, and the best cut-off."""
+    rows = with_percentages(baseline_cohort(spark, store)).where((F.col("total_count") > 0) & F.col("response").isin("yes", "no"))
+    return separation(rows.groupBy("subject_id", "response").agg(*[F.avg(f"pct_{p}").alias(p) for p in POPULATIONS]))
+
+
+BIOMARKER_CUTOFFS_SQL = f"""
+WITH b AS (SELECT *, {TOTAL} AS total FROM ({BASELINE_SQL}) x WHERE response IN ('yes', 'no') AND {TOTAL} > 0),
+v AS ({' UNION ALL '.join(f"SELECT '{p}' AS population, subject_id, response, avg(CAST(100.0 AS DOUBLE) * {p} / total) AS value FROM b GROUP BY ALL" for p in POPULATIONS)}),
+n AS (SELECT p.population, count(v.value) FILTER (WHERE response = 'yes') AS n_yes, count(v.value) FILTER (WHERE response = 'no') AS n_no
+      FROM populations p LEFT JOIN v USING (population) GROUP BY ALL),
+a AS (SELECT y.population, avg(CASE WHEN y.value > z.value THEN 1.0 WHEN y.value = z.value THEN 0.5 ELSE 0.0 END) AS auc
+      FROM v y JOIN v z USING (population) WHERE y.response = 'yes' AND z.response = 'no' GROUP BY ALL),
+c AS (SELECT u.population, u.value,
+        count(*) FILTER (WHERE v.response = 'yes' AND CASE WHEN auc >= 0.5 THEN v.value >= u.value ELSE v.value <= u.value END) AS hit,
+        count(*) FILTER (WHERE v.response = 'no' AND NOT CASE WHEN auc >= 0.5 THEN v.value >= u.value ELSE v.value <= u.value END) AS spared
+      FROM (SELECT DISTINCT population, value FROM v) u JOIN a USING (population) JOIN v USING (population) GROUP BY ALL),
+r AS (SELECT c.*, n_yes, n_no, row_number() OVER (PARTITION BY population ORDER BY hit * n_no + spared * n_yes DESC, value) AS place
+      FROM c JOIN n USING (population))
+SELECT n.population, n.n_yes, n.n_no, auc, CASE WHEN auc >= 0.5 THEN 'high' WHEN auc < 0.5 THEN 'low' END AS direction,
+  r.value AS cutoff, CAST(hit AS DOUBLE) / r.n_yes AS sensitivity, CAST(spared AS DOUBLE) / r.n_no AS specificity
+FROM n LEFT JOIN a USING (population) LEFT JOIN r ON r.population = n.population AND r.place = 1
+"""

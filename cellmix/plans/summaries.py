@@ -76,25 +76,22 @@ _CUBE_DIMS = ["condition", "treatment", "sample_type", T]
 def cohort_size_cube(spark: SparkSession, store: str) -> DataFrame:
     """Sample rows and distinct subjects for every combination of the four cohort dimensions, with subtotals.
 
-    Rows are first collapsed to one per dimension values and subject (with their
-    row count), so the cube expands a much smaller input. The grand total comes
-    from a global aggregation, which yields its row even on empty input.
+    Samples are counted per subject, type and day before the join, so a subject
+    with very many samples is a few rows in it, and the cube expands a much
+    smaller input. A zero row stands in for the grand total of an empty store.
     """
-    t = read_table(spark, store, "treatments").select("subject_id", "sample_type", T)
+    counts = read_table(spark, store, "treatments").groupBy("subject_id", "sample_type", T).agg(F.count(F.lit(1)).alias("_rows"))
     p = read_table(spark, store, "patients").select("subject_id", "condition", "treatment")
-    per = join_subjects(t, p).groupBy(*_CUBE_DIMS, "subject_id").agg(F.count(F.lit(1)).alias("_rows"))
-    cube = per.cube(*_CUBE_DIMS).agg(
+    cube = join_subjects(counts, p).cube(*_CUBE_DIMS).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count_distinct("subject_id").alias("n_subjects"),
-    ).where(F.col("level") != 15)
-    total = per.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count_distinct("subject_id").alias("n_subjects"),
-    ).select(*[F.lit(None).cast(c_type).alias(c) for c, c_type in
-               zip(_CUBE_DIMS, ["string", "string", "string", "bigint"])],
-             F.lit(15).alias("level"), "n_rows", "n_subjects")
-    return cube.select(*_CUBE_DIMS, "level", "n_rows", "n_subjects").unionByName(total)
+    ).select(*_CUBE_DIMS, "level", "n_rows", "n_subjects")
+    zero = spark.range(1).select(
+        *[F.lit(None).cast(cube.schema[c].dataType).alias(c) for c in _CUBE_DIMS],
+        F.lit(15).alias("level"), F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).cast("bigint").alias("n_subjects"))
+    return cube.unionByName(zero).groupBy(*_CUBE_DIMS, "level").agg(
+        F.max("n_rows").alias("n_rows"), F.max("n_subjects").alias("n_subjects"))
 
 
 COHORT_SIZE_CUBE_SQL = f"""

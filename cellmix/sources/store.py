@@ -61,9 +61,8 @@ def version_path(root: str, version: str, name: str) -> str:
 
 
 def resolve_table(spark: SparkSession, root: str, name: str) -> str:
-    """Location of table ``name`` as of the latest committed load (or the flat table)."""
-    version = current_version(spark, root)
-    if version:
+    """Location of table ``name`` in the latest committed load that wrote it (or the flat table)."""
+    for version in reversed(fs.committed_children(spark, f"{root.rstrip('/')}/{COMMITS}")):
         path = version_path(root, version, name)
         if fs.exists(spark, path):
             return path

@@ -70,3 +70,25 @@ def test_refresh_after_a_separate_merge(spark, data_root, stopped):
     back = read_csv(spark, f"{out}/population_summary.csv", exports.SUMMARY_SCHEMA)
     assert counts["population_summary.csv"] == want.count()
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_late_responses_are_stored_once(spark, tmp_path):
+    # Subjects and responses are made up for this test.
+    from cellmix.plans.incremental import late_response_updates
+    from cellmix.sources.store import SCHEMAS, read_table
+
+    store = str(tmp_path)
+    people = [(1, "a", "melanoma", 50, "F", "miraclib", "unknown"), (2, "b", "melanoma", 50, "F", "miraclib", "no"),
+              (3, "c", "healthy", 50, "F", "none", "unknown"), (4, "d", "melanoma", 50, "F", "tolvanib", "unknown")]
+    spark.createDataFrame(people, SCHEMAS["patients"]).write.parquet(f"{store}/patients.parquet")
+    landed = spark.createDataFrame(
+        [("f1", 2, "a", " Yes"), ("f1", 3, "b", "yes"), ("f1", 4, "c", "yes"), ("f2", 2, "a", "NO "), ("f2", 3, "d", "maybe")],
+        "src_file string, src_line bigint, subject string, response string",
+    ).selectExpr("*", "timestamp'2026-01-05 00:00:00' as received_at")
+    landed.write.parquet(f"{store}/count_feed.parquet")
+
+    changed = late_response_updates(spark, store, store).collect()
+    assert [(r.subject_id, r.new_response, r.n_reports, r.disagree) for r in changed] == [("a", "no", 2, True)]
+    stored = {r.subject_id: r.response for r in read_table(spark, store, "patients").collect()}
+    assert stored == {"a": "no", "b": "no", "c": "unknown", "d": "unknown"}
+    assert late_response_updates(spark, store, store).count() == 0
