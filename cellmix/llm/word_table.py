@@ -30,14 +30,18 @@ def blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[in
     """
     for batch in batches:
         for first, end, data, offsets in text_parts(batch.column(1), BLOCK):
-            codes, words, bounds = distinct_words(data, offsets)
-            bucket = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % buckets
-            order = np.argsort(bucket, kind="stable")
-            place = np.empty(len(order), np.int32)
-            place[order] = np.arange(len(order))
-            ids = batch.column(0).slice(first, end - first)
-            number = hashlib.blake2b(repr((ids.to_pylist(), len(data))).encode() + data[:: max(1, len(data) // 4096)].tobytes(), digest_size=8)
-            yield int.from_bytes(number.digest(), "little", signed=True), ids, place[codes], words.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1)), bounds
+            yield split_block(batch.column(0).slice(first, end - first), data, offsets, buckets)
+
+
+def split_block(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[int, pa.Array, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """One of the `blocks`; its large helper arrays are gone before the block is used."""
+    codes, words, bounds = distinct_words(data, offsets)
+    bucket = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % buckets
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    number = hashlib.blake2b(repr((ids.to_pylist(), len(data))).encode() + data[:: max(1, len(data) // 4096)].tobytes(), digest_size=8)
+    return int.from_bytes(number.digest(), "little", signed=True), ids, place[codes], words.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1)), bounds
 
 
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -50,9 +54,11 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, _, found, cuts, _ in blocks(batches, buckets):
+        for block, _, codes, found, cuts, _ in blocks(batches, buckets):
             lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), found)
+            del codes, found
             yield pa.RecordBatch.from_arrays([pa.array(np.full(buckets, block)), pa.array(np.arange(buckets, dtype=np.int32)), lists], ["block", "bucket", "words"])
+            del lists  # before the next block is split
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
@@ -69,6 +75,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids, codes, found, _, bounds in blocks(batches, buckets):
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([packed(bounds)]), pa.array([packed(codes)]), pa.array([len(found)])], ["block", "doc_ids", "bounds", "codes", "words"])
+            del ids, codes, found, bounds  # before the next block is split
 
     def put_back(texts: pa.Table, table: pa.Table) -> pa.Table:
         table = table.sort_by("bucket")
