@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmix.plans import (
-    baseline, comparison, composition, exports, history, incremental, loading, models, quality, statistics, summaries,
+    baseline, comparison, composition, drift, exports, history, incremental, loading, models, quality, release, statistics, summaries,
 )
 from cellmix.streaming import feed_stream
 
 _MODULES = (composition, comparison, baseline, loading, quality, summaries, statistics, exports, history,
-            incremental, models, feed_stream)
+            drift, release, incremental, models, feed_stream)
 
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
