@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmix.operators.ordering import numbered, with_previous, with_running_min_before, with_running_sum
+from cellmix.operators.ordering import numbered, ranks_within_groups, with_previous, with_running_min_before, with_running_sum
 from cellmix.plans.loading import FEED_TYPED_READ_SQL
 from cellmix.presets import SUBJECT_ATTRIBUTES
 from cellmix.session import new_work_dir
@@ -57,28 +57,26 @@ FROM r WHERE rn = 1
 def late_files(feed: DataFrame) -> DataFrame:
     """Files that arrived after a later-named file of the same folder.
 
-    Each file's earliest later-named arrival comes from a running minimum in
-    descending name order. Passing files are counted only for late files, by
-    joining on folder and arrival day over the days of the file's lateness, so no
-    folder is compared pair by pair.
+    Files are never compared pair by pair. By their place in name order, a folder's
+    files are halved again and again; any two files lie in the two halves of exactly
+    one block. In a block sorted by arrival, the later-named files that passed a file
+    are a running count, so n files cost n log n rows, however late they are.
     """
-    files = feed.groupBy("src_file").agg(F.min("received_at").alias("arrival"))
+    files = feed.groupBy("src_file").agg(F.min("received_at").alias("arrival")).where(F.col("arrival").isNotNull())
     files = files.withColumn("folder", F.regexp_extract("src_file", r"^(.*/)", 1))
-    rows = numbered(files, ["folder", F.col("src_file").desc()])
-    rows = with_running_min_before(rows, ["folder"], "arrival", "_first_later")
-    late = rows.where(F.col("_first_later") < F.col("arrival")).select("folder", "src_file", "arrival", "_first_later")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("arrival")) / 86400).cast("int"))
-    days = late.select("*", F.explode(F.sequence(
-        F.date_from_unix_date(F.floor(F.unix_seconds(F.col("_first_later")) / 86400).cast("int")), day
-    )).alias("_day"))
-    others = files.select(F.col("folder").alias("_f"), F.col("src_file").alias("_g"), F.col("arrival").alias("_ga"),
-                          day.alias("_gday"))
-    cand = days.join(others, (days["folder"] == others["_f"]) & (days["_day"] == others["_gday"]))
-    passed = cand.where((F.col("_g") > F.col("src_file")) & (F.col("_ga") < F.col("arrival"))).groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("passed_by")
-    )
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.col("_n") - 1)) - 1)
+    halves = ranks_within_groups(files, ["folder"], "src_file").withColumn("_level", F.explode(levels)).select(
+        "folder", "src_file", "arrival", "_level",
+        F.expr("shiftright(_rank, _level + 1)").alias("_block"), F.expr("shiftright(_rank, _level) % 2").alias("_second"))
+    halves = halves.withColumn("_passer", F.when(F.col("_second") == 1, F.col("arrival")))
+    block = ["folder", "_level", "_block"]
+    # At equal arrival the first half comes first, as only an earlier arrival passes a file.
+    rows = with_running_sum(numbered(halves, [*block, "arrival", "_second"]), block, "_second", "_passed")
+    rows = with_running_min_before(rows, block, "_passer", "_first_later")
+    late = rows.where((F.col("_second") == 0) & (F.col("_passed") > 0)).groupBy("src_file", "arrival").agg(
+        F.sum("_passed").alias("passed_by"), F.min("_first_later").alias("_first_later"))
     delay = (F.unix_micros(F.col("arrival")) - F.unix_micros(F.col("_first_later"))) / 1e6
-    return late.join(passed, "src_file").select("src_file", "arrival", "passed_by", delay.alias("delay"))
+    return late.select("src_file", "arrival", "passed_by", delay.alias("delay"))
 
 
 def late_file_report(spark: SparkSession, store: str) -> DataFrame:

@@ -251,13 +251,12 @@ CHI2_4DF_999 = 18.4668
 def nearest_composition_neighbours(spark: SparkSession, store: str, k: int = 5) -> DataFrame:
     """For each baseline cohort sample, the ``k`` most similar other samples by composition.
 
-    Exact, by an adaptive grid over the first four percentages (the fifth follows
-    from them, as they total 100); see :mod:`cellmix.operators.neighbours`.
+    Exact, by regions of similar samples; see :mod:`cellmix.operators.neighbours`.
     """
     from cellmix.operators.neighbours import nearest_neighbours
 
     pts = baseline_points(spark, store).select("treatment_id", *PCT)
-    return nearest_neighbours(pts, "treatment_id", PCT, k=k, grid_dims=4)
+    return nearest_neighbours(pts, "treatment_id", PCT, k=k)
 
 
 NEAREST_COMPOSITION_NEIGHBOURS_SQL = f"""

@@ -72,3 +72,12 @@ def test_exact_quantiles_on_a_hot_group(spark):
         assert got[g]["n"] == len(vals)
         for name, p in (("q1", 0.25), ("med", 0.5), ("q9", 0.9)):
             assert np.isclose(got[g][name], np.quantile(vals, p), rtol=0, atol=1e-12)
+
+
+def test_late_files_match_a_pairwise_count(spark):
+    # Forty made-up files of one folder arrive in a shuffled order, some at the same second.
+    arrivals = {f"landing/a/{i:02d}.csv": (i * 17) % 40 // 2 for i in range(40)}
+    feed = spark.createDataFrame(list(arrivals.items()), "src_file string, s bigint").selectExpr("src_file", "timestamp_seconds(s) as received_at")
+    passers = {f: [t for g, t in arrivals.items() if g > f and t < s] for f, s in arrivals.items()}
+    got = {r["src_file"]: (r["passed_by"], r["delay"]) for r in history.late_files(feed).collect()}
+    assert got == {f: (len(p), float(arrivals[f] - min(p))) for f, p in passers.items() if p}

@@ -119,3 +119,24 @@ def test_neighbours_with_many_identical_points(spark):
     assert [got[(0, r)] for r in (1, 2, 3)] == [(1, 0.0), (2, 0.0), (3, 0.0)]
     assert [got[(5, r)] for r in (1, 2, 3)] == [(0, 0.0), (1, 0.0), (2, 0.0)]
     assert [got[(1003, r)][0] for r in (1, 2, 3)] == [1002, 1001, 1000]
+
+
+def test_neighbours_across_many_regions(spark, monkeypatch):
+    from cellmix.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "REGION", 60)
+    rng = np.random.default_rng(3)
+    # Whole numbers give many ties; a few far points have neighbours in other regions only.
+    places = np.concatenate([rng.integers(0, 12, (900, 3)), rng.integers(-400, 400, (20, 3))]).astype(float)
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(places)] + [(-1, None, 0.0, 0.0), (-2, float("nan"), 0.0, 0.0)], "id long, a double, b double, c double")
+    got = sorted(tuple(r) for r in neighbours.nearest_neighbours(df, "id", ["a", "b", "c"], k=4).collect())
+    apart = np.sqrt(((places[:, None] - places[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    want = [(i, r + 1, int(j), apart[i, j]) for i in range(len(places)) for r, j in enumerate(np.argsort(apart[i], kind="stable")[:4])]
+    assert got == want
+
+
+def test_neighbours_of_no_points(spark):
+    from cellmix.operators.neighbours import nearest_neighbours
+
+    assert nearest_neighbours(spark.createDataFrame([], "id long, a double"), "id", ["a"]).count() == 0
