@@ -109,7 +109,7 @@ def normalize_load(spark: SparkSession, store: str, out: str | None = None) -> D
 
 def load_if_absent(spark: SparkSession, store: str, feed_store: str | None = None) -> DataFrame:
     """Use the store's tables when all three are complete; otherwise run the full load into ``store``."""
-    complete = all(fs.is_complete(spark, resolve_table(spark, store, n)) for n in STORE_TABLES)
+    complete = all(fs.is_complete(spark, resolve_table(spark, store, n)[0]) for n in STORE_TABLES)
     if complete:
         rows = [(n, "kept", read_table(spark, store, n).count()) for n in STORE_TABLES]
     else:

@@ -9,11 +9,19 @@ Loads write versions: all tables of a load go to ``_versions/<version>/`` and th
 load commits by writing ``_commits/<version>`` last. A read resolves a table to
 the latest committed version that holds it, else to the flat ``<name>.parquet``,
 so readers switch from one load's tables to the next all at once.
+
+Merges append instead: a run adds its rows as ``_merges/<table>/run=<run>`` and
+commits by writing ``_merges/_ledger/run=<run>`` last. A read adds the rows of all
+runs committed since the table's version began; the names of both start with the time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellmix.sources import fs
 
@@ -60,18 +68,47 @@ def version_path(root: str, version: str, name: str) -> str:
     return f"{root.rstrip('/')}/{VERSIONS}/{version}/{name}.parquet"
 
 
-def resolve_table(spark: SparkSession, root: str, name: str) -> str:
-    """Location of table ``name`` in the latest committed load that wrote it (or the flat table)."""
+def new_version() -> str:
+    """A unique name that sorts by the time it was made."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex}"
+
+
+def resolve_table(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Location of table ``name`` in the latest committed load that wrote it, and that version (or the flat table and no text)."""
     for version in reversed(fs.committed_children(spark, f"{root.rstrip('/')}/{COMMITS}")):
         path = version_path(root, version, name)
         if fs.exists(spark, path):
-            return path
-    return table_path(root, name)
+            return path, version
+    return table_path(root, name), ""
+
+
+LEDGER = "_ledger"
+
+
+def merge_folder(root: str) -> str:
+    """Where merges into the store itself append their rows."""
+    return f"{root.rstrip('/')}/_merges"
+
+
+def committed_runs(spark: SparkSession, merge: str) -> list[str]:
+    """The committed runs of a merge folder, oldest first."""
+    return [name.split("=", 1)[1] for name in fs.committed_children(spark, f"{merge}/{LEDGER}")]
+
+
+def merged_rows(spark: SparkSession, merge: str, name: str, since: str = "") -> DataFrame | None:
+    """The rows that runs committed after ``since`` appended to table ``name``, if there are such runs."""
+    runs = [run for run in committed_runs(spark, merge) if run > since]
+    if not runs or not fs.exists(spark, f"{merge}/{name}"):
+        return None
+    return spark.read.parquet(*[f"{merge}/{name}/run={run}" for run in runs])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one store table with its declared schema, as of the latest committed load."""
-    return spark.read.schema(SCHEMAS[name]).parquet(resolve_table(spark, root, name))
+    """Read one store table with its declared schema, as of the latest committed load and the merges since."""
+    path, version = resolve_table(spark, root, name)
+    stored = spark.read.schema(SCHEMAS[name]).parquet(path)
+    merged = merged_rows(spark, merge_folder(root), name, version)
+    return stored if merged is None else stored.unionByName(merged.select(*stored.columns))
 
 
 def read_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:

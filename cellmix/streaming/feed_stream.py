@@ -18,6 +18,7 @@ restart from the same folder neither loses nor duplicates a micro-batch:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from cellmix.functions.composition import percent_of_total
 from cellmix.operators.cohort import equals_all
 from cellmix.operators.composition import long_counts, with_total
+from cellmix.plans.incremental import append_run
 from cellmix.presets import (
     BASELINE_COHORT,
     FEED_FIELDS,
@@ -35,7 +37,7 @@ from cellmix.presets import (
 from cellmix.session import new_work_dir
 from cellmix.sources import fs
 from cellmix.sources.feed import is_good, typed_rows
-from cellmix.sources.store import SCHEMAS, read_table, table_path
+from cellmix.sources.store import SCHEMAS, committed_runs, new_version, read_table, table_path
 
 ARRIVAL = ["received_at", "src_file", "src_line"]
 
@@ -284,17 +286,28 @@ _SUBJECT_SCHEMA = ("subject_id string, project string, condition string, age big
                    "treatment string, response string, received_at timestamp, src_file string, src_line bigint")
 
 
+def merge_batch(spark: SparkSession, store: str, typed: DataFrame, merge: str, stream: str, batch_id: int) -> None:
+    """Append a batch of the stream named ``stream`` to a merge folder, once however often the batch is run."""
+    mark = f"-{uuid.uuid5(uuid.NAMESPACE_URL, stream).hex}-{batch_id}"
+    if not any(run.endswith(mark) for run in committed_runs(spark, merge)):
+        append_run(spark, store, typed, merge, new_version() + mark, ARRIVAL)
+
+
 def streaming_feed_ingest(spark: SparkSession, store: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, merge: str | None = None) -> DataFrame:
     """Ingest landed files as they arrive: append good samples, quarantine bad rows, insert new subjects once.
 
     A subject not in the store's ``projects`` is inserted from its earliest-arriving
     good row; batches arrive in file-arrival order, so the first batch that holds
     a new subject holds that row, and later batches skip subjects already inserted.
-    Returns the inserted subjects.
+    Returns the inserted subjects. With ``merge``, each batch is also appended there with
+    sample keys; ``merge_folder(store)`` makes the store's jobs see it at once.
     """
     out, feed = _start(spark, store, out, "stream_ingest")
-    stored = read_table(spark, store, "projects").select(F.col("subject_id").alias("subject"))
+    # The subjects stored when the stream first began, so that a restart lists those it has itself merged since.
+    if not fs.is_complete(spark, f"{out}/stored_subjects"):
+        read_table(spark, store, "projects").select(F.col("subject_id").alias("subject")).write.mode("overwrite").parquet(f"{out}/stored_subjects")
+    stored = spark.read.parquet(f"{out}/stored_subjects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = typed_rows(batch)
@@ -311,6 +324,8 @@ def streaming_feed_ingest(spark: SparkSession, store: str, out: str | None = Non
             F.col("subject").alias("subject_id"), *[F.col(f"f.{a}").alias(a) for a in SUBJECT_ATTRIBUTES[:-1]],
             F.coalesce(F.col("f.response"), F.lit("unknown")).alias("response"),
             "f.received_at", "f.src_file", "f.src_line"), out, "subjects", batch_id)
+        if merge:
+            merge_batch(spark, store, typed, merge, out, batch_id)
 
     run_available(feed_stream(spark, feed, max_files_per_trigger), handle, out)
     return read_batches(spark, out, "subjects", _SUBJECT_SCHEMA).select(*SUBJECT_COLUMNS)

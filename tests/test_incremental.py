@@ -1,13 +1,17 @@
 """Incremental merge and report refresh: counts, idempotence, restart safety and report equality."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
 
 from cellmix.plans import exports, incremental
+from cellmix.plans.composition import population_summary
 from cellmix.sources.feed import read_feed
-from cellmix.sources.sinks import read_csv
+from cellmix.sources.sinks import read_csv, write_tables
+from cellmix.sources.store import merge_folder, read_table
+from cellmix.streaming import feed_stream
 
 from row_checks import assert_same_rows, duck_rows
 
@@ -92,3 +96,46 @@ def test_late_responses_are_stored_once(spark, tmp_path):
     stored = {r.subject_id: r.response for r in read_table(spark, store, "patients").collect()}
     assert stored == {"a": "no", "b": "no", "c": "unknown", "d": "unknown"}
     assert late_response_updates(spark, store, store).count() == 0
+
+
+def own_store(data_root, folder):
+    """A store of its own with the small tables, so that a test may merge into it."""
+    folder = folder / "store"
+    folder.mkdir()
+    for name in ("projects", "patients", "treatments", "populations", "count_feed"):
+        shutil.copy(f"{data_root}/odd/{name}.parquet", f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_jobs_see_what_was_merged_into_the_store(spark, data_root, tmp_path):
+    store = own_store(data_root, tmp_path)
+    merge = merge_folder(store)
+    spark.read.parquet(f"{store}/treatments.parquet").write.parquet(f"{merge}/treatments/run=0-stopped")
+    stored = population_summary(spark, store).count()
+    assert stored == 5 * spark.read.parquet(f"{store}/treatments.parquet").count()
+    counts = {r["table_name"]: r for r in incremental.incremental_merge_load(spark, store, merge).collect()}
+    added = counts["treatments"]["rows_added"]
+    assert added > 0 and population_summary(spark, store).count() == stored + 5 * added
+    report = {r["output"]: r["rows"] for r in incremental.refresh_reports(spark, store, merge, f"{tmp_path}/report").collect()}
+    assert report["population_summary.csv"] == stored + 5 * added
+    assert {r["rows_added"] for r in incremental.incremental_merge_load(spark, store, merge).collect()} == {0}
+    # A load replaces the tables, so rows merged before it are gone.
+    write_tables(spark, {"treatments": read_table(spark, store, "treatments").limit(3)}, store)
+    assert read_table(spark, store, "treatments").count() == 3
+    assert read_table(spark, store, "projects").count() == counts["projects"]["rows_after"]
+
+
+def test_streamed_batches_reach_the_store_once(spark, data_root, tmp_path):
+    store = own_store(data_root, tmp_path)
+    before = {n: read_table(spark, store, n).count() for n in ("projects", "treatments")}
+    last_key = read_table(spark, store, "treatments").agg({"treatment_id": "max"}).first()[0]
+    out = f"{tmp_path}/stream"
+    subjects = feed_stream.streaming_feed_ingest(spark, store, out, merge=merge_folder(store)).count()
+    samples = spark.read.parquet(f"{out}/treatments").count()
+    typed = feed_stream.typed_rows(read_feed(spark, store))
+    feed_stream.merge_batch(spark, store, typed, merge_folder(store), out, 0)  # the same batch, run again
+    assert read_table(spark, store, "projects").count() == before["projects"] + subjects
+    new = read_table(spark, store, "treatments").where(f"treatment_id > {last_key}")
+    assert new.count() == new.select("treatment_id").distinct().count() == samples
+    assert read_table(spark, store, "treatments").count() == before["treatments"] + samples
+    assert feed_stream.streaming_feed_ingest(spark, store, out, merge=merge_folder(store)).count() == subjects
