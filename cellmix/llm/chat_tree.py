@@ -95,13 +95,16 @@ def tree(turns: DataFrame, vocabulary: str, learned_role: str = "assistant") ->
     before = sums.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     nodes = nodes.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
 
-    stretches = nodes.select(F.col("path").alias("above"), F.col("start").alias("from"), (F.col("start") + F.size("ids")).alias("to"))
-    above = F.explode(F.expr(f"transform(sequence(1, length(path) div {_KEY}), k -> substring(path, 1, k * {_KEY}))")).alias("above")
-    lines = nodes.select("path", above).join(stretches, "above").where("above != path").groupBy("path").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ancestors"))
-    nodes = nodes.join(lines, "path", "left").withColumn("ancestors", F.coalesce("ancestors", F.expr("cast(array() as array<struct<from:bigint,to:bigint>>)")))
+    # The last digest of a path names its node, so the rows between nodes and ancestors carry no whole paths.
+    digests = F.expr(f"transform(sequence(1, length(path) div {_KEY}), k -> substring(path, (k - 1) * {_KEY} + 1, {_KEY}))")
+    nodes = nodes.withColumn("node", F.element_at(digests, -1))
+    stretches = nodes.select(F.col("node").alias("above"), F.col("start").alias("from"), (F.col("start") + F.size("ids")).alias("to"))
+    above = nodes.select("start", F.explode(F.slice(digests, F.lit(1), F.size(digests) - 1)).alias("above"))
+    lines = above.join(stretches, "above").groupBy("start").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ancestors"))
+    nodes = nodes.drop("path").join(lines, "start", "left").withColumn("ancestors", F.coalesce("ancestors", F.expr("cast(array() as array<struct<from:bigint,to:bigint>>)")))
     nodes = materialize(nodes.withColumn("position", F.aggregate("ancestors", F.lit(0).cast("bigint"), lambda n, a: n + a["to"] - a["from"])))
-    last = said.groupBy("conv_id").agg(F.max_by("path", F.length("path")).alias("path"))
-    return nodes.drop("path"), last.join(nodes.select("path", "start"), "path").select("conv_id", "start")
+    last = said.groupBy("conv_id").agg(F.max_by(F.expr(f"substring(path, length(path) - {_KEY - 1}, {_KEY})"), F.length("path")).alias("node"))
+    return nodes.drop("node"), last.join(nodes.select("node", "start"), "node").select("conv_id", "start")
 
 
 def read_back(nodes: DataFrame, last: DataFrame, vocabulary: str) -> DataFrame:
