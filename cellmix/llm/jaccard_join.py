@@ -2,7 +2,8 @@
 
 Pivots divide a region of that space into Voronoi cells. A text also goes to the cells of other pivots that lie at most
 twice the join distance farther than its own; by the triangle inequality every linked pair then meets in a cell.
-Cells are divided again in the same way and joined exactly in the end.
+Cells are divided again in the same way and joined exactly in the end. Where sets are too alike or too unlike for that, they are
+cut into blocks, and each pair of blocks that can hold a link is joined on its own.
 
 Most texts are at distance 1 from any pivot, where cells don't divide. So the first regions are made of texts that can
 have a partner at all: linked sets share most of their smallest shingle hashes, and so some of the rarest among these.
@@ -11,6 +12,7 @@ have a partner at all: linked sets share most of their smallest shingle hashes,
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,39 +132,90 @@ def joined_region(percent: int):
     return join
 
 
-def divided(sets: DataFrame, most: int, percent: int, pivots: int = 16) -> DataFrame:
-    """Divide regions of more than `most` sets into cells around pivots until all are small or don't divide any more."""
-    done = None
+def divided(sets: DataFrame, most: int, percent: int, most_bytes: int = 64 << 20, pivots: int = 16) -> tuple[DataFrame, DataFrame | None]:
+    """Regions of about `most` sets and `most_bytes` at most, and pairs of ids (`a`, `b`) already known to be connected, if any.
+
+    Larger regions are divided into cells around pivots until all are small. Those that don't divide any more, and those
+    of few but long sets, are joined by pairs of blocks.
+    """
+    done, known = None, None
     while True:
-        counts = sets.groupBy("region").agg(F.count("*").alias("n"))
-        large = materialize(counts.where(F.col("n") > most))
+        counts = sets.groupBy("region").agg(F.count("*").alias("n"), F.sum(F.length("members")).alias("bytes"))
+        large = materialize(counts.where((F.col("n") > most) | (F.col("bytes") > most_bytes)))
         if not large.take(1):
-            return sets if done is None else done.unionByName(sets)
+            return sets if done is None else done.unionByName(sets), known
         small = sets.join(large, "region", "left_anti")
+        long = sets.join(large.where(F.col("n") <= most), "region", "left_semi").withColumns({"near": F.lit(0.0), "hub": F.lit(None).cast("bigint")})
+        large = large.where(F.col("n") > most)
         order = F.struct(F.xxhash64("region", "id"), "id", "members")
         # A bounded number of pivots for each large region; its sets meet them without being gathered in one task.
         buckets = sets.join(large.select("region"), "region").withColumn("b", F.pmod(F.xxhash64("id"), F.lit(pivots)))
-        chosen = buckets.groupBy("region", "b").agg(F.min(order).alias("p")).groupBy("region").agg(F.collect_list("p.members").alias("pivots"))
+        chosen = buckets.groupBy("region", "b").agg(F.min(order).alias("p")).groupBy("region").agg(F.sort_array(F.collect_list(F.struct("p.id", "p.members"))).alias("pivots"))
 
         def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hubs: dict[int, np.ndarray] = {}
             for batch in batches:
                 out = []
                 for row in batch.to_pylist():
                     own = np.frombuffer(row["members"], np.uint64)
-                    others = [np.frombuffer(p, np.uint64) for p in row["pivots"]]
-                    shared = np.array([len(np.intersect1d(own, p, assume_unique=True)) for p in others])
-                    far = 1 - shared / (len(own) + np.array([len(p) for p in others]) - shared)
-                    out += [(row["region"], int(k), row["id"], row["members"]) for k in np.flatnonzero(cells(far[None], 1 - percent / 100)[0])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], ["region", "cell", "id", "members"])
-
-        parts = materialize(buckets.drop("b").join(chosen, "region").mapInArrow(spread, "region bigint, cell int, id bigint, members binary"))
+                    others = [np.frombuffer(p["members"], np.uint64) for p in row["pivots"]]
+                    if row["region"] not in hubs:
+                        hubs[row["region"]] = hubs_of(others, percent)
+                    far, linked = compared(own, others, percent)
+                    hub = row["pivots"][hubs[row["region"]][linked.argmax()]]["id"] if linked.any() else None
+                    out += [(row["region"], int(k), row["id"], row["members"], float(far.min()), hub, bool(k == far.argmin())) for k in np.flatnonzero(cells(far[None], 1 - percent / 100)[0])]
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.float64(), pa.int64(), pa.bool_())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 7, types)], ["region", "cell", "id", "members", "near", "hub", "home"])
+
+        parts = materialize(buckets.drop("b").join(chosen, "region").mapInArrow(spread, "region bigint, cell int, id bigint, members binary, near double, hub bigint, home boolean"))
         sizes = parts.groupBy("region", "cell").agg(F.count("*").alias("m")).groupBy("region").agg(F.max("m").alias("m"), F.sum("m").alias("all"))
-        whole = large.join(sizes, "region").where("m > 0.7 * n or all > 2 * n").select("region")
-        kept = small.unionByName(sets.join(whole, "region", "left_semi"))
+        whole = materialize(large.join(sizes, "region").where("m > 0.7 * n or all > 2 * n").select("region"))
+        undivided = parts.where("home").join(whole, "region", "left_semi").select("region", "id", "members", "near", "hub")
+        kept = small.unionByName(block_pairs(undivided.unionByName(long), most, percent, most_bytes))
         done = materialize(kept if done is None else done.unionByName(kept))
+        stars = undivided.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        known = stars if known is None else known.unionByName(stars)
         sets = parts.join(whole, "region", "left_anti").select(F.xxhash64("region", "cell").alias("region"), "id", "members")
 
 
+def compared(own: np.ndarray, others: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A set's distance to each of the others, and whether they are linked."""
+    shared = np.array([len(np.intersect1d(own, p, assume_unique=True)) for p in others])
+    either = len(own) + np.array([len(p) for p in others]) - shared
+    return 1 - shared / either, 100 * shared >= percent * either
+
+
+def hubs_of(pivots: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each pivot the first one that links among the pivots reach from it."""
+    hubs = np.arange(len(pivots))
+    for k, pivot in enumerate(pivots):
+        joined = np.isin(hubs, hubs[compared(pivot, pivots, percent)[1]])
+        hubs[joined] = hubs[joined].min()
+    return hubs
+
+
+def block_pairs(sets: DataFrame, most: int, percent: int, most_bytes: int) -> DataFrame:
+    """Regions of two blocks each, in which all sets meet that can be linked and aren't known to be connected.
+
+    Blocks hold sets of like size and distance to the nearest pivot (`near`). Linked sets differ in either by less than the
+    width of a class, so only blocks of neighbouring classes are paired. Sets with the same `hub` are connected through it.
+    """
+    kind = ["region", "hub", "size", "ring"]
+    size = F.floor(F.log(F.length("members") / 8) / (math.log(100 / percent) + 1e-6))
+    sets = sets.withColumns({"size": size, "ring": F.floor(F.col("near") / (1 - percent / 100 + 1e-6))})
+    # Half of what a region may hold, as two blocks meet in one.
+    count = F.ceil(F.greatest(2.5 * F.count("*") / most, 2.5 * F.sum(F.length("members")) / most_bytes)).cast("int")
+    classes = materialize(sets.groupBy(kind).agg(count.alias("blocks")))
+    a, b = classes.alias("a"), classes.alias("b")
+    meet = F.expr("a.region = b.region and abs(a.size - b.size) <= 1 and abs(a.ring - b.ring) <= 1 and (a.hub is null or b.hub is null or a.hub != b.hub)")
+    pairs = a.join(b, meet).select("a.*", F.struct("b.hub", "b.size", "b.ring", "b.blocks").alias("other"))
+    same = F.expr("s.region = p.region and s.hub <=> p.hub and s.size = p.size and s.ring = p.ring")
+    met = sets.alias("s").join(pairs.alias("p"), same).select("s.*", "blocks", "other", F.explode(F.expr("sequence(0, other.blocks - 1)")).alias("nth"))
+    own = F.xxhash64("hub", "size", "ring", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    other = F.xxhash64("other.hub", "other.size", "other.ring", "nth")
+    return met.select(F.xxhash64("region", F.least(own, other), F.greatest(own, other)).alias("region"), "id", "members")
+
+
 def looked_up(found: np.ndarray, percent: int) -> np.ndarray:
     """The smallest 2 * missing + 1 hashes of a set; more than `missing` of them are in a linked set's too."""
     return found[: 2 * missing(len(found), percent) + 1].view(np.int64)
@@ -202,7 +255,7 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80, most:
     Words are runs without white space with A-Z in small letters. Two texts link when their sets of `shingle`-word
     sequences have a Jaccard similarity of `percent` or more. A shorter text is one sequence; one without words is linked
     with nothing. A null id takes part by its text's copies alone. Other columns are ignored. Regions of more than `most` sets are divided
-    among tasks.
+    among tasks, also where all their sets are alike.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     key = lambda found: hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
@@ -231,7 +284,9 @@ def near_copies(documents: DataFrame, shingle: int = 5, percent: int = 80, most:
     texts = possibly_among(texts, "doc_id", regions.select("id"))
     members = regions.join(texts, F.col("id") == F.col("doc_id")).select("region", "id", "text")
     sets = materialize(shingled(members, shingle, lambda region, i, found: (region, i, found.tobytes()), "region bigint, id bigint, members binary"))
-    links = divided(sets, most, percent).groupBy("region").applyInArrow(joined_region(percent), "a bigint, b bigint")
+    parts, known = divided(sets, most, percent)
+    links = parts.groupBy("region").applyInArrow(joined_region(percent), "a bigint, b bigint")
+    links = links if known is None else links.unionByName(known)
     groups = classes.join(components(links), F.col("id") == F.col("node"), "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return rows.join(groups, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -6,8 +6,8 @@ import re
 import pytest
 from samples import documents, odd_texts
 
-from cellmix.llm.graph import possibly_among
-from cellmix.llm.jaccard_join import near_copies
+from cellmix.llm.graph import components, possibly_among
+from cellmix.llm.jaccard_join import divided, joined_region, near_copies, shingled
 
 
 def plain_families(texts, shingle, percent):
@@ -55,6 +55,35 @@ def test_large_family_in_one_region(spark):
     assert sorted(map(tuple, got.collect())) == plain_families(texts, 4, 85)
 
 
+def one_family(pick, count):
+    """Texts that differ from one text in a place or two, or in more, so that only others lie between."""
+    base = [str(k) for k in range(120)]
+    for k in range(count):
+        text = list(base)
+        for _ in range(pick.choice((1, 1, 2, 4))):
+            text[pick.randrange(120)] = f"new{k}"
+        yield " ".join(text)
+
+
+def one_template(pick, count):
+    """Texts that share half of their words and are otherwise unlike, but for some pairs."""
+    for k in range(count):
+        yield " ".join([*map(str, range(60)), *(f"{k - k % 7 // 6}-{j}" for j in range(60)), str(k)])
+
+
+@pytest.mark.parametrize("made", [one_family, one_template])
+@pytest.mark.parametrize("limits", [(150, 64 << 20), (20000, 150 * 960)])
+def test_region_that_does_not_divide_is_joined_in_bounded_parts(spark, made, limits):
+    texts = list(made(random.Random(5), 600))
+    rows = documents(spark, texts).selectExpr("0L region", "doc_id", "text")
+    sets = shingled(rows, 4, lambda region, i, found: (region, i, found.tobytes()), "region bigint, id bigint, members binary")
+    parts, known = divided(sets, limits[0], 85, limits[1])
+    assert parts.groupBy("region").count().agg({"count": "max"}).first()[0] <= 150
+    links = parts.groupBy("region").applyInArrow(joined_region(85), "a bigint, b bigint").union(known)
+    found = {r.node: r.component for r in components(links).collect()}
+    assert [found.get(k, k) for k in range(len(texts))] == [family for _, _, family in plain_families(texts, 4, 85)]
+
+
 def test_filter_by_bitmaps_keeps_members_and_few_others(spark):
     rows = spark.range(-50_000, 50_000).selectExpr("id doc_id", "'x' text")
     kept = possibly_among(rows, "doc_id", spark.range(-3000, 9000, 3))
