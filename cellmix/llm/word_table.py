@@ -26,7 +26,8 @@ BLOCK = 24 << 20
 def blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[int, pa.Array, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
     """For each block its number, ids, word numbers of all texts, distinct words by bucket, where buckets and texts begin.
 
-    The number comes from the block's own content, so that it is the same whenever the same rows are read.
+    The number comes from the block's whole content, so that it is the same whenever the same rows are read. Equal blocks
+    have the same number.
     """
     for batch in batches:
         for first, end, data, offsets in text_parts(batch.column(1), BLOCK):
@@ -40,7 +41,8 @@ def split_block(ids: pa.Array, data: np.ndarray, offsets: np.ndarray, buckets: i
     order = np.argsort(bucket, kind="stable")
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
-    number = hashlib.blake2b(repr((ids.to_pylist(), len(data))).encode() + data[:: max(1, len(data) // 4096)].tobytes(), digest_size=8)
+    number = hashlib.blake2b(repr((ids.to_pylist(), np.diff(offsets).tolist())).encode(), digest_size=8)
+    number.update(data)
     return int.from_bytes(number.digest(), "little", signed=True), ids, place[codes], words.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1)), bounds
 
 
@@ -62,9 +64,13 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
+        done = set()  # equal blocks share one table; all their rows of a bucket come to the same task
         ids = encoder(vocabulary).ids
         for batch in batches:
             for block, bucket, own in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                if (block, bucket) in done:
+                    continue
+                done.add((block, bucket))
                 for word in own:
                     if word not in known:
                         known[word] = np.array(ids(word), "<u4").tobytes()

@@ -44,6 +44,13 @@ def test_word_table_gives_the_library_ids(spark, path):
     assert got == dict(enumerate(library_ids(path, texts)))
 
 
+def test_word_table_keeps_equal_rows_of_several_partitions(spark):
+    texts = odd_texts(20)
+    once = documents(spark, texts, 1)
+    got = sorted((r.doc_id, list(r.ids)) for r in encode(once.union(once).union(once), BYTES).collect())
+    assert got == [(k, ids) for k, ids in enumerate(library_ids(BYTES, texts)) for _ in range(3)]
+
+
 def test_digests_of_ids_and_decoded_texts(spark):
     texts, sha = odd_texts(), lambda text: hashlib.sha256(text.encode()).hexdigest()
     got = sorted(map(tuple, digests(encode(documents(spark, texts), BYTES), BYTES).collect()))
