@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellmix.llm import exact_dedup, jaccard_join, packing, quality_model, secrets
 from cellmix.llm.tokens import tokenizer_file
@@ -15,16 +18,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_model.accepted(docs, quality_model.train(docs, labels))
 
 
+def one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """Of each group of rows keep the one with the smallest id, nulls last; ids may repeat.
+
+    `grouped` gets the texts with a number for each row as `doc_id` and returns these with the number of a row of their
+    group in the column `group`, which is the same for the whole group.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = grouped(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    others = materialize(found.where("_row != _group"))
+    members = others.union(others.select("_group", "_group").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(members, "_row").groupBy("_group").agg(first).select("first._row")
+    return rows.join(members.join(kept, "_row", "left_anti"), "_row", "left_anti").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal text keep the one with the smallest id."""
-    dropped = exact_dedup.duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return one_of_each(docs, exact_dedup.duplicate_groups, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each family of near copies keep the document with the smallest id."""
-    dropped = jaccard_join.near_copies(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return one_of_each(docs, jaccard_join.near_copies, "component_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stages, one after another, on a small corpus made for the test."""
 
 import corpus_pipeline
+import pytest
 from samples import documents
 from test_quality import made_texts
 
@@ -22,3 +23,11 @@ def test_stages(spark, tmp_path):
     assert set(clean) == set(apart) and not any("abcdefghijklmnop" in (text or "") for text in clean.values())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(clean)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_copies_are_dropped_by_row_where_ids_repeat_or_are_null(spark, stage):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(5, a), (5, a), (None, a), (3, b), (7, b), (7, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == sorted([(5, a), (3, b), (7, c), (None, d)], key=str)
