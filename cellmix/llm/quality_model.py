@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmix.llm.text import Words, text_parts
+from cellmix.session import materialize
 
 PASSAGE_WORDS = 96
 
@@ -96,26 +97,35 @@ class PassageAttention:
         return self
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, most_passages: int = 48) -> PassageAttention:
+def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, most_passages: int = 200_000) -> PassageAttention:
     """Fit on at most `sample` labelled documents, drawn by a hash of their id with both labels in equal numbers where there are enough.
 
-    `labels` has `doc_id` and `quality` (0 or 1; others and nulls are left out). Of a longer document, `most_passages`
-    passages spread evenly over it are used for learning, so the driver holds a bounded number of rows.
+    `labels` has `doc_id` and `quality` (0 or 1; others and nulls are left out). All passages of a document are used for learning. Where documents are
+    long, fewer are drawn, so that they have about `most_passages` in all; each label keeps one document at least.
     """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in text_parts(batch.column(1)):
+            for first, _, data, offsets in text_parts(batch.column(2)):
                 rows, bounds = passages(data, offsets)
-                used = [rows[np.unique(np.linspace(a, b - 1, most_passages).astype(int))].tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(used)), pa.array(used, pa.binary())], ["quality", "rows"])
+                used = [rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                keys = [batch.column(k).slice(first, len(used)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(np.diff(bounds)), pa.array(used, pa.binary())], ["quality", "place", "passages", "rows"])
 
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"))
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("quality") == label).orderBy(order, "doc_id").limit(sample // 2) for label in (0, 1)]
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     # The chosen ids number at most `sample`, which bounds the broadcast.
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("quality", "text").mapInArrow(described, "quality int, rows binary").collect()
+    drawn = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("quality", order.alias("place"), "text")
+    drawn = materialize(drawn.mapInArrow(described, "quality int, place bigint, passages bigint, rows binary"))
+    last, total = {}, {0: 0, 1: 0}
+    for label, place, count in sorted(map(tuple, drawn.select("quality", "place", "passages").collect())):
+        total[label] += count
+        if label not in last or total[label] <= most_passages // 2:
+            last[label] = place
+    within = [(F.col("quality") == label) & (F.col("place") <= place) for label, place in last.items()]
+    found = drawn.where(within[0] | within[-1]).select("quality", "rows").collect() if within else []
     model = PassageAttention()
     if {row.quality for row in found} == {0, 1}:
         found.sort(key=lambda row: (row.quality, bytes(row.rows)))

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from samples import documents, odd_texts
 from pyspark.sql import functions as F
 
@@ -60,6 +61,21 @@ def test_model_finds_bad_passages_in_unseen_texts(spark):
     assert np.mean([(scores[k] >= 0.5) == k % 2 for k in range(300, 400)]) >= 0.95
 
 
+@pytest.mark.parametrize("limit", [{}, {"most_passages": 4000}])
+def test_model_learns_from_every_passage_of_long_texts(spark, limit):
+    draw, size = np.random.default_rng(2), quality_model.PASSAGE_WORDS
+    known = np.array(["".join(draw.choice(list("aeioustrnl"), draw.integers(2, 9))) for _ in range(500)])
+    texts = []
+    for k in range(120):
+        words = draw.choice(known, 55 * size).tolist()
+        if k % 2 == 0:
+            words[7 * size : 8 * size] = [w.upper() + "!!" for w in words[7 * size : 8 * size]]
+        texts.append(" ".join(words))
+    rows = documents(spark, texts)
+    model = quality_model.train(rows, rows.select("doc_id", (F.col("doc_id") % 2).alias("quality")), **limit)
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in quality_model.score(rows, model).collect()]) >= 0.95
+
+
 def test_scores_of_odd_texts_and_of_missing_labels(spark):
     rows = documents(spark, odd_texts())
     labels = rows.select("doc_id", F.lit(1).alias("quality"))
