@@ -17,7 +17,7 @@ from cellmix.session import new_work_dir
 from cellmix.sources import fs
 
 #: Changes with every change of the rules below, so that known blobs are scanned anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 #: Kinds in the order in which equal starts are listed: pattern, and the least length of its last group or else of the match.
 RULES = {
@@ -27,7 +27,7 @@ RULES = {
     "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?-----END [A-Z ]*PRIVATE KEY-----"), 1),
     "web_token": (re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 1),
     "service_token": (re.compile(r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"), 1),
-    "url_login": (re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"), 1),
+    "url_login": (re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s:/@]*:[^\s:/@]{3,}@"), 1),
 }
 BASE = ("assign", "access", "hex")
 #: A text without any of a kind's words, compared in small letters, can't match it.
