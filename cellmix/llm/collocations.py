@@ -83,7 +83,7 @@ def stored(texts: DataFrame) -> DataFrame:
     return materialize(texts.mapInArrow(rows, "keys array<bigint>, langs array<string>, counts array<bigint>"))
 
 
-def counted(words: DataFrame, length: int, shorter: Frequent | None, least: int, most: int = 4_000_000) -> DataFrame:
+def counted(words: DataFrame, length: int, shorter: Frequent | None, least: int, most: int = 1_000_000) -> DataFrame:
     """`key` and `n` of the runs of `length` words that occur `least` times or more."""
 
     def counts(held: list[np.ndarray]) -> pa.RecordBatch:
