@@ -30,7 +30,7 @@ def relation(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[Words, np.ndarr
     A key stands for a word in its language. Places count words and, with key 0 and word -1, the ends of pieces.
     """
     seeds = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in langs.to_pylist()], np.uint64)
-    for first, end, data, offsets in text_parts(texts):
+    for first, end, data, offsets in text_parts(texts, 1 << 20):
         words = Words.of(_ENDS[data], offsets, lower=True)
         text = first + np.repeat(np.arange(end - first), np.diff(words.bounds))
         piece = np.append(0, np.cumsum(words.data == ord("\n")))[words.starts] + text
@@ -71,20 +71,22 @@ def occurrences(keys: np.ndarray, length: int, shorter: Frequent | None) -> tupl
 
 
 def stored(texts: DataFrame) -> DataFrame:
-    """The relation of word occurrences, and how many words of each language it has."""
+    """The relation of word occurrences, with a row for each text: its `keys`, its `lang` and how many `words` it has."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(1).dictionary_encode()
-            for _, keys, _, text in relation(batch.column(0), batch.column(1)):
-                counts = np.bincount(np.asarray(langs.indices)[text], minlength=len(langs.dictionary))
-                yield pa.RecordBatch.from_arrays([pa.array([keys.view(np.int64)]), pa.array([langs.dictionary.to_pylist()], pa.list_(pa.string())), pa.array([counts.tolist()], pa.list_(pa.int64()))], ["keys", "langs", "counts"])
+            first = 0
+            for words, keys, word, _ in relation(batch.column(0), batch.column(1)):
+                bounds = np.append(np.flatnonzero(word >= 0), len(word))[words.bounds]
+                own = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([own, batch.column(1).slice(first, len(own)), pa.array(np.diff(words.bounds))], ["keys", "lang", "words"])
+                first += len(own)
 
-    return materialize(texts.mapInArrow(rows, "keys array<bigint>, langs array<string>, counts array<bigint>"))
+    return materialize(texts.mapInArrow(rows, "keys array<bigint>, lang string, words bigint"))
 
 
-def counted(words: DataFrame, length: int, shorter: Frequent | None, least: int, most: int = 1_000_000) -> DataFrame:
-    """`key` and `n` of the runs of `length` words that occur `least` times or more."""
+def counted(words: DataFrame, length: int, shorter: Frequent | None, least: int, most: int = 500_000) -> DataFrame:
+    """`key` and `n` of the runs of `length` words that occur `least` times or more; tasks sum about `most` runs at once."""
 
     def counts(held: list[np.ndarray]) -> pa.RecordBatch:
         found, times = np.unique(np.concatenate(held), return_counts=True)
@@ -93,8 +95,11 @@ def counted(words: DataFrame, length: int, shorter: Frequent | None, least: int,
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for row in batch.column(0):
-                held.append(occurrences(row.values.to_numpy().view(np.uint64), length, shorter)[1])
+            bounds = batch.column(0).offsets.to_numpy()
+            keys = batch.column(0).values.to_numpy().view(np.uint64)
+            cuts = np.unique(np.append(bounds[np.searchsorted(bounds, np.arange(bounds[0], bounds[-1], most))], bounds[-1]))
+            for first, end in zip(cuts[:-1], cuts[1:]):
+                held.append(occurrences(keys[first:end], length, shorter)[1])
                 if sum(map(len, held)) > most:
                     yield counts(held)
                     held = []
@@ -144,8 +149,7 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFr
     for length, group in enumerate(groups[1:], 2):
         counts = counts.unionByName(group.withColumn("words", F.lit(length)))
     found = materialize(counts.join(spelled(texts, kept), "key").select("lang", "phrase", "words", F.col("n").alias("f")))
-    sizes = words.select(F.explode(F.arrays_zip("langs", "counts")).alias("own")).groupBy(F.col("own.langs").alias("lang")).agg(F.sum("own.counts").alias("n"))
-    return found, sizes
+    return found, words.groupBy("lang").agg(F.sum("words").alias("n"))
 
 
 def collocations(documents: DataFrame, longest: int = 4, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
