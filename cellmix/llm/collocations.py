@@ -24,10 +24,11 @@ _ENDS = np.arange(256, dtype=np.uint8)
 _ENDS[list(b".,;:!?\x0b\x0c\r")] = ord("\n")
 
 
-def relation(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of texts as their words, a key for each place, the word at each place, and the text of each word.
+def relation(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of texts as their words, a key for each place, the word at each place, each word's text, and each text's shard.
 
-    A key stands for a word in its language. Places count words and, with key 0 and word -1, the ends of pieces.
+    A key stands for a word in its language. Places count words and, with key 0 and word -1, the ends of pieces. A shard is
+    one of 1024 and depends on the text alone.
     """
     seeds = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in langs.to_pylist()], np.uint64)
     for first, end, data, offsets in text_parts(texts, 1 << 20):
@@ -37,9 +38,10 @@ def relation(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[Words, np.ndarr
         place = np.arange(len(text)) + np.append(0, np.cumsum(np.diff(piece) > 0))[: len(text)]
         word = np.full(int(place[-1]) + 2 if len(place) else 0, -1)
         word[place] = np.arange(len(place))
-        keys = np.zeros(len(word), np.uint64)
-        keys[place] = np.maximum(mixed(words.hashes() ^ seeds[text]), np.uint64(1))
-        yield words, keys, word, text
+        keys, own = np.zeros(len(word), np.uint64), np.maximum(mixed(words.hashes() ^ seeds[text]), np.uint64(1))
+        keys[place] = own
+        sums = np.append(np.uint64(0), np.cumsum(own, dtype=np.uint64))[words.bounds]
+        yield words, keys, word, text, (mixed(np.diff(sums)) >> np.uint64(54)).astype(np.int64)
 
 
 class Frequent:
@@ -71,84 +73,89 @@ def occurrences(keys: np.ndarray, length: int, shorter: Frequent | None) -> tupl
 
 
 def stored(texts: DataFrame) -> DataFrame:
-    """The relation of word occurrences, with a row for each text: its `keys`, its `lang` and how many `words` it has."""
+    """The relation of word occurrences, with a row for each text: its `keys`, `shard`, `lang` and how many `words` it has."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for words, keys, word, _ in relation(batch.column(0), batch.column(1)):
+            for words, keys, word, _, shard in relation(batch.column(0), batch.column(1)):
                 bounds = np.append(np.flatnonzero(word >= 0), len(word))[words.bounds]
                 own = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([own, batch.column(1).slice(first, len(own)), pa.array(np.diff(words.bounds))], ["keys", "lang", "words"])
+                yield pa.RecordBatch.from_arrays([own, pa.array(shard), batch.column(1).slice(first, len(own)), pa.array(np.diff(words.bounds))], ["keys", "shard", "lang", "words"])
                 first += len(own)
 
-    return materialize(texts.mapInArrow(rows, "keys array<bigint>, lang string, words bigint"))
+    return materialize(texts.mapInArrow(rows, "keys array<bigint>, shard bigint, lang string, words bigint"))
 
 
 def counted(words: DataFrame, length: int, shorter: Frequent | None, least: int, most: int = 500_000) -> DataFrame:
-    """`key` and `n` of the runs of `length` words that occur `least` times or more; tasks sum about `most` runs at once."""
+    """`key` and `n` of the runs of `length` words that occur `least` times or more, and a `shard` of texts that holds one.
 
-    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["key", "n"])
+    Tasks sum about `most` runs at once.
+    """
+
+    def counts(runs: list[np.ndarray], shards: list[np.ndarray]) -> pa.RecordBatch:
+        found, first, times = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times), pa.array(np.concatenate(shards)[first])], ["key", "n", "shard"])
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        runs: list[np.ndarray] = []
+        shards: list[np.ndarray] = []
         for batch in batches:
             bounds = batch.column(0).offsets.to_numpy()
             keys = batch.column(0).values.to_numpy().view(np.uint64)
+            shard = np.repeat(batch.column(1).to_numpy().astype(np.int16), np.diff(bounds))
             cuts = np.unique(np.append(bounds[np.searchsorted(bounds, np.arange(bounds[0], bounds[-1], most))], bounds[-1]))
             for first, end in zip(cuts[:-1], cuts[1:]):
-                held.append(occurrences(keys[first:end], length, shorter)[1])
-                if sum(map(len, held)) > most:
-                    yield counts(held)
-                    held = []
-        if held:
-            yield counts(held)
+                place, found = occurrences(keys[first:end], length, shorter)
+                runs.append(found)
+                shards.append(shard[first - bounds[0] : end - bounds[0]][place])
+                if sum(map(len, runs)) > most:
+                    yield counts(runs, shards)
+                    runs, shards = [], []
+        if runs:
+            yield counts(runs, shards)
 
-    found = words.select("keys").mapInArrow(grouped, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    return materialize(found.where(F.col("n") >= least))
+    found = words.select("keys", "shard").mapInArrow(grouped, "key bigint, n bigint, shard smallint")
+    return materialize(found.groupBy("key").agg(F.sum("n").alias("n"), F.min("shard").cast("bigint").alias("shard")).where(F.col("n") >= least))
 
 
-def spelled(texts: DataFrame, frequent: list[Frequent]) -> DataFrame:
-    """`key`, `lang` and `phrase` of all runs that seem frequent; the lists of runs of 1, 2, ... words are `frequent`."""
+def spelled(texts: DataFrame, frequent: list[DataFrame]) -> DataFrame:
+    """`key`, `lang` and `phrase` of all runs in `frequent`, which lists those of 1, 2, ... words.
+
+    A run is spelled only by tasks that meet it in its own shard of texts, so most are spelled once.
+    """
+    placed = [Frequent(runs.select(F.col("key").bitwiseXOR(F.shiftleft("shard", 54)).alias("key"))) for runs in frequent]
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
         for batch in batches:
-            langs = batch.column(1)
-            for words, keys, word, text in relation(batch.column(0), langs):
-                raw, new = words.data.tobytes(), []
-                for length, known in enumerate(frequent, 1):
+            langs, first_row = batch.column(1), 0
+            for words, keys, word, text, shard in relation(batch.column(0), langs):
+                raw = words.data.tobytes()
+                own = np.zeros(len(keys), np.uint64)
+                own[word >= 0] = shard[text - first_row].astype(np.uint64) << np.uint64(54)
+                for length, known in enumerate(placed, 1):
                     place, found = occurrences(keys, length, None)
-                    alive = known.has(found)
+                    alive = known.has(found ^ own[place])
                     found, at = np.unique(found[alive], return_index=True)
-                    unseen = ~np.isin(found, seen, assume_unique=True)
-                    first = word[place[alive][at[unseen]]]
+                    first = word[place[alive][at]]
                     spans = zip(words.starts[first].tolist(), words.ends[first + length - 1].tolist())
-                    own = pa.array([b" ".join(raw[a:b].split()) for a, b in spans], pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array(found[unseen].view(np.int64)), langs.take(pa.array(text[first])), own], ["key", "lang", "phrase"])
-                    new.append(found[unseen])
-                seen = np.union1d(seen, np.concatenate(new))
+                    spelling = pa.array([b" ".join(raw[a:b].split()) for a, b in spans], pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), langs.take(pa.array(text[first])), spelling], ["key", "lang", "phrase"])
+                first_row += len(shard)
 
-    made = texts.mapInArrow(phrases, "key bigint, lang string, phrase string")
-    spelling = F.struct("lang", "phrase")
-    alike = made.groupBy("key").agg(F.min(spelling).alias("one"), F.max(spelling).alias("other"))
-    clash = F.raise_error(F.lit("two phrases have the same 64-bit key"))
-    return alike.select("key", F.when(F.col("one") == F.col("other"), F.col("one")).otherwise(clash).alias("one")).select("key", "one.*")
+    return texts.mapInArrow(phrases, "key bigint, lang string, phrase string").dropDuplicates(["key"])
 
 
 def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """`lang`, `phrase`, `words` and `f` of all phrases of up to `longest` words, and `n` words of each `lang`."""
     words = stored(texts)
-    groups, kept = [], []
+    groups: list[DataFrame] = []
     for length in range(1, longest + 1):
-        groups.append(counted(words, length, kept[-1] if kept else None, least))
-        kept.append(Frequent(groups[-1].select("key")))
+        groups.append(counted(words, length, Frequent(groups[-1].select("key")) if groups else None, least))
     counts = groups[0].withColumn("words", F.lit(1))
     for length, group in enumerate(groups[1:], 2):
         counts = counts.unionByName(group.withColumn("words", F.lit(length)))
-    found = materialize(counts.join(spelled(texts, kept), "key").select("lang", "phrase", "words", F.col("n").alias("f")))
+    found = materialize(counts.join(spelled(texts, groups), "key").select("lang", "phrase", "words", F.col("n").alias("f")))
     return found, words.groupBy("lang").agg(F.sum("words").alias("n"))
 
 
