@@ -31,6 +31,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
