@@ -31,16 +31,22 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
 
 
-def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows whose `key` is in the only column of `keys`, and a few others, without a shuffle of `rows`.
+def divided_by(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is in the only column of `keys`, with a few others, and all other rows, without a shuffle of `rows`.
 
     Keys set bits in bitmaps of 8 MB in all, whatever their number, which is what is broadcast. Very many keys fill the
-    bitmaps, so that more other rows pass; a join must follow.
+    bitmaps, so that more other rows are among the first; a join must follow. Null is a key like any other.
     """
     bits = 1 << 26
     place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
     at = place(keys.columns[0])
-    maps = keys.groupBy(F.bitmap_bucket_number(at).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_bits"))
-    found = rows.withColumns({"_bucket": F.bitmap_bucket_number(place(key)), "_bit": F.bitmap_bit_position(place(key))}).join(F.broadcast(maps), "_bucket")
-    isset = F.expr("shiftright(cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), cast(_bit % 8 as int)) & 1 = 1")
-    return found.where(isset).select(rows.columns)
+    maps = keys.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    row = rows.select(F.struct("*").alias("row"), F.bitmap_bucket_number(place(key)).alias("bucket"), F.bitmap_bit_position(place(key)).alias("bit"))
+    found = row.join(F.broadcast(maps), "bucket", "left")
+    isset = F.expr("coalesce(shiftright(cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) & 1 = 1, false)")
+    return found.where(isset).select("row.*"), found.where(~isset).select("row.*")
+
+
+def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The first part of `divided_by`."""
+    return divided_by(rows, key, keys)[0]

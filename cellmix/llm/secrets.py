@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmix.session import new_work_dir
+from cellmix.llm.graph import divided_by, possibly_among
+from cellmix.session import materialize, new_work_dir
 from cellmix.sources import fs
 
 #: Changes with every change of the rules below, so that known blobs are scanned anew.
@@ -57,9 +58,14 @@ def scan(texts: DataFrame, ledger: str) -> DataFrame:
     spark = texts.sparkSession
     texts = texts.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     places = texts.select("doc_id", "blob")
-    unseen = places.groupBy("blob").agg(F.min("doc_id").alias("first_id"))
+    unseen = places.groupBy("blob").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     if fs.exists(spark, ledger):
-        unseen = unseen.join(_findings(spark, ledger), "blob", "left_anti")
+        unseen = materialize(unseen.join(_findings(spark, ledger), "blob", "left_anti"))
+        texts = possibly_among(texts, "blob", unseen.select("blob"))
+        skipped = unseen.where("n > 1").select("blob").union(_findings(spark, ledger).select("blob"))
+    else:
+        unseen = materialize(unseen)
+        skipped = unseen.where("n > 1").select("blob")
 
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -67,7 +73,10 @@ def scan(texts: DataFrame, ledger: str) -> DataFrame:
             spans = [[dict(zip(("kind", "start", "end"), span)) for span in find(text)] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["blob", "spans"])
 
-    first = texts.alias("t").join(unseen.alias("u"), F.expr("t.blob = u.blob and t.doc_id <=> u.first_id")).select("t.blob", "t.text")
+    # Only texts that may be known or repeated are joined with the blobs to scan; all others are read where they lie.
+    doubtful, single = divided_by(texts, "blob", skipped)
+    first = doubtful.join(unseen, "blob").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("blob", "text")
+    first = first.unionByName(single.select("blob", "text"))
     first.mapInArrow(findings, f"blob string, spans {_SPANS}").withColumn("rules", F.lit(RULES_VERSION)).write.mode("append").parquet(ledger)
     return places.join(_findings(spark, ledger), "blob", "left").select("doc_id", "blob", "spans")
 
@@ -102,15 +111,19 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_secrets(documents: DataFrame, ledger: str) -> DataFrame:
     """The documents with their findings masked; all rows and columns stay, and `n_chars` follows where there is one."""
-    found = scan(documents, ledger).where(F.size("spans") > 0).dropDuplicates(["doc_id", "blob"]).select(F.col("doc_id").alias("_id"), F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-
+    found = materialize(scan(documents, ledger).where(F.size("spans") > 0).dropDuplicates(["doc_id", "blob"]))
     names = documents.columns
+    spans = "spans" + "_" * max(map(len, names))
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [masked(t, s) if s else t for t, s in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
+            texts = [masked(t, s) if s else t for t, s in zip(batch["text"].to_pylist(), batch[spans].to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(texts, batch["text"].type) if c == "text" else batch[c] for c in names], names)
 
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2("text", 256) == F.col("_blob"))
-    out = documents.join(found, same, "left").drop("_id", "_blob").mapInArrow(mask, documents.schema)
-    return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else out
+    # Only texts that may have findings are joined with them.
+    doubtful, clean = divided_by(documents, "doc_id", found.select("doc_id"))
+    rows = doubtful.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("doc_id")) & (F.sha2("row.text", 256) == F.col("blob"))
+    dirty = rows.join(found, same, "left").select("row.*", F.col("spans").alias(spans))
+    out = clean.unionByName(dirty.mapInArrow(mask, documents.schema))
+    return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in names else out

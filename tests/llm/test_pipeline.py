@@ -14,7 +14,8 @@ def test_stages(spark, tmp_path):
     rows.selectExpr("doc_id", "cast(doc_id % 2 as int) quality").where("doc_id < 120").write.parquet(str(tmp_path / "labels.parquet"))
     docs, kept = rows, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.materialize(stage(spark, docs, str(tmp_path)))
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
         assert docs.schema.names == rows.schema.names, name
         kept.append({r.doc_id: r.text for r in docs.collect()})
     good, single, apart, clean = kept
