@@ -15,15 +15,9 @@ POPULATION_ORDER = "(VALUES " + ", ".join(f"('{p}', {i + 1})" for i, p in enumer
 
 PERCENT = "CAST(100.0 AS DOUBLE) * count / NULLIF(total_count, 0)"
 
-# The comparison cohort with its response label and row total.
-COMPARISON_COHORT_SQL = f"""
-WITH arms(code, response) AS (VALUES ('yes', 'Responder'), ('no', 'Non-responder')),
-assessed AS (
-  SELECT subject_id, arms.response FROM patients JOIN arms ON patients.response = arms.code
-  WHERE (treatment, condition) = ('miraclib', 'melanoma'))
-SELECT treatment_id, sample, subject_id, time_from_treatment_start, response, {', '.join(POPULATIONS)}, {TOTAL} AS total_count
-FROM treatments JOIN assessed USING (subject_id) WHERE sample_type = 'PBMC'
-"""
+# Views that the tests make of the selected samples, with `total_count`.
+COMPARISON_COHORT_VIEW = "comparison_cohort"
+BASELINE_COHORT_VIEW = "baseline_cohort"
 
 
 def long_pct(source: str, ids: str) -> str:

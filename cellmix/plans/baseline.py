@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cellmix.functions.labels import recode_passthrough
 from cellmix.operators.cohort import join_subjects, membership_flags, select_cohort
-from cellmix.plans.comparison import LARGEST_MEAN_GAP_SQL, largest_mean_gap
+from cellmix.plans._sql import BASELINE_COHORT_VIEW
+from cellmix.plans.comparison import largest_mean_gap
 from cellmix.presets import (
     BASELINE_COHORT,
     MALE_DIAGNOSTIC_COHORT,
@@ -40,16 +41,6 @@ def baseline_cohort(spark: SparkSession, store: str) -> DataFrame:
     return baseline_rows(*(read_table(spark, store, n) for n in ("treatments", "patients", "projects")))
 
 
-BASELINE_SQL = """
-WITH treated AS (SELECT subject_id, sex, response FROM patients WHERE (treatment, condition) = ('miraclib', 'melanoma')),
-first_day AS (
-  SELECT treatment_id, subject_id, sample, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte
-  FROM treatments WHERE time_from_treatment_start = 0 AND sample_type = 'PBMC')
-SELECT treatment_id, subject_id, sample, project, sex, response, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte
-FROM first_day JOIN treated USING (subject_id) JOIN projects USING (subject_id)
-"""
-
-
 def baseline_cohort_table(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """Write the baseline cohort as a Parquet table (under ``out``) and return the written rows.
 
@@ -60,9 +51,6 @@ def baseline_cohort_table(spark: SparkSession, store: str, out: str | None = Non
     return spark.read.parquet(path)
 
 
-BASELINE_COHORT_TABLE_SQL = BASELINE_SQL
-
-
 def total_of(cohort: DataFrame) -> DataFrame:
     return cohort.agg(F.count(F.lit(1)).alias("total_samples"))
 
@@ -72,7 +60,7 @@ def baseline_total(spark: SparkSession, store: str) -> DataFrame:
     return total_of(baseline_cohort(spark, store))
 
 
-BASELINE_TOTAL_SQL = f"SELECT count(*) AS total_samples FROM ({BASELINE_SQL}) b"
+BASELINE_TOTAL_SQL = f"SELECT count(*) AS total_samples FROM {BASELINE_COHORT_VIEW}"
 
 
 def by_project(cohort: DataFrame) -> DataFrame:
@@ -84,7 +72,7 @@ def baseline_by_project(spark: SparkSession, store: str) -> DataFrame:
     return by_project(baseline_cohort(spark, store))
 
 
-BASELINE_BY_PROJECT_SQL = f"SELECT project, count(*) AS sample_count FROM ({BASELINE_SQL}) b GROUP BY project ORDER BY project"
+BASELINE_BY_PROJECT_SQL = f"SELECT project, count(*) AS sample_count FROM {BASELINE_COHORT_VIEW} GROUP BY project ORDER BY project"
 
 
 def subjects_by(cohort: DataFrame, key: str) -> DataFrame:
@@ -97,7 +85,7 @@ def baseline_by_response(spark: SparkSession, store: str) -> DataFrame:
     return subjects_by(baseline_cohort(spark, store), "response")
 
 
-BASELINE_BY_RESPONSE_SQL = f"SELECT response, count(DISTINCT subject_id) AS subject_count FROM ({BASELINE_SQL}) b GROUP BY response ORDER BY response"
+BASELINE_BY_RESPONSE_SQL = f"SELECT response, count(DISTINCT subject_id) AS subject_count FROM {BASELINE_COHORT_VIEW} GROUP BY response ORDER BY response"
 
 
 def baseline_by_sex(spark: SparkSession, store: str) -> DataFrame:
@@ -105,7 +93,7 @@ def baseline_by_sex(spark: SparkSession, store: str) -> DataFrame:
     return subjects_by(baseline_cohort(spark, store), "sex")
 
 
-BASELINE_BY_SEX_SQL = f"SELECT sex, count(DISTINCT subject_id) AS subject_count FROM ({BASELINE_SQL}) b GROUP BY sex ORDER BY sex"
+BASELINE_BY_SEX_SQL = f"SELECT sex, count(DISTINCT subject_id) AS subject_count FROM {BASELINE_COHORT_VIEW} GROUP BY sex ORDER BY sex"
 
 
 def baseline_by_response_labeled(spark: SparkSession, store: str) -> DataFrame:
@@ -138,17 +126,6 @@ def cohort_mean_count(spark: SparkSession, store: str) -> DataFrame:
     return mean_count_of(select_cohort(_joined(spark, store), MALE_RESPONDER_COHORT))
 
 
-_MALE_RESPONDERS_SQL = """
-FROM (SELECT subject_id FROM patients WHERE response = 'yes' AND (sex, condition) = ('M', 'melanoma')) men
-JOIN (SELECT subject_id, b_cell FROM treatments WHERE time_from_treatment_start = 0) first_day USING (subject_id)
-"""
-
-COHORT_MEAN_COUNT_SQL = f"""
-SELECT CAST(round(CAST(avg(b_cell) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_b_cell, count(*) AS sample_count
-{_MALE_RESPONDERS_SQL}
-"""
-
-
 def diagnostics_of(rows: DataFrame) -> DataFrame:
     def flag(c: Column) -> Column:
         return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
@@ -167,17 +144,6 @@ def cohort_diagnostics(spark: SparkSession, store: str) -> DataFrame:
     return diagnostics_of(select_cohort(_joined(spark, store), MALE_DIAGNOSTIC_COHORT))
 
 
-COHORT_DIAGNOSTICS_SQL = """
-WITH men AS (SELECT subject_id, coalesce(response, '') AS code FROM patients WHERE (sex, condition) = ('M', 'melanoma')),
-first_day AS (
-  SELECT b_cell, code FROM treatments JOIN men USING (subject_id) WHERE time_from_treatment_start = 0)
-SELECT count(*) AS samples_in_cohort, CAST(sum(CAST(b_cell IS NULL AS INT)) AS BIGINT) AS null_b_cell,
-  CAST(sum(CAST(code = 'unknown' AS INT)) AS BIGINT) AS unknown_response,
-  CAST(sum(CAST(code NOT IN ('', 'yes', 'no', 'unknown') AS INT)) AS BIGINT) AS other_response
-FROM first_day
-"""
-
-
 def cohort_membership(spark: SparkSession, store: str) -> DataFrame:
     """For every stored sample row, whether it belongs to each of the study's four named cohorts."""
     t = read_table(spark, store, "treatments").select("treatment_id", "subject_id", "sample_type", "time_from_treatment_start")
@@ -213,12 +179,3 @@ def dashboard_metrics(spark: SparkSession, store: str) -> DataFrame:
         F.col("base.samples").alias("baseline_samples"), F.col("base.subjects").alias("baseline_subjects"),
         "men.avg_b_cell", F.col("men.sample_count").alias("b_cell_samples"),
     )
-
-
-DASHBOARD_METRICS_SQL = f"""
-WITH g AS ({LARGEST_MEAN_GAP_SQL}), b AS ({BASELINE_SQL}), m AS ({COHORT_MEAN_COUNT_SQL})
-SELECT (SELECT count(*) * 5 FROM treatments) AS summary_rows,
-  (SELECT population FROM g) AS gap_population, (SELECT mean_difference FROM g) AS gap,
-  (SELECT count(*) FROM b) AS baseline_samples, (SELECT count(DISTINCT subject_id) FROM b) AS baseline_subjects,
-  (SELECT avg_b_cell FROM m) AS avg_b_cell, (SELECT sample_count FROM m) AS b_cell_samples
-"""

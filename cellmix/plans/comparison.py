@@ -16,7 +16,7 @@ from cellmix.operators.cohort import join_subjects, select_cohort
 from cellmix.operators.compare import compare_arms, percentage_columns
 from cellmix.operators.composition import long_percentages_only, with_percentages
 from cellmix.operators.quantiles import box_stats, outlier_rows
-from cellmix.plans._sql import COMPARISON_COHORT_SQL, arm_stats, long_pct
+from cellmix.plans._sql import COMPARISON_COHORT_VIEW, arm_stats, long_pct
 from cellmix.presets import (
     COMPARISON_COHORT,
     COMPARISON_RESPONSES,
@@ -60,10 +60,7 @@ def cohort_frequencies(spark: SparkSession, store: str) -> DataFrame:
     return cohort_long(comparison_rows(spark, store)).orderBy("population", "sample")
 
 
-COHORT_FREQUENCIES_SQL = f"""
-WITH c AS ({COMPARISON_COHORT_SQL})
-{long_pct('c', 'sample, response')} ORDER BY population
-"""
+COHORT_FREQUENCIES_SQL = f"{long_pct(COMPARISON_COHORT_VIEW, 'sample, response')} ORDER BY population"
 
 
 def arm_comparison(wide: DataFrame, group_by: list[str] | None = None, with_counts: bool = False) -> DataFrame:
@@ -79,7 +76,7 @@ def response_comparison(spark: SparkSession, store: str) -> DataFrame:
     return arm_comparison(comparison_rows(spark, store))
 
 
-LONG_COHORT_SQL = f"(WITH c AS ({COMPARISON_COHORT_SQL}) {long_pct('c', 'sample, subject_id, time_from_treatment_start, response')})"
+LONG_COHORT_SQL = f"({long_pct(COMPARISON_COHORT_VIEW, 'sample, subject_id, time_from_treatment_start, response')})"
 
 RESPONSE_COMPARISON_SQL = arm_stats(LONG_COHORT_SQL, "response", "Responder", "Non-responder", "responder", "non_responder")
 

@@ -46,6 +46,8 @@ def deidentified_release(spark: SparkSession, store: str, out: str | None = None
     that is kept nowhere, so two releases can't be linked. Only subjects with stored
     samples count towards the ``least`` that must share a combination of traits. That
     rule is checked on the finished list of subjects before any sample is written.
+    Rows are ordered by ``release_id`` and the measurements, so that their places say
+    nothing about the stored ones.
     """
     treatments = read_table(spark, store, "treatments").select("subject_id", *MEASUREMENTS)
     people = join_subjects(read_table(spark, store, "patients"), read_table(spark, store, "projects"))
@@ -57,7 +59,8 @@ def deidentified_release(spark: SparkSession, store: str, out: str | None = None
     if not rare.isEmpty():
         raise ValueError(f"some combinations of traits are held by fewer than {least} subjects; nothing was released")
     path = out or f"{new_work_dir(spark, 'release')}/samples.parquet"
-    join_subjects(treatments, listed).select("release_id", *TRAITS, "response", *MEASUREMENTS).write.mode("errorifexists").parquet(path)
+    rows = join_subjects(treatments, listed).select("release_id", *TRAITS, "response", *MEASUREMENTS)
+    rows.orderBy("release_id", *MEASUREMENTS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

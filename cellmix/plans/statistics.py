@@ -11,7 +11,8 @@ from cellmix.operators.composition import long_percentages_only, with_percentage
 from cellmix.operators.ordering import numbered, with_running_sum
 from cellmix.operators.quantiles import exact_quantiles
 from cellmix.plans._sql import TOTAL
-from cellmix.plans.baseline import BASELINE_SQL, baseline_cohort
+from cellmix.plans._sql import BASELINE_COHORT_VIEW
+from cellmix.plans.baseline import baseline_cohort
 from cellmix.plans.comparison import LONG_COHORT_SQL, comparison_rows, cohort_long
 from cellmix.presets import NON_RESPONDER, POPULATIONS, RESPONDER
 from cellmix.sources.store import read_table
@@ -182,7 +183,7 @@ def biomarker_cutoffs(spark: SparkSession, store: str) -> DataFrame:
 
 
 BIOMARKER_CUTOFFS_SQL = f"""
-WITH b AS (SELECT *, {TOTAL} AS total FROM ({BASELINE_SQL}) x WHERE response IN ('yes', 'no') AND {TOTAL} > 0),
+WITH b AS (SELECT *, {TOTAL} AS total FROM {BASELINE_COHORT_VIEW} WHERE response IN ('yes', 'no') AND {TOTAL} > 0),
 v AS ({' UNION ALL '.join(f"SELECT '{p}' AS population, subject_id, response, avg(CAST(100.0 AS DOUBLE) * {p} / total) AS value FROM b GROUP BY ALL" for p in POPULATIONS)}),
 n AS (SELECT p.population, count(v.value) FILTER (WHERE response = 'yes') AS n_yes, count(v.value) FILTER (WHERE response = 'no') AS n_no
       FROM populations p LEFT JOIN v USING (population) GROUP BY ALL),

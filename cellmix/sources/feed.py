@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmix.operators.ordering import ranks_within_groups
+from cellmix.operators.ordering import numbered, with_running_sum
 from cellmix.presets import FEED_FIELDS, FEED_NUMERIC_FIELDS, FEED_TEXT_FIELDS, NA_TOKENS, REQUIRED_FEED_FIELDS
+from cellmix.session import materialize
 from cellmix.sources.store import read_table
 
 # A whole number: optional minus sign, digits, optionally a point followed only by zeros.
@@ -35,28 +36,37 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fields are read as text and picked by the name in their own file's header, so
     files may differ in column order; missing columns are null and extra ones are
-    ignored. ``received_at`` is the file's modification time and
-    ``src_line`` the line number (the header is line 1). Lines are numbered by
-    their position in the file (split offset, then position inside the split)
-    with the distributed ranks of :mod:`cellmix.operators.ordering`, so a very
-    large file is numbered by many tasks.
+    ignored. Quoted fields may hold commas, quotes and line breaks. ``received_at`` is
+    the file's modification time and ``src_line`` the number of the line on which the
+    row begins (the header is line 1). Lines are numbered by their position in the file
+    (split offset, then position inside the split) with the distributed running sums of
+    :mod:`cellmix.operators.ordering`, so a very large file is numbered by many tasks.
+    Only a file with a line break inside quotes is parsed by a single task.
     """
-    # A line has at most one field more than commas; fields that it lacks read as null.
-    width = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    # A header has at most one field more than commas; fields that a row lacks read as null.
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.size(F.split("value", ",")).alias("n"),
+                                         (F.size(F.split("value", '"')) % 2 == 0).alias("open"))
+    width = lines.agg(F.max("n")).first()[0] or 1
+    # A quote left open at the end of a line means that a field goes on in the next one.
+    broken = materialize(lines.where("open").select("_file").distinct())
     fields = [f"_c{i}" for i in range(width)]
-    raw = (
-        spark.read.schema(", ".join(f"{f} string" for f in fields)).option("escape", '"').csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_path"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.col("_metadata.file_modification_time").alias("_mtime"))
-    )
-    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
-    lines = raw.select("_path", "_block", "_seq", "_mtime", F.array(*fields).alias("_fields"))
-    ranked = ranks_within_groups(lines, ["_path"], "_seq", order=["_block", "_seq"])
-    headers = ranked.where("_rank = 0").select("_path", F.col("_fields").alias("_names"))
+
+    def parsed(multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"{f} string" for f in fields)).option("escape", '"').option("multiLine", multi_line)
+        rows = reader.csv(path).select(
+            F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_modification_time").alias("_mtime"), F.array(*fields).alias("_fields"))
+        return rows.join(broken, F.col("_path") == F.col("_file"), "left_semi" if multi_line else "left_anti")
+
+    raw = parsed(False) if broken.isEmpty() else parsed(False).unionByName(parsed(True))
+    taken = F.aggregate("_fields", F.lit(1), lambda n, f: n + F.coalesce(F.regexp_count(f, F.lit("\r\n|\r|\n")), F.lit(0)))
+    raw = raw.withColumns({"_seq": F.monotonically_increasing_id(), "_lines": taken})
+    counted = with_running_sum(numbered(raw, ["_path", "_block", "_seq"]), ["_path"], "_lines", "_end")
+    placed = counted.withColumn("_line", F.col("_end") - F.col("_lines") + 1)
+    headers = placed.where("_line = 1").select("_path", F.col("_fields").alias("_names"))
     place = {f: F.array_position("_names", f) for f in (*FEED_FIELDS, "lab_note")}
-    return ranked.where("_rank > 0").join(headers, "_path").select(
-        F.col("_path").alias("src_file"), (F.col("_rank") + 1).cast("bigint").alias("src_line"),
+    return placed.where("_line > 1").join(headers, "_path").select(
+        F.col("_path").alias("src_file"), F.col("_line").cast("bigint").alias("src_line"),
         F.col("_mtime").alias("received_at"),
         *[F.when(at > 0, F.get("_fields", (at - 1).cast("int"))).alias(f) for f, at in place.items()],
     )

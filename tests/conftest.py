@@ -1,5 +1,6 @@
 import os
 import tempfile
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,3 +25,11 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellmix-test-ckpt-"))
     yield session
+
+
+@pytest.fixture(scope="session")
+def cohorts(spark, data_root, tmp_path_factory):
+    """For a scale, the views of its cohorts that the SQL texts name."""
+    from row_checks import cohort_views
+
+    return cache(lambda scale: cohort_views(spark, f"{data_root}/{scale}", str(tmp_path_factory.mktemp("cohorts"))))

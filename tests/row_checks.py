@@ -5,17 +5,38 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
+
+from cellmix.functions.labels import recode_strict
+from cellmix.operators.cohort import join_subjects, select_cohort
+from cellmix.operators.composition import with_total
+from cellmix.plans.baseline import baseline_cohort
+from cellmix.presets import COMPARISON_COHORT, COMPARISON_RESPONSES, RESPONSE_LABELS
+from cellmix.sources.store import read_table
 
 TABLES = ("count_feed", "projects", "patients", "treatments", "populations")
 
 
-def duck_rows(folder: str, sql: str) -> list[tuple]:
+def cohort_views(spark, folder: str, out: str) -> dict[str, str]:
+    """Paths of the cohorts as the library selects them, which the SQL texts take as views; tests/test_cohorts.py checks the selection."""
+    tables = (read_table(spark, folder, name) for name in ("treatments", "patients"))
+    samples = select_cohort(join_subjects(*tables), COMPARISON_COHORT, COMPARISON_RESPONSES)
+    labelled = with_total(samples).withColumn("response", recode_strict(F.col("response"), RESPONSE_LABELS))
+    views = {"comparison_cohort": labelled, "baseline_cohort": baseline_cohort(spark, folder)}
+    for name, rows in views.items():
+        rows.write.parquet(f"{out}/{name}")
+    return {name: f"{out}/{name}/*.parquet" for name in views}
+
+
+def duck_rows(folder: str, sql: str, views: dict[str, str] | None = None) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = f"{folder}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 

@@ -1,5 +1,6 @@
 """CSV files: each delivered file is read by its own header, and written text reads back unchanged."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cellmix.sources.feed import read_landed_csv, typed_rows
@@ -16,6 +17,17 @@ def test_files_with_different_headers(spark, tmp_path):
         ("b.csv", 2, "prj2", "s,3", None, 35), ("a.csv", 2, "prj1", "s1", 1, 25), ("a.csv", 3, "prj1", "s2", 2, 26)]
 
 
+def test_quoted_line_breaks_read_as_by_pandas(spark, tmp_path):
+    # A delivery made up for the test, beside one without such fields.
+    text = 'subject,lab_note,sample\ns1,"two\nlines, one ""quoted""",a\ns2,plain,b\ns3,"\n\n",c\n"s,4",,d\n'
+    (tmp_path / "a.csv").write_text(text)
+    (tmp_path / "b.csv").write_text("sample,subject\ne,s5\n")
+    rows = read_landed_csv(spark, str(tmp_path)).orderBy("sample").collect()
+    want = [tuple(r) for r in pd.read_csv(tmp_path / "a.csv").fillna("").itertuples(index=False)]
+    assert [(r.subject, r.lab_note or "", r.sample) for r in rows] == [*want, ("s5", "", "e")]
+    assert [r.src_line for r in rows] == [2, 4, 5, 8, 2]
+
+
 def test_numbers_with_a_line_break_are_invalid(spark, data_root):
     feed = spark.read.parquet(f"{data_root}/sf0.001/count_feed.parquet").limit(1)
     for text, value in (("12", 12), (" 12.0 ", 12), ("12\n", None), ("12\r", None)):

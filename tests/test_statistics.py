@@ -17,11 +17,11 @@ def test_outlier_scores_match_sql(spark, data_root, scale):
     assert_same_rows(got, duck_rows(folder, statistics.COMPOSITION_OUTLIER_SCORES_SQL))
 
 
-def test_welch_statistics_match_sql(spark, data_root):
+def test_welch_statistics_match_sql(spark, data_root, cohorts):
     folder = f"{data_root}/sf0.01"
     got = [tuple(r)[:5] for r in statistics.response_significance(spark, folder).collect()]
     assert [g[0] for g in got] == ["b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"]
-    assert_same_rows(got, duck_rows(folder, statistics.WELCH_T_AND_DF_SQL))
+    assert_same_rows(got, duck_rows(folder, statistics.WELCH_T_AND_DF_SQL, cohorts("sf0.01")))
 
 
 @pytest.mark.parametrize("t,df,p", [(2.0, 10.0, 0.0733880), (1.0, 1.0, 0.5), (0.0, 5.0, 1.0), (2.5706, 5.0, 0.05), (1.95996, 1e7, 0.05)])
@@ -39,9 +39,9 @@ def test_poisson_cdf_tends_to_one():
     assert math.isclose(cdf[0], math.exp(-1)) and cdf[-1] > 0.999999999
 
 
-def test_approx_quartiles_within_rank_error(spark, data_root):
+def test_approx_quartiles_within_rank_error(spark, data_root, cohorts):
     folder = f"{data_root}/sf0.01"
-    rows = duck_rows(folder, f"SELECT population, response, percentage FROM ({comparison.COHORT_FREQUENCIES_SQL}) c WHERE percentage IS NOT NULL")
+    rows = duck_rows(folder, f"SELECT population, response, percentage FROM ({comparison.COHORT_FREQUENCIES_SQL}) c WHERE percentage IS NOT NULL", cohorts("sf0.01"))
     groups = {}
     for pop, resp, v in rows:
         groups.setdefault((pop, resp), []).append(v)
