@@ -18,7 +18,7 @@ from cellmix.session import new_work_dir
 from cellmix.sources import fs
 from cellmix.sources.feed import is_good, read_feed, typed_rows, with_reasons
 from cellmix.sources.sinks import write_tables
-from cellmix.sources.store import STORE_TABLES, read_table, resolve_table
+from cellmix.sources.store import STORE_TABLES, committed_runs, merge_folder, read_table, resolve_table
 
 
 def _typed(spark: SparkSession, store: str) -> DataFrame:
@@ -91,11 +91,12 @@ _LOAD_SCHEMA = T.StructType([
 
 def normalize_into(spark: SparkSession, typed: DataFrame, out: str) -> DataFrame:
     """Split, validate, and write all three tables into ``out`` only if no row breaks a rule."""
+    runs = committed_runs(spark, merge_folder(out))
     tables = split_rows(typed)
     counts = violation_counts(tables)
     ok = all(bad == 0 for _, bad in counts.values())
     if ok:
-        write_tables(spark, tables, out)
+        write_tables(spark, tables, out, runs, typed.select("src_file"))
     status = "written" if ok else "rejected"
     return spark.createDataFrame(
         [(name, counts[name][0], counts[name][1], status) for name in STORE_TABLES], _LOAD_SCHEMA
@@ -121,11 +122,12 @@ def load_if_absent(spark: SparkSession, store: str, feed_store: str | None = Non
 def quarantine_load(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
     """Full refresh from the good landed rows only; bad rows go to a quarantine table with their reasons."""
     target = out or new_work_dir(spark, "store")
+    runs = committed_runs(spark, merge_folder(target))
     typed = with_reasons(_typed(spark, store))
     good = typed.where(F.size("reasons") == 0).drop("reasons")
     tables = split_rows(good)
     tables["quarantine"] = typed.where(F.size("reasons") > 0)
-    written = write_tables(spark, tables, target)
+    written = write_tables(spark, tables, target, runs, typed.select("src_file"))
     rows = [(n, spark.read.parquet(written[n]).count()) for n in tables]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 

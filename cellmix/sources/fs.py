@@ -64,3 +64,21 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fsys.exists(p):
         return []
     return sorted(s.getPath().toString() for s in fsys.listStatus(p) if s.isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fsys, p = _fs(spark, path)
+    out = fsys.create(p, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None where there is none."""
+    fsys, p = _fs(spark, path)
+    if not fsys.exists(p):
+        return None
+    stream = fsys.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text

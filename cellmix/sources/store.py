@@ -11,8 +11,9 @@ the latest committed version that holds it, else to the flat ``<name>.parquet``,
 so readers switch from one load's tables to the next all at once.
 
 Merges append instead: a run adds its rows as ``_merges/<table>/run=<run>`` and
-commits by writing ``_merges/_ledger/run=<run>`` last. A read adds the rows of all
-runs committed since the table's version began; the names of both start with the time.
+commits by writing ``_merges/_ledger/run=<run>`` last. A version names the runs that its
+tables contain, and a read adds the rows of all other committed runs, so loads, updates
+and merges may overlap in time without losing rows.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ def table_path(root: str, name: str) -> str:
 
 VERSIONS = "_versions"
 COMMITS = "_commits"
+CONTAINED = "_contained_runs"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -95,19 +97,35 @@ def committed_runs(spark: SparkSession, merge: str) -> list[str]:
     return [name.split("=", 1)[1] for name in fs.committed_children(spark, f"{merge}/{LEDGER}")]
 
 
-def merged_rows(spark: SparkSession, merge: str, name: str, since: str = "") -> DataFrame | None:
-    """The rows that runs committed after ``since`` appended to table ``name``, if there are such runs."""
-    runs = [run for run in committed_runs(spark, merge) if run > since]
+def contained_runs(spark: SparkSession, root: str, version: str) -> set[str]:
+    """The merges whose rows are in the tables of a version."""
+    return set((fs.read_text(spark, f"{root.rstrip('/')}/{VERSIONS}/{version}/{CONTAINED}") or "").split()) if version else set()
+
+
+def merged_rows(spark: SparkSession, merge: str, name: str, without: set[str] = frozenset()) -> DataFrame | None:
+    """The rows that committed runs appended to table ``name``, but for some runs, if there are others."""
+    runs = [run for run in committed_runs(spark, merge) if run not in without]
     if not runs or not fs.exists(spark, f"{merge}/{name}"):
         return None
     return spark.read.parquet(*[f"{merge}/{name}/run={run}" for run in runs])
 
 
+def runs_of_files(spark: SparkSession, merge: str, files: DataFrame) -> list[str]:
+    """The committed runs all of whose files are in the only column of ``files``."""
+    ledger = merged_rows(spark, merge, LEDGER)
+    if ledger is None:
+        return []
+    rows = ledger.select("src_file", F.regexp_extract("_metadata.file_path", "run=([^/]+)", 1).alias("run"))
+    known = files.toDF("_known").distinct()
+    found = rows.join(known, F.col("src_file") == F.col("_known"), "left").groupBy("run").agg(F.count("*").alias("n"), F.count("_known").alias("known"))
+    return [r.run for r in found.where("n = known").collect()]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one store table with its declared schema, as of the latest committed load and the merges since."""
+    """Read one store table with its declared schema, as of the latest committed load and all merges that it lacks."""
     path, version = resolve_table(spark, root, name)
     stored = spark.read.schema(SCHEMAS[name]).parquet(path)
-    merged = merged_rows(spark, merge_folder(root), name, version)
+    merged = merged_rows(spark, merge_folder(root), name, contained_runs(spark, root, version))
     return stored if merged is None else stored.unionByName(merged.select(*stored.columns))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cellmix.functions.composition import percent_of_total
 from cellmix.operators.cohort import equals_all
 from cellmix.operators.composition import long_counts, with_total
-from cellmix.plans.incremental import append_run
+from cellmix.plans.incremental import append_run, not_loaded
 from cellmix.presets import (
     BASELINE_COHORT,
     FEED_FIELDS,
@@ -286,9 +286,14 @@ _SUBJECT_SCHEMA = ("subject_id string, project string, condition string, age big
                    "treatment string, response string, received_at timestamp, src_file string, src_line bigint")
 
 
+def stream_mark(stream: str) -> str:
+    """The part of a run's name that tells from which stream it came."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, stream).hex
+
+
 def merge_batch(spark: SparkSession, store: str, typed: DataFrame, merge: str, stream: str, batch_id: int) -> None:
     """Append a batch of the stream named ``stream`` to a merge folder, once however often the batch is run."""
-    mark = f"-{uuid.uuid5(uuid.NAMESPACE_URL, stream).hex}-{batch_id}"
+    mark = f"-{stream_mark(stream)}-{batch_id}"
     if not any(run.endswith(mark) for run in committed_runs(spark, merge)):
         append_run(spark, store, typed, merge, new_version() + mark, ARRIVAL)
 
@@ -301,7 +306,8 @@ def streaming_feed_ingest(spark: SparkSession, store: str, out: str | None = Non
     good row; batches arrive in file-arrival order, so the first batch that holds
     a new subject holds that row, and later batches skip subjects already inserted.
     Returns the inserted subjects. With ``merge``, each batch is also appended there with
-    sample keys; ``merge_folder(store)`` makes the store's jobs see it at once.
+    sample keys, without files that are already loaded there; ``merge_folder(store)`` makes
+    the store's jobs see it at once.
     """
     out, feed = _start(spark, store, out, "stream_ingest")
     # The subjects stored when the stream first began, so that a restart lists those it has itself merged since.
@@ -310,7 +316,8 @@ def streaming_feed_ingest(spark: SparkSession, store: str, out: str | None = Non
     stored = spark.read.parquet(f"{out}/stored_subjects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_rows(batch)
+        # A file that a merge or another stream has loaded into the same folder is not loaded again.
+        typed = typed_rows(not_loaded(spark, batch, merge, stream_mark(out)) if merge else batch)
         good = typed.where(is_good())
         write_batch(good.select(F.col("subject").alias("subject_id"), "sample", "sample_type",
                                 "time_from_treatment_start", *POPULATIONS, "src_file", "src_line"),
