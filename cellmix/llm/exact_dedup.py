@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmix.llm import golomb
+from cellmix.llm.graph import possibly_among
 from cellmix.session import materialize
 
 _SENT = "part int, owner int, doc_ids array<bigint>, digests array<binary>, prints binary"
@@ -84,7 +85,8 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     owners = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = materialize(marked(materialize(sent_fingerprints(documents, owners))))
     suspects = rows.where("suspect").select(F.col("doc_id").alias("id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("bigint"), normalised().alias("text"))
+    # Most texts are no suspects and stay where they are; the join concerns the others alone.
+    texts = possibly_among(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", suspects).withColumn("text", normalised())
     # Grouping by the text itself compares all bytes; equal texts meet once per task before the shuffle.
     groups = texts.join(suspects, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
