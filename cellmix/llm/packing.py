@@ -69,7 +69,7 @@ def configurations(counts: dict[int, int], capacity: int, classes: int = 48, rou
     long = sorted(k for k in left if k > capacity // 8)
     if long:
         share = np.cumsum([left[k] for k in long])
-        group = np.minimum(share * classes // (share[-1] + 1), classes - 1)
+        group = np.minimum(share * classes // (share[-1] + 1), classes - 1) if len(long) > classes else np.arange(len(long))
         members = [[k for k, g in zip(long, group) if g == c] for c in np.unique(group)]
         size, need = np.array([m[-1] for m in members]), np.array([sum(left[k] for k in m) for m in members], float)
         there = sorted(left)
@@ -103,29 +103,31 @@ def configurations(counts: dict[int, int], capacity: int, classes: int = 48, rou
                 for k, n in taken.items():
                     left[k] -= run * n
                 times -= run
-    return _best_fit(made, left, capacity)
+    # Where the program's classes are too coarse, plain best fit may need fewer sequences.
+    plans = _best_fit(made, left, capacity), _best_fit([], Counter(counts), capacity)
+    return min(plans, key=lambda plan: sum(times for times, _ in plan))
 
 
 def _program(size: np.ndarray, need: np.ndarray, capacity: int, rounds: int) -> list[tuple[tuple[int, ...], float]]:
     """Configurations of classes and how often each is used, found by multiplicative weights; fractions are cut off."""
-    unit = max(1, capacity // 1024)
-    steps, room = -(-size // unit), capacity // unit
     covered, used = np.zeros(len(size)), defaultdict(float)
+    room = np.arange(capacity + 1)
+    after = room - size[:, None]  # the room left once a piece of a class is in; the last place stands for no room
+    after[after < 0] = capacity + 1
     for _ in range(rounds):
         value = size * np.exp(-6 * covered / need)
-        best, pick = np.zeros(room + 1), np.full(room + 1, -1)
-        smallest = int(steps.min())
-        for free in range(smallest, room + 1):
-            gains = np.where(steps <= free, best[free - np.minimum(steps, free)] + value, 0)
-            k = int(gains.argmax())
-            best[free], pick[free] = (gains[k], k) if gains[k] >= best[free - 1] else (best[free - 1], -1)
-        free, chosen = room, []
-        while free >= smallest:
-            if pick[free] < 0:
-                free -= 1
-            else:
-                chosen.append(int(pick[free]))
-                free -= int(steps[pick[free]])
+        # Each pass allows one more piece: `best` is what the pieces in a room are worth, `picks` which class comes next.
+        best, picks = np.append(np.zeros(capacity + 1), -np.inf), []
+        for _ in range(capacity // int(size.min())):
+            gains = best[after] + value[:, None]
+            picks.append(gains.argmax(axis=0))
+            best[:-1] = np.maximum(gains[picks[-1], room], 0)
+        free, chosen = capacity, []
+        for pick in reversed(picks):
+            if size[pick[free]] > free:
+                break
+            chosen.append(int(pick[free]))
+            free -= int(size[chosen[-1]])
         held = np.bincount(chosen, minlength=len(size))
         step = (need[held > 0] / held[held > 0]).min() / 8
         used[tuple(chosen)] += step

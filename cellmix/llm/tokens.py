@@ -90,7 +90,12 @@ class WordEncoder:
         if _END in word or "<|" in word and any(s in word for s in self.special):
             return self.exact.encode(word, add_special_tokens=False).ids
         if self.split:
-            word = word.strip(_BLANKS) if word.isascii() else unicodedata.normalize("NFC", word.strip(_BLANKS)).replace("Σ", "σ")
+            word = word.strip(_BLANKS)
+            if not word.isascii():
+                # Python may know fewer characters than the tokenizer; those it lacks count as not printable.
+                if not word.isprintable():
+                    return self.exact.encode(word, add_special_tokens=False).ids
+                word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
             word = word.lower()
             if word.isalpha():
                 word += _END

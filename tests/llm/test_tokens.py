@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from cellmix.llm.elias_fano import EliasFano
 from cellmix.llm.packing import configurations, pack
+from cellmix.llm.tokens import encoder
 from cellmix.llm.token_store import read_segments, write_segments
 from cellmix.llm.tokens import tokenizer_file
 from cellmix.llm.word_table import digests, encode
@@ -95,3 +96,16 @@ def test_packing_uses_few_sequences():
     made = configurations(counts, 4096)
     assert sum(times for times, _ in made) <= 1.01 * sum(k * n for k, n in counts.items()) / 4096 + 1
     assert all(sum(lengths) <= 4096 for _, lengths in made)
+
+
+def test_packing_prices_exact_lengths():
+    # 1365 + 1365 + 1366 fills a sequence exactly; best fit alone never puts them together.
+    counts = {1366: 30000, 1365: 9000, 1400: 20000, 2049: 5000}
+    made = configurations(counts, 4096)
+    assert sum(times for times, _ in made) <= 29800
+    assert {k: sum(times * lengths.count(k) for times, lengths in made) for k in counts} == counts
+
+
+def test_ids_of_characters_that_python_does_not_know():
+    words = [form % chr(c) for c in (0xA7CB, 0x1C89, 0x0378, 0x1FAE9, 0xAD) for form in ("%s", "a%sb", " x%s.")]
+    assert [encoder(MARKED).ids(word) for word in words] == library_ids(MARKED, words)
