@@ -8,12 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmix.plans import (
-    baseline, comparison, composition, drift, exports, history, incremental, loading, models, quality, release, statistics, summaries,
+    adjusted, baseline, comparison, composition, drift, exports, history, incremental, loading, models, quality, release, removal, replay,
+    statistics, summaries,
 )
 from cellmix.streaming import feed_stream
 
 _MODULES = (composition, comparison, baseline, loading, quality, summaries, statistics, exports, history,
-            drift, release, incremental, models, feed_stream)
+            drift, release, incremental, removal, replay, adjusted, models, feed_stream)
 
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -68,3 +68,6 @@ DRUG_B = "tolvanib"
 
 # The reference donor measured in every run for lab quality control (exact subject id).
 REFERENCE_DONOR = "QCD-000001"
+
+# Subjects who withdrew their consent.
+WITHDRAWN_SUBJECTS: tuple[str, ...] = ("sbj0000000001", "sbj0000000002", "QCD-000001")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellmix.operators.ordering import numbered, with_running_sum
 from cellmix.presets import FEED_FIELDS, FEED_NUMERIC_FIELDS, FEED_TEXT_FIELDS, NA_TOKENS, REQUIRED_FEED_FIELDS
 from cellmix.session import materialize
+from cellmix.sources import fs
 from cellmix.sources.store import read_table
 
 # A whole number: optional minus sign, digits, optionally a point followed only by zeros.
@@ -26,9 +27,26 @@ TYPED_COLUMNS = [
 ]
 
 
+#: Digests of the subjects whose rows a store must never hold again.
+ERASED_SUBJECTS = "_erased_subjects"
+
+
+def subject_digest(subject: Column) -> Column:
+    """Stands for a subject id, whatever its case and outer spaces."""
+    return F.sha2(F.lower(F.trim(subject)), 256)
+
+
+def without_erased(spark: SparkSession, store: str, feed: DataFrame) -> DataFrame:
+    """The landed rows but for those of subjects erased from the store."""
+    path = f"{store.rstrip('/')}/{ERASED_SUBJECTS}"
+    if not fs.exists(spark, path):
+        return feed
+    return feed.join(spark.read.parquet(path), subject_digest(F.col("subject")) == F.col("digest"), "left_anti")
+
+
 def read_feed(spark: SparkSession, store: str) -> DataFrame:
     """The landed rows kept next to a store (table ``count_feed``)."""
-    return read_table(spark, store, "count_feed")
+    return without_erased(spark, store, read_table(spark, store, "count_feed"))
 
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:

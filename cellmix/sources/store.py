@@ -13,7 +13,8 @@ so readers switch from one load's tables to the next all at once.
 Merges append instead: a run adds its rows as ``_merges/<table>/run=<run>`` and
 commits by writing ``_merges/_ledger/run=<run>`` last. A version names the runs that its
 tables contain, and a read adds the rows of all other committed runs, so loads, updates
-and merges may overlap in time without losing rows.
+and merges may overlap in time without losing rows. A run may replace earlier ones: it names
+them in ``_merges/_replaced_runs/<run>``, which counts once the run is committed.
 """
 
 from __future__ import annotations
@@ -85,6 +86,7 @@ def resolve_table(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
 
 LEDGER = "_ledger"
+REPLACED_RUNS = "_replaced_runs"
 
 
 def merge_folder(root: str) -> str:
@@ -93,8 +95,11 @@ def merge_folder(root: str) -> str:
 
 
 def committed_runs(spark: SparkSession, merge: str) -> list[str]:
-    """The committed runs of a merge folder, oldest first."""
-    return [name.split("=", 1)[1] for name in fs.committed_children(spark, f"{merge}/{LEDGER}")]
+    """The committed runs of a merge folder that no other one replaces, oldest first."""
+    runs = [name.split("=", 1)[1] for name in fs.committed_children(spark, f"{merge}/{LEDGER}")]
+    lists = [path for path in fs.list_files(spark, f"{merge}/{REPLACED_RUNS}") if path.rsplit("/", 1)[1] in runs] if runs else []
+    replaced = {run for path in lists for run in (fs.read_text(spark, path) or "").split()}
+    return [run for run in runs if run not in replaced]
 
 
 def contained_runs(spark: SparkSession, root: str, version: str) -> set[str]:
@@ -121,11 +126,14 @@ def runs_of_files(spark: SparkSession, merge: str, files: DataFrame) -> list[str
     return [r.run for r in found.where("n = known").collect()]
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one store table with its declared schema, as of the latest committed load and all merges that it lacks."""
+def read_table(spark: SparkSession, root: str, name: str, without: set[str] = frozenset()) -> DataFrame:
+    """Read one store table with its declared schema, as of the latest committed load and all merges that it lacks.
+
+    ``without`` names merges to leave out.
+    """
     path, version = resolve_table(spark, root, name)
     stored = spark.read.schema(SCHEMAS[name]).parquet(path)
-    merged = merged_rows(spark, merge_folder(root), name, contained_runs(spark, root, version))
+    merged = merged_rows(spark, merge_folder(root), name, contained_runs(spark, root, version) | without)
     return stored if merged is None else stored.unionByName(merged.select(*stored.columns))
 
 

@@ -36,7 +36,7 @@ from cellmix.presets import (
 )
 from cellmix.session import new_work_dir
 from cellmix.sources import fs
-from cellmix.sources.feed import is_good, typed_rows
+from cellmix.sources.feed import is_good, typed_rows, without_erased
 from cellmix.sources.store import SCHEMAS, committed_runs, new_version, read_table, table_path
 
 ARRIVAL = ["received_at", "src_file", "src_line"]
@@ -49,8 +49,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.is_file(spark, path):
         parent, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(path)
+        return without_erased(spark, parent, reader.option("pathGlobFilter", name).parquet(parent))
+    return without_erased(spark, os.path.dirname(path.rstrip("/")), reader.parquet(path))
 
 
 def run_available(stream: DataFrame, handle, out: str) -> None:

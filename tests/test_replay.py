@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmix.plans import incremental
-from cellmix.plans.comparison import response_comparison
+from cellmix.operators.normalize import split_rows
+from cellmix.plans.comparison import arm_comparison, comparison_wide, response_comparison
 from cellmix.plans.loading import quarantine_load
-from cellmix.plans.replay import FIGURES, results_after_loads
+from cellmix.plans.replay import FIGURES, interim_results, results_after_loads
 from cellmix.sources.feed import is_good, read_feed, typed_rows
 from cellmix.sources.sinks import write_tables
 from cellmix.sources.store import committed_runs, merge_folder, read_table
 from cellmix.streaming.feed_stream import streaming_feed_ingest
 
+from row_checks import assert_same_rows
+
 
 def own_store(data_root, folder, scale="odd"):
     store = folder / "store"
@@ -61,3 +64,32 @@ def test_merge_that_ends_while_tables_are_written_is_kept(spark, data_root, tmp_
         late = feed.limit(5).withColumn("src_file", F.lit("landing/late.csv"))
         more = {r.table_name: r.rows_added for r in incremental.merge_feed(spark, store, late, merge).collect()}
         assert read_table(spark, store, "treatments").count() == added["treatments"] + more["treatments"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_each_month_is_as_loaded_then(spark, data_root, scale):
+    feed = typed_rows(read_feed(spark, f"{data_root}/{scale}")).cache()
+    got = {}
+    for r in interim_results(feed).collect():
+        got.setdefault(str(r.month), []).append(r)
+    months = sorted({str(r.m) for r in feed.select(F.trunc("received_at", "month").alias("m")).distinct().collect()})
+    assert sorted(got) == months
+    for month in (months[0], months[len(months) // 2], months[-1]):
+        then = feed.where(F.col("received_at") < F.add_months(F.lit(month).cast("date"), 1)).where(is_good())
+        tables = split_rows(then)
+        wide = comparison_wide(tables["treatments"], tables["patients"])
+        size = wide.agg(F.count("*"), F.count_distinct("subject_id")).first()
+        assert {(r.n_samples, r.n_subjects) for r in got[month]} == {tuple(size)}
+        assert_same_rows([(r.population, *(r[f] for f in FIGURES)) for r in got[month]], [tuple(r) for r in arm_comparison(wide).collect()])
+
+
+def test_subject_moves_to_the_other_arm(spark):
+    # Rows made up for this test: file, day of arrival, response, B cells of 100.
+    landed = [("f2", "2026-01-31 23:59:59", "yes", 10), ("f3", "2026-01-31 23:59:59", "yes", 10), ("f1", "2026-03-01 00:00:00", "no", 40)]
+    rows = spark.createDataFrame(landed, "src_file string, at string, response string, b_cell bigint").selectExpr(
+        "src_file", "1L src_line", "cast(at as timestamp) received_at", "'p' project", "'s' subject", "'melanoma' condition", "50L age", "'F' sex",
+        "'miraclib' treatment", "response", "'x' sample", "'PBMC' sample_type", "0L time_from_treatment_start", "b_cell",
+        "100 - b_cell cd8_t_cell", "0L cd4_t_cell", "0L nk_cell", "0L monocyte")
+    got = {str(r.month): tuple(r)[2:] for r in interim_results(rows).where("population = 'b_cell'").collect()}
+    assert got["2026-01-01"] == (2, 1, 10.0, 0.0, None, None, None)
+    assert got["2026-03-01"][:4] == (3, 1, None, None) and got["2026-03-01"][4] == pytest.approx(20) and got["2026-03-01"][5] == pytest.approx(300**0.5)
