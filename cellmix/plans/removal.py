@@ -101,6 +101,15 @@ def _is_one_of(subject: Column, subjects: tuple[str, ...]) -> Column:
     return F.coalesce(F.lower(F.trim(subject)).isin(*wanted), F.lit(False)) if wanted else F.lit(False)
 
 
+_KEYS = {"count_feed": "subject", "projects": "subject_id", "patients": "subject_id", "treatments": "subject_id"}
+
+
+def rows_of_subjects(tables: dict[str, DataFrame], subjects: tuple[str, ...]) -> list[tuple[str, int, int]]:
+    """Per table its name, its rows and those of some subjects."""
+    found = [df.agg(F.count(F.lit(1)), F.count_if(_is_one_of(F.col(_KEYS[name]), subjects))).first() for name, df in tables.items()]
+    return [(name, *counts) for name, counts in zip(tables, found)]
+
+
 def subject_erasure(spark: SparkSession, store: str, out: str | None = None, subjects: tuple[str, ...] = WITHDRAWN_SUBJECTS) -> DataFrame:
     """Write the store anew into the folder ``out``, without some subjects, and return what was removed per table.
 
@@ -112,11 +121,9 @@ def subject_erasure(spark: SparkSession, store: str, out: str | None = None, sub
     out = (out or new_work_dir(spark, "erased")).rstrip("/")
     if out == store.rstrip("/") or current_version(spark, out):
         raise ValueError("the store without the subjects needs a folder of its own")
-    keys = {"count_feed": "subject", "projects": "subject_id", "patients": "subject_id", "treatments": "subject_id"}
-    tables = {name: read_feed(spark, store) if name == "count_feed" else read_table(spark, store, name) for name in keys}
-    counts = [tables[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
-                               F.count_if(_is_one_of(F.col(key), subjects)).alias("rows_removed")).first() for name, key in keys.items()]
-    kept = {name: tables[name].where(~_is_one_of(F.col(key), subjects)) for name, key in keys.items()}
+    tables = {name: read_feed(spark, store) if name == "count_feed" else read_table(spark, store, name) for name in _KEYS}
+    counts = rows_of_subjects(tables, subjects)
+    kept = {name: df.where(~_is_one_of(F.col(_KEYS[name]), subjects)) for name, df in tables.items()}
 
     erased = spark.createDataFrame([(s,) for s in subjects], "id string").select(subject_digest(F.col("id")).alias("digest"))
     if fs.exists(spark, f"{store.rstrip('/')}/{ERASED_SUBJECTS}"):
@@ -132,7 +139,7 @@ def subject_erasure(spark: SparkSession, store: str, out: str | None = None, sub
     if version and fs.exists(spark, quarantine):
         kept["quarantine"] = spark.read.parquet(quarantine).where(~_is_one_of(F.col("subject"), subjects))
     write_tables(spark, kept, out)
-    rows = [(r.table_name, r.rows_before, r.rows_removed, r.rows_before - r.rows_removed) for r in counts]
+    rows = [(name, before, removed, before - removed) for name, before, removed in counts]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
 

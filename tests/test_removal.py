@@ -83,6 +83,7 @@ def test_erased_subjects_leave_no_trace(spark, data_root, tmp_path):
     assert {r.rows_added for r in incremental.incremental_merge_load(spark, out, merge_folder(out)).collect()} == {0}
     streaming_feed_ingest(spark, out, merge=merge_folder(out))
     assert read_table(spark, out, "treatments").count() == counts["treatments"].rows_after
-    assert {r.rows_removed for r in removal.subject_erasure(spark, out, f"{tmp_path}/again", subjects).collect() if r.table_name != "count_feed"} == {0}
+    now = {name: read_table(spark, out, name) for name in ("projects", "patients", "treatments")} | {"count_feed": read_feed(spark, out)}
+    assert {removed for _, _, removed in removal.rows_of_subjects(now, subjects)} == {0}
     with pytest.raises(ValueError):
         removal.subject_erasure(spark, store, store, subjects)
