@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,12 +36,27 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+#: The C library's way to return freed memory, where it has one.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def return_freed_memory() -> None:
+    """Give the system the memory that earlier batches and tasks have freed.
+
+    Spark keeps Python workers for later tasks, so what they hold on to would take room from the rest of the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(ctypes.c_size_t(0))
+
+
 def text_parts(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a text column into runs of rows of about `most_bytes`, so that memory stays bounded for long texts.
 
     Yields first row, end row, the UTF-8 bytes of the run, and where each text begins in them (one more than texts).
     Null counts as empty. A longer text is a run of its own.
     """
+    return_freed_memory()
     texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
