@@ -14,7 +14,7 @@ from cellmix.sources import fs
 from cellmix.sources.feed import ERASED_SUBJECTS, is_good, read_feed, subject_digest, typed_rows
 from cellmix.sources.sinks import publish, write_tables
 from cellmix.sources.store import (
-    LEDGER, REPLACED_RUNS, STORE_TABLES, committed_runs, contained_runs, current_version, merge_folder, merged_rows, new_version, read_table,
+    LEDGER, REPLACED_RUNS, STORE_TABLES, committed_runs, contained_runs, current_version, merge_folder, new_version, quarantined_rows, read_table,
     resolve_table, table_path, version_path,
 )
 
@@ -149,7 +149,7 @@ def _copy_ledger(spark: SparkSession, old: str, new: str, subjects: tuple[str, .
     if not runs:
         return
     run, earlier = new_version(), committed_runs(spark, new)
-    merged_rows(spark, old, "quarantine").where(~_is_one_of(F.col("subject"), subjects)).write.parquet(f"{new}/quarantine/run={run}")
+    quarantined_rows(spark, old).where(~_is_one_of(F.col("subject"), subjects)).write.parquet(f"{new}/quarantine/run={run}")
     if earlier:
         fs.write_text(spark, f"{new}/{REPLACED_RUNS}/{run}", "\n".join(earlier))
     _ledger(spark, old, runs).groupBy("src_file").agg(F.max("withdrawn").alias("withdrawn")).write.parquet(f"{new}/{LEDGER}/run={run}")

@@ -14,7 +14,8 @@ Merges append instead: a run adds its rows as ``_merges/<table>/run=<run>`` and
 commits by writing ``_merges/_ledger/run=<run>`` last. A version names the runs that its
 tables contain, and a read adds the rows of all other committed runs, so loads, updates
 and merges may overlap in time without losing rows. A run may replace earlier ones: it names
-them in ``_merges/_replaced_runs/<run>``, which counts once the run is committed.
+them in ``_merges/_replaced_runs/<run>``, which counts once the run is committed. A run that puts
+quarantined rows right lists them in ``_merges/repaired/run=<run>``; they are quarantined no more.
 """
 
 from __future__ import annotations
@@ -115,6 +116,24 @@ def merged_rows(spark: SparkSession, merge: str, name: str, without: set[str] =
     return spark.read.parquet(*[f"{merge}/{name}/run={run}" for run in runs])
 
 
+REPAIRED = "repaired"
+
+
+def repaired_rows(spark: SparkSession, merge: str, without: set[str] = frozenset()) -> DataFrame | None:
+    """The quarantined rows that committed runs have put right, if there are any."""
+    runs = set(fs.committed_children(spark, f"{merge}/{REPAIRED}"))
+    paths = [f"{merge}/{REPAIRED}/run={run}" for run in committed_runs(spark, merge) if f"run={run}" in runs and run not in without]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def quarantined_rows(spark: SparkSession, merge: str, without: set[str] = frozenset()) -> DataFrame | None:
+    """The rows that merges set aside and that no run has put right since, if there were merges."""
+    rows, repaired = merged_rows(spark, merge, "quarantine", without), repaired_rows(spark, merge, without)
+    if rows is None or repaired is None:
+        return rows
+    return rows.join(repaired.select("src_file", "src_line").distinct(), ["src_file", "src_line"], "left_anti").select(rows.columns)
+
+
 def runs_of_files(spark: SparkSession, merge: str, files: DataFrame) -> list[str]:
     """The committed runs all of whose files are in the only column of ``files``."""
     ledger = merged_rows(spark, merge, LEDGER)
