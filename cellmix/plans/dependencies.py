@@ -44,17 +44,37 @@ def counted_exceptions(counts: DataFrame, tests: list[Test]) -> dict[Test, int]:
     return {test: found.get(k, 0) for k, test in enumerate(tests)}
 
 
+def sharing(counts: DataFrame, column: int) -> DataFrame:
+    """The rows of ``counts`` whose value in a column occurs in other rows too. Only they can break what this value determines."""
+    value = F.get("values", F.lit(column))
+    often = counts.groupBy(value.alias("_value")).agg(F.count("*").alias("_rows")).where("_rows > 1").select("_value")
+    # Hashed, not sorted: one value may be in very many rows.
+    return counts.join(often.hint("shuffle_hash"), value.eqNullSafe(F.col("_value")), "left_semi")
+
+
 def almost_determined(rows: DataFrame, columns: tuple[str, ...] = COLUMNS, ids: tuple[str, ...] = IDS, percent: int = 5) -> DataFrame:
     """Each smallest set of columns that determines another one but for at most ``percent`` of the rows.
 
-    Null is a value like any other, and repeated rows count. Tests without any of the ``ids`` read a table of the other columns'
-    distinct values, which is small however many rows there are. Without rows the empty set determines every column.
+    Null is a value like any other, and repeated rows count. A test reads distinct values without the ``ids`` that it doesn't
+    name: without any, they are few however many rows there are. A test of a set with the last of the ``ids``, which
+    has the most values, reads only rows that share theirs. Without rows the empty set determines every column.
     """
     texts = F.array(*[F.col(c).cast("string") for c in columns])
     every = materialize(rows.select(texts.alias("values")).groupBy("values").agg(F.count("*").alias("n")))
-    places = {columns.index(c) for c in ids}
-    traits = F.transform("values", lambda v, k: F.when(~k.isin(*places), v)) if places else F.col("values")
-    few = materialize(every.groupBy(traits.alias("values")).agg(F.sum("n").alias("n")))
+    places = frozenset(columns.index(c) for c in ids)
+    finest = columns.index(ids[-1]) if ids else None
+    tables: dict[frozenset[int] | None, DataFrame] = {places: every}
+
+    def table(kept: frozenset[int]) -> DataFrame:
+        """The distinct values with only some of the ids, and how many rows have them."""
+        if kept not in tables:
+            left_out = F.array(*[F.lit(k) for k in sorted(places - kept)])
+            traits = F.transform("values", lambda v, k: F.when(~F.array_contains(left_out, k), v))
+            tables[kept] = materialize(every.groupBy(traits.alias("values")).agg(F.sum("n").alias("n")))
+        return tables[kept]
+
+    few = table(frozenset())
+    shared = materialize(sharing(every, finest)) if ids else every
     total = few.agg(F.sum("n")).first()[0] or 0
 
     size = len(columns)
@@ -63,9 +83,16 @@ def almost_determined(rows: DataFrame, columns: tuple[str, ...] = COLUMNS, ids:
     exceptions: dict[Test, int] = {}
     smallest = True
     while left := {a: sets for a in range(size) if (sets := open_sets(size, a, yes[a], no[a]))}:
-        tests = [(s, a) for a, sets in left.items() for s in sets if len(s) == len(sets[0 if smallest else -1])]
-        for table, some in ((every, [t for t in tests if places & {*t[0], t[1]}]), (few, [t for t in tests if not places & {*t[0], t[1]}])):
-            exceptions |= counted_exceptions(table, some) if some else {}
+        tests = []
+        for a, sets in left.items():
+            level = [s for s in sets if len(s) == len(sets[0 if smallest else -1])]
+            # Other columns hardly determine an id, which the largest set of them shows in one test.
+            tests += [(s, a) for s in (a in places and smallest and [s for s in level if s & places] or level)]
+        by_table: dict[frozenset[int] | None, list[Test]] = {}
+        for s, a in tests:
+            by_table.setdefault(None if finest in s else places & {*s, a}, []).append((s, a))
+        for kept, some in by_table.items():
+            exceptions |= counted_exceptions(shared if kept is None else table(kept), some)
         for s, a in tests:
             (yes if 100 * exceptions[s, a] <= percent * total else no)[a].append(s)
         smallest = not smallest

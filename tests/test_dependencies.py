@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cellmix.plans import dependencies
 from cellmix.plans.dependencies import COLUMNS, almost_determined, column_dependencies
 from cellmix.sources.feed import read_feed, typed_rows
 
@@ -49,3 +50,18 @@ def test_laws(spark, ids):
     assert got == brute_force(rows, names) and got["b,c", "d"] == 1 and got["", "e"] == 3
     assert as_dict(almost_determined(df.union(df), names, ids)) == {k: 2 * n for k, n in got.items()}
     assert as_dict(almost_determined(df.where("false"), names, ids)) == {("", name): 0 for name in names}
+
+
+def test_sets_with_the_finest_id_read_only_rows_that_share_it(spark, monkeypatch):
+    # Rows made up for this test: each has a sample of its own, but for the last two.
+    rows = [(f"p{k % 20}", f"s{min(k, 98)}", k % 3) for k in range(100)]
+    read, counted = [], dependencies.counted_exceptions
+
+    def noted(counts, tests):
+        read.extend((counts.count(), given) for given, _ in tests)
+        return counted(counts, tests)
+
+    monkeypatch.setattr(dependencies, "counted_exceptions", noted)
+    names = ("subject", "sample", "day")
+    assert as_dict(almost_determined(spark.createDataFrame(rows, "subject string, sample string, day int"), names, ("subject", "sample"))) == brute_force(rows, names)
+    assert {n for n, given in read if 1 in given} == {2}
