@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cellmix.sources import sinks
 from cellmix.sources.feed import read_landed_csv, typed_rows
 from cellmix.sources.sinks import read_csv, write_csv
 
@@ -39,3 +40,10 @@ def test_any_text_reads_back(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     write_csv(rows, str(tmp_path / "out"))
     assert sorted((r.id, r.text) for r in read_csv(spark, str(tmp_path / "out"), "id int, text string").collect()) == list(enumerate(texts))
+
+
+def test_a_task_writes_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_PART_ROWS", 10)
+    write_csv(spark.range(35).coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 4
+    assert sorted(r.id for r in read_csv(spark, str(tmp_path / "out"), "id bigint").collect()) == list(range(35))
