@@ -26,11 +26,11 @@ def equals_all(tests: dict[str, object]) -> Column:
 def join_subjects(samples: DataFrame, subjects: DataFrame, how: str = "inner") -> DataFrame:
     """Attach subject attributes to sample rows on ``subject_id`` (many samples to one subject).
 
-    The join is left to the optimizer: with adaptive execution a subject table that is
-    small after its filters is broadcast, otherwise both sides are shuffled on
-    ``subject_id`` and a hot subject's partition is split by the skew-join rule.
+    Subjects are hashed and samples stream past them. A sorting join would hold all rows of a subject
+    measured very often in one task: alike as they are, they compress to so little that the
+    skew-join rule doesn't split them.
     """
-    return samples.join(subjects, "subject_id", how)
+    return samples.join(subjects.hint("shuffle_hash"), "subject_id", how)
 
 
 def select_cohort(
