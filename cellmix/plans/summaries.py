@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmix.operators.cohort import join_subjects
@@ -73,24 +73,38 @@ ORDER BY n_rows DESC, subject_id LIMIT 20
 _CUBE_DIMS = ["condition", "treatment", "sample_type", T]
 
 
+def _subtotals_of(cell: Column) -> Column:
+    """The subtotals that a combination of the dimensions counts in; bits of ``level`` tell which dimensions are left out."""
+    n = len(_CUBE_DIMS)
+    return F.array(*[
+        F.struct(*[F.when(F.lit(not level >> (n - 1 - i) & 1), cell[d]).alias(d) for i, d in enumerate(_CUBE_DIMS)], F.lit(level).alias("level"))
+        for level in range(2**n)])
+
+
 def cohort_size_cube(spark: SparkSession, store: str) -> DataFrame:
     """Sample rows and distinct subjects for every combination of the four cohort dimensions, with subtotals.
 
     Samples are counted per subject, type and day before the join, so a subject
-    with very many samples is a few rows in it, and the cube expands a much
-    smaller input. A zero row stands in for the grand total of an empty store.
+    with very many samples is a few rows in it. Subjects with the same set of
+    combinations are counted together before the set is spread over the subtotals, so
+    no subject is shuffled once per subtotal. A zero row stands in for the grand total of an empty store.
     """
     counts = read_table(spark, store, "treatments").groupBy("subject_id", "sample_type", T).agg(F.count(F.lit(1)).alias("_rows"))
     p = read_table(spark, store, "patients").select("subject_id", "condition", "treatment")
-    cube = join_subjects(counts, p).cube(*_CUBE_DIMS).agg(
+    joined = join_subjects(counts, p)
+    zero_count = F.lit(0).cast("bigint")
+    cube = joined.groupBy(*_CUBE_DIMS).agg(F.sum("_rows").alias("_rows")).cube(*_CUBE_DIMS).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("_rows").cast("bigint").alias("n_rows"),
-        F.count_distinct("subject_id").alias("n_subjects"),
-    ).select(*_CUBE_DIMS, "level", "n_rows", "n_subjects")
+    ).select(*_CUBE_DIMS, "level", "n_rows", zero_count.alias("n_subjects"))
+    sets = joined.groupBy("subject_id").agg(F.sort_array(F.collect_set(F.struct(*_CUBE_DIMS))).alias("_set")).groupBy("_set").agg(F.count(F.lit(1)).alias("_n"))
+    subtotals = F.array_distinct(F.flatten(F.transform("_set", _subtotals_of)))
+    subjects = sets.select("_n", F.inline(subtotals)).groupBy(*_CUBE_DIMS, "level").agg(F.sum("_n").alias("n_subjects")).select(
+        *_CUBE_DIMS, "level", zero_count.alias("n_rows"), "n_subjects")
     zero = spark.range(1).select(
         *[F.lit(None).cast(cube.schema[c].dataType).alias(c) for c in _CUBE_DIMS],
         F.lit(15).alias("level"), F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).cast("bigint").alias("n_subjects"))
-    return cube.unionByName(zero).groupBy(*_CUBE_DIMS, "level").agg(
+    return cube.unionByName(subjects).unionByName(zero).groupBy(*_CUBE_DIMS, "level").agg(
         F.max("n_rows").alias("n_rows"), F.max("n_subjects").alias("n_subjects"))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellmix.plans import baseline
+from cellmix.plans import baseline, summaries
 
 
 @pytest.fixture
@@ -31,3 +31,9 @@ def sorted_samples(df):
 ])
 def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
     assert not sorted_samples(query(spark, f"{data_root}/sf0.001"))
+
+
+def test_subjects_are_not_repeated_per_subtotal(spark, data_root):
+    plan = summaries.cohort_size_cube(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    spread = [line for line in plan.splitlines() if "Expand " in line]
+    assert spread and not any("subject_id" in line for line in spread)
