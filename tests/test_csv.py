@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cellmix.plans.exports import output_writer
 from cellmix.sources import sinks
 from cellmix.sources.feed import read_landed_csv, typed_rows
 from cellmix.sources.sinks import read_csv, write_csv
@@ -47,3 +48,10 @@ def test_a_task_writes_parts_of_bounded_size(spark, tmp_path, monkeypatch):
     write_csv(spark.range(35).coalesce(1), str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("part-*.csv"))) == 4
     assert sorted(r.id for r in read_csv(spark, str(tmp_path / "out"), "id bigint").collect()) == list(range(35))
+
+
+def test_the_growing_report_file_has_bounded_parts_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_PART_ROWS", 10)
+    for name, parts in (("population_summary.csv", 3), ("baseline_by_sex.csv", 1)):
+        output_writer(name, spark.range(25).coalesce(1))(str(tmp_path / name))
+        assert len(list((tmp_path / name).glob("part-*.csv"))) == parts
