@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellmix.plans import baseline, summaries
+from cellmix.plans import baseline, models, summaries
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def sorted_samples(df):
 
 
 @pytest.mark.parametrize("query", [
-    baseline.baseline_total,
+    baseline.baseline_total, models.baseline_points,
 ])
 def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
     assert not sorted_samples(query(spark, f"{data_root}/sf0.001"))
