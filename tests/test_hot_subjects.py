@@ -2,7 +2,8 @@
 
 import pytest
 
-from cellmix.plans import baseline, models, summaries
+from cellmix.plans import baseline, incremental, models, summaries
+from cellmix.sources.store import read_table
 
 
 @pytest.fixture
@@ -14,14 +15,14 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def sorted_samples(df):
-    """Whether a sorting join of the query's plan reads the samples."""
+def sorted_samples(df, table="treatments"):
+    """Whether a sorting join of the query's plan reads the samples, or another table."""
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
     for k, line in enumerate(lines):
         if "SortMergeJoin" in line:
             end = next((n for n in range(k + 1, len(lines)) if depth[n] <= depth[k]), len(lines))
-            if any("treatments.parquet" in below for below in lines[k:end]):
+            if any(f"{table}.parquet" in below for below in lines[k:end]):
                 return True
     return False
 
@@ -33,6 +34,11 @@ def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
     assert not sorted_samples(query(spark, f"{data_root}/sf0.001"))
 
 
+def test_landed_rows_are_not_sorted_to_find_new_subjects(spark, data_root, no_broadcast):
+    feed, projects = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("count_feed", "projects"))
+    assert not sorted_samples(incremental.of_new_subjects(feed, projects), "count_feed")
+
+
 def test_subjects_are_not_repeated_per_subtotal(spark, data_root):
     plan = summaries.cohort_size_cube(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     spread = [line for line in plan.splitlines() if "Expand " in line]
