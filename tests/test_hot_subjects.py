@@ -28,7 +28,7 @@ def sorted_samples(df, table="treatments"):
 
 
 @pytest.mark.parametrize("query", [
-    baseline.baseline_total, models.baseline_points, baseline.dashboard_metrics, baseline.baseline_by_response, baseline.baseline_by_response_labeled,
+    baseline.baseline_total, models.baseline_points, baseline.dashboard_metrics, baseline.baseline_by_response, baseline.baseline_by_response_labeled, baseline.baseline_by_sex,
 ])
 def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
     assert not sorted_samples(query(spark, f"{data_root}/sf0.001"))
