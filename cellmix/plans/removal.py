@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmix.operators.normalize import FILE_ORDER
 from cellmix.plans.exports import report_frames, summary_size, write_report
-from cellmix.plans.incremental import append_run, merge_feed
+from cellmix.plans.incremental import append_run, merge_typed, not_loaded
 from cellmix.presets import WITHDRAWN_SUBJECTS
 from cellmix.session import materialize, new_work_dir
 from cellmix.sources import fs
@@ -34,13 +34,13 @@ def _ledger(spark: SparkSession, merge: str, runs: list[str]) -> DataFrame:
     return entries.select("src_file", F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"), F.regexp_extract("_metadata.file_path", "run=([^/]+)", 1).alias("run"))
 
 
-def withdraw_files(spark: SparkSession, store: str, feed: DataFrame, merge: str, files: DataFrame) -> int:
+def withdraw_files(spark: SparkSession, store: str, feed: DataFrame, merge: str, files: DataFrame, typed: DataFrame | None = None) -> int:
     """Take all that some landed ``files`` put into a merge folder out of it; return how many runs that changed.
 
     The runs from the first that holds such a file on are merged anew as one, without these files, so that subjects whose
     records came from them get the record of their first kept row. Stored rows and earlier runs stay as they are. The new run takes
     the place of the old ones when it is committed; until then, and after a stop, readers see the old ones. Its ledger
-    entry keeps the withdrawn files, so no later merge loads them.
+    entry keeps the withdrawn files, so no later merge loads them. ``typed`` are the rows of ``feed`` typed and stored, where they are at hand.
     """
     runs = committed_runs(spark, merge)
     if not runs:
@@ -60,7 +60,9 @@ def withdraw_files(spark: SparkSession, store: str, feed: DataFrame, merge: str,
     kept = ledger.where("not withdrawn").select("src_file")
     if not kept.join(feed.select("src_file").distinct(), "src_file", "left_anti").isEmpty():
         raise ValueError("some merged files are no longer among the landed rows, so they can't be merged anew")
-    rows = typed_rows(feed.join(kept, "src_file", "left_semi").select(feed.columns))
+    if typed is None:
+        typed = materialize(typed_rows(feed.join(kept, "src_file", "left_semi").select(feed.columns)))
+    rows = typed.join(kept, "src_file", "left_semi").select(typed.columns)
     append_run(spark, store, rows, merge, new_version(), FILE_ORDER, redone, ledger)
     return len(redone)
 
@@ -89,10 +91,12 @@ def resent_file_replacement(spark: SparkSession, store: str, merge: str | None =
     merge = merge or new_work_dir(spark, "merge")
     feed = read_feed(spark, store)
     files = materialize(resent_files(feed))
-    merge_feed(spark, store, feed, merge)
-    withdraw_files(spark, store, feed, merge, files)
+    # All steps read the same typed rows: typing them takes longer than all else here.
+    typed = materialize(typed_rows(feed))
+    merge_typed(spark, store, not_loaded(spark, typed, merge), merge)
+    withdraw_files(spark, store, feed, merge, files, typed)
     stored = read_table(spark, store, "projects", set(committed_runs(spark, merge_folder(store))))
-    return withdrawn_rows(typed_rows(feed), files, stored)
+    return withdrawn_rows(typed, files, stored)
 
 
 def _is_one_of(subject: Column, subjects: tuple[str, ...]) -> Column:
