@@ -34,7 +34,7 @@ from cellmix.presets import (
     POPULATIONS,
     SUBJECT_ATTRIBUTES,
 )
-from cellmix.session import new_work_dir
+from cellmix.session import materialize, new_work_dir
 from cellmix.sources import fs
 from cellmix.sources.feed import is_good, typed_rows, without_erased
 from cellmix.sources.store import SCHEMAS, committed_runs, new_version, read_table, table_path
@@ -317,7 +317,8 @@ def streaming_feed_ingest(spark: SparkSession, store: str, out: str | None = Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A file that a merge or another stream has loaded into the same folder is not loaded again.
-        typed = typed_rows(not_loaded(spark, batch, merge, stream_mark(out)) if merge else batch)
+        # The rows are typed once, not for each table that they go to.
+        typed = materialize(typed_rows(not_loaded(spark, batch, merge, stream_mark(out)) if merge else batch))
         good = typed.where(is_good())
         write_batch(good.select(F.col("subject").alias("subject_id"), "sample", "sample_type",
                                 "time_from_treatment_start", *POPULATIONS, "src_file", "src_line"),

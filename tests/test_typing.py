@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from cellmix.plans import incremental, removal
+from cellmix.plans import incremental, removal, replay
+from cellmix.streaming import feed_stream
 
 
 @pytest.mark.parametrize("module, step, job", [
     (incremental, "append_run", incremental.incremental_merge_load),
     (removal, "withdrawn_rows", removal.resent_file_replacement),
+    (feed_stream, "append_run", replay.results_after_loads),
 ])
 def test_steps_get_stored_typed_rows(spark, data_root, monkeypatch, module, step, job):
     real, read = getattr(module, step), []
