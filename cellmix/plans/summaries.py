@@ -19,15 +19,18 @@ T = "time_from_treatment_start"
 
 def subject_sample_counts(spark: SparkSession, store: str) -> DataFrame:
     """Per subject: sample rows, distinct samples and days, first and last day, and whether it has a baseline."""
-    t = read_table(spark, store, "treatments")
-    return t.groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("sample").alias("n_samples"),
-        F.count_distinct(T).alias("n_timepoints"),
-        F.min(T).alias("first_time"),
-        F.max(T).alias("last_time"),
-        F.bool_or(F.col(T) == 0).alias("has_baseline"),
-    )
+    return sample_counts(read_table(spark, store, "treatments"))
+
+
+def sample_counts(t: DataFrame) -> DataFrame:
+    """Samples and days are counted one after the other: counted together, each task would hold every row three times."""
+    per_sample = t.groupBy("subject_id", "sample").agg(F.count(F.lit(1)).alias("n")).groupBy("subject_id").agg(
+        F.sum("n").alias("n_rows"), F.count("sample").alias("n_samples"))
+    per_day = t.select("subject_id", T).distinct().groupBy("subject_id").agg(
+        F.count(T).alias("n_timepoints"), F.min(T).alias("first_time"), F.max(T).alias("last_time"), F.bool_or(F.col(T) == 0).alias("has_baseline"))
+    # Each subject, null too, has one row on either side.
+    both = per_sample.unionByName(per_day, allowMissingColumns=True).groupBy("subject_id")
+    return both.agg(*[F.max(c).alias(c) for c in ("n_rows", "n_samples", "n_timepoints", "first_time", "last_time", "has_baseline")])
 
 
 SUBJECT_SAMPLE_COUNTS_SQL = f"""

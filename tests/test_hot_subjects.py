@@ -43,3 +43,8 @@ def test_subjects_are_not_repeated_per_subtotal(spark, data_root):
     plan = summaries.cohort_size_cube(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     spread = [line for line in plan.splitlines() if "Expand " in line]
     assert spread and not any("subject_id" in line for line in spread)
+
+
+def test_samples_and_days_are_not_counted_together(spark, data_root):
+    plan = summaries.subject_sample_counts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand " not in plan
