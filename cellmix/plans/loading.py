@@ -7,14 +7,14 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellmix.operators.normalize import FILE_ORDER, dense_keys, first_rows, fill_response, split_rows, violation_counts
 from cellmix import presets
 from cellmix.presets import SUBJECT_ATTRIBUTES
-from cellmix.session import new_work_dir
+from cellmix.session import materialize, new_work_dir
 from cellmix.sources import fs
 from cellmix.sources.feed import is_good, read_feed, typed_rows, with_reasons
 from cellmix.sources.sinks import write_tables
@@ -52,29 +52,32 @@ def subject_first_rows(spark: SparkSession, store: str) -> DataFrame:
 
 
 def subject_conflicts(spark: SparkSession, store: str) -> DataFrame:
-    """Subjects whose landed rows disagree on an attribute: distinct values (null counts), rows, first value.
+    """Subjects whose landed rows disagree on an attribute: distinct values (null counts), rows, first value."""
+    return conflicts(_typed(spark, store).where(F.col("subject").isNotNull()))
 
-    Rows are first collapsed to one per subject and set of attribute values, so the
-    distinct counts run over a few rows per subject however often it landed.
+
+def conflicts(typed: DataFrame) -> DataFrame:
+    """Per subject and attribute on which its typed rows disagree: distinct values, rows and the first value.
+
+    Rows are first collapsed to one per subject and set of attribute values, however often the subject landed.
+    Its least and greatest values tell on what it disagrees, and only those values are counted.
     """
-    typed = _typed(spark, store).where(F.col("subject").isNotNull())
-    seen = typed.groupBy("subject", *SUBJECT_ATTRIBUTES).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*FILE_ORDER)).alias("_at")
-    )
+    seen = materialize(typed.groupBy("subject", *SUBJECT_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*FILE_ORDER)).alias("_at")))
+    differ = [F.when(F.min(F.struct(a)) != F.max(F.struct(a)), F.lit(a)) for a in SUBJECT_ATTRIBUTES]
     per_subject = seen.groupBy("subject").agg(
-        F.sum("_rows").alias("n_rows"),
-        F.min(F.struct("_at", *SUBJECT_ATTRIBUTES)).alias("_first"),
-        *[F.count_distinct(F.struct(F.col(a))).alias(f"_n_{a}") for a in SUBJECT_ATTRIBUTES],
-    )
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("column_name"), F.col(f"_n_{a}").alias("n_values"),
-                 F.col(f"_first.{a}").cast("string").alias("first_value"))
-        for a in SUBJECT_ATTRIBUTES
-    ])
-    long = per_subject.select("subject", "n_rows", F.explode(entries).alias("e"))
-    return long.where(F.col("e.n_values") > 1).select(
-        "subject", "e.column_name", "e.n_values", "n_rows", "e.first_value"
-    )
+        F.sum("_rows").alias("n_rows"), F.min(F.struct("_at", *SUBJECT_ATTRIBUTES)).alias("_first"), F.array(*differ).alias("_differ"))
+    found = materialize(per_subject.withColumn("_differ", F.filter("_differ", lambda a: a.isNotNull())).where(F.size("_differ") > 0))
+
+    def values(of: str) -> Column:
+        """The name and value of each attribute in dispute."""
+        every = F.array(*[F.struct(F.lit(a).alias("column_name"), F.col(f"{of}{a}").cast("string").alias("value")) for a in SUBJECT_ATTRIBUTES])
+        return F.inline(F.filter(every, lambda e: F.array_contains("_differ", e["column_name"])))
+
+    # The subjects in dispute are hashed, as one may have landed with very many sets of values.
+    disputed = seen.join(found.select("subject", "_differ").hint("shuffle_hash"), "subject").select("subject", values("")).distinct()
+    counts = disputed.groupBy("subject", "column_name").agg(F.count(F.lit(1)).alias("n_values"))
+    firsts = found.select("subject", "n_rows", values("_first.")).withColumnRenamed("value", "first_value")
+    return firsts.join(counts, ["subject", "column_name"]).select("subject", "column_name", "n_values", "n_rows", "first_value")
 
 
 def dense_surrogate_keys(spark: SparkSession, store: str) -> DataFrame:

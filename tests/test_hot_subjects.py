@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellmix.plans import baseline, incremental, models, summaries
+from cellmix.plans import baseline, incremental, loading, models, summaries
 from cellmix.sources.store import read_table
 
 
@@ -48,3 +48,8 @@ def test_subjects_are_not_repeated_per_subtotal(spark, data_root):
 def test_samples_and_days_are_not_counted_together(spark, data_root):
     plan = summaries.subject_sample_counts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand " not in plan
+
+
+def test_rows_are_not_repeated_per_attribute(spark, data_root):
+    plan = loading.subject_conflicts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand " not in plan
