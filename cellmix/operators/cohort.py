@@ -23,6 +23,20 @@ def equals_all(tests: dict[str, object]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in tests.items()])
 
 
+#: Rows that one task joins to their subjects.
+TASK_ROWS = 250_000
+
+
+def dealt_by_subject(rows: DataFrame, *subjects: DataFrame, key: str = "subject_id") -> list[DataFrame]:
+    """``rows`` and tables of their subjects, dealt by ``key`` to as many tasks as there are ``TASK_ROWS`` in ``rows``.
+
+    Left to itself, Spark sizes tasks by compressed bytes. Ids compress so well that a task would get
+    ten million rows, and hold hundreds of megabytes of subjects. Few rows stay as they are.
+    """
+    tasks = rows.count() // TASK_ROWS
+    return [df.repartition(tasks, key) if tasks > 1 else df for df in (rows, *subjects)]
+
+
 def join_subjects(samples: DataFrame, subjects: DataFrame, how: str = "inner") -> DataFrame:
     """Attach subject attributes to sample rows on ``subject_id`` (many samples to one subject).
 

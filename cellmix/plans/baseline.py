@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmix.functions.labels import recode_passthrough
-from cellmix.operators.cohort import join_subjects, membership_flags, select_cohort
+from cellmix.operators.cohort import dealt_by_subject, join_subjects, membership_flags, select_cohort
 from cellmix.plans._sql import BASELINE_COHORT_VIEW
 from cellmix.plans.comparison import largest_mean_gap
 from cellmix.presets import (
@@ -32,9 +32,9 @@ BASELINE_COLUMNS = ["treatment_id", "subject_id", "sample", "project", "sex", "r
 def baseline_rows(treatments: DataFrame, patients: DataFrame, projects: DataFrame) -> DataFrame:
     """The baseline cohort with subject and project attributes, one row per sample row."""
     t = treatments.select("treatment_id", "subject_id", "sample", "sample_type", "time_from_treatment_start", *POPULATIONS)
+    t, p, pr = dealt_by_subject(t, patients.select("subject_id", "condition", "treatment", "sex", "response"), projects.select("subject_id", "project"))
     # Subjects get their project first, so only those of the cohort are hashed for the samples.
-    p = patients.select("subject_id", "condition", "treatment", "sex", "response").join(projects.select("subject_id", "project"), "subject_id")
-    return select_cohort(join_subjects(t, p), BASELINE_COHORT).select(*BASELINE_COLUMNS)
+    return select_cohort(join_subjects(t, p.join(pr, "subject_id")), BASELINE_COHORT).select(*BASELINE_COLUMNS)
 
 
 def baseline_cohort(spark: SparkSession, store: str) -> DataFrame:

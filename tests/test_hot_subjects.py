@@ -2,6 +2,7 @@
 
 import pytest
 
+from cellmix.operators import cohort
 from cellmix.plans import baseline, incremental, loading, models, summaries
 from cellmix.sources.store import read_table
 
@@ -34,6 +35,18 @@ def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
     assert not sorted_samples(query(spark, f"{data_root}/sf0.001"))
 
 
+@pytest.mark.parametrize("query", [
+    models.baseline_points,
+])
+def test_tasks_follow_the_number_of_samples(spark, data_root, no_broadcast, monkeypatch, query):
+    store = f"{data_root}/sf0.001"
+    expected = sorted(query(spark, store).collect(), key=str)
+    monkeypatch.setattr(cohort, "TASK_ROWS", read_table(spark, store, "treatments").count() // 20)
+    found = query(spark, store)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect(), key=str) == expected
+
+
 def test_landed_rows_are_not_sorted_to_find_new_subjects(spark, data_root, no_broadcast):
     feed, projects = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("count_feed", "projects"))
     assert not sorted_samples(incremental.of_new_subjects(feed, projects), "count_feed")
