@@ -36,7 +36,7 @@ def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
 
 
 @pytest.mark.parametrize("query", [
-    models.baseline_points,
+    models.baseline_points, baseline.dashboard_metrics,
 ])
 def test_tasks_follow_the_number_of_samples(spark, data_root, no_broadcast, monkeypatch, query):
     store = f"{data_root}/sf0.001"
