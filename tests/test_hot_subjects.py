@@ -36,7 +36,7 @@ def test_samples_are_not_sorted(spark, data_root, no_broadcast, query):
 
 
 @pytest.mark.parametrize("query", [
-    models.baseline_points, baseline.dashboard_metrics, baseline.baseline_by_response, baseline.baseline_by_response_labeled,
+    models.baseline_points, baseline.dashboard_metrics, baseline.baseline_by_response, baseline.baseline_by_response_labeled, baseline.baseline_by_sex,
 ])
 def test_tasks_follow_the_number_of_samples(spark, data_root, no_broadcast, monkeypatch, query):
     store = f"{data_root}/sf0.001"
