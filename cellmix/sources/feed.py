@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmix.operators.ordering import numbered, with_running_sum
@@ -51,6 +51,59 @@ def read_feed(spark: SparkSession, store: str) -> DataFrame:
     return without_erased(spark, store, read_table(spark, store, "count_feed"))
 
 
+#: A quote inside a quoted field is doubled.
+CSV_OPTIONS = {"escape": '"'}
+
+
+def _names(width: int) -> list[str]:
+    return [f"_c{i}" for i in range(width)]
+
+
+def _text_fields(width: int) -> str:
+    return ", ".join(f"{name} string" for name in _names(width))
+
+
+def _picked(rows: DataFrame, headers: DataFrame, key: list[str], line: Column) -> DataFrame:
+    """Landed rows from parsed ones: each field from where the header of its file has it, and its ``line``.
+
+    Names are looked up once per file, not per row. Headers are hashed and the rows stream past them.
+    """
+    names = (*FEED_FIELDS, "lab_note")
+    places = F.array(*[F.array_position("_names", f).cast("int") - 1 for f in names])
+    joined = rows.join(headers.withColumn("_at", places).drop("_names").hint("shuffle_hash"), key).withColumn("_line", line)
+    return joined.where("_line > 1").select(
+        F.col("_path").alias("src_file"), F.col("_line").cast("bigint").alias("src_line"), F.col("_mtime").alias("received_at"),
+        *[F.get("_fields", F.get("_at", F.lit(i))).alias(f) for i, f in enumerate(names)])
+
+
+def _rows_by_line(lines: DataFrame, width: int) -> DataFrame:
+    """Landed rows of files in which every row is one line.
+
+    A task reads the lines of a block of a file one after the other, so a row's line follows from the number of the block's
+    first row and from the rows in earlier blocks. Rows need no sorting for that.
+    """
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    first = starts.where("_before = 0").select(F.col("_first").alias("_seq"))
+
+    def parsed(text: DataFrame) -> DataFrame:
+        row = F.from_csv("value", F.lit(_text_fields(width)), CSV_OPTIONS)
+        return text.withColumn("_row", row).withColumn("_fields", F.array(*[F.col("_row")[i] for i in _names(width)])).drop("_row", "value")
+
+    headers = parsed(lines.join(first, "_seq", "left_semi")).select("_path", F.col("_fields").alias("_names"))
+    return _picked(parsed(lines), starts.join(headers, "_path"), ["_path", "_block"], F.col("_seq") - F.col("_first") + F.col("_before") + 1)
+
+
+def _rows_over_lines(parsed: DataFrame) -> DataFrame:
+    """Landed rows of files in which some rows span several lines."""
+    taken = F.aggregate("_fields", F.lit(1), lambda n, f: n + F.coalesce(F.regexp_count(f, F.lit("\r\n|\r|\n")), F.lit(0)))
+    rows = numbered(parsed.withColumn("_lines", taken), ["_path", "_block", "_seq"])
+    counted = with_running_sum(rows, ["_path"], "_lines", "_end")
+    headers = counted.where("_end = _lines").select("_path", F.col("_fields").alias("_names"))
+    return _picked(counted, headers, ["_path"], F.col("_end") - F.col("_lines") + 1)
+
+
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered CSV files into the landed-row layout.
 
@@ -58,38 +111,24 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     files may differ in column order; missing columns are null and extra ones are
     ignored. Quoted fields may hold commas, quotes and line breaks. ``received_at`` is
     the file's modification time and ``src_line`` the number of the line on which the
-    row begins (the header is line 1). Lines are numbered by their position in the file
-    (split offset, then position inside the split) with the distributed running sums of
-    :mod:`cellmix.operators.ordering`, so a very large file is numbered by many tasks.
+    row begins (the header is line 1). A very large file is read and numbered by many tasks.
     Only a file with a line break inside quotes is parsed by a single task.
     """
+    def count(mark: str) -> Column:
+        return F.length("value") - F.length(F.replace("value", F.lit(mark), F.lit("")))
+
+    meta = [F.col(f"_metadata.{name}").alias(alias) for name, alias in (("file_path", "_path"), ("file_block_start", "_block"), ("file_modification_time", "_mtime"))]
+    # Lines without any text are no rows, as in Spark's CSV reader.
+    lines = materialize(spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]")).select(*meta, "value", F.monotonically_increasing_id().alias("_seq")))
     # A header has at most one field more than commas; fields that a row lacks read as null.
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.size(F.split("value", ",")).alias("n"),
-                                         (F.size(F.split("value", '"')) % 2 == 0).alias("open"))
-    width = lines.agg(F.max("n")).first()[0] or 1
     # A quote left open at the end of a line means that a field goes on in the next one.
-    broken = materialize(lines.where("open").select("_file").distinct())
-    fields = [f"_c{i}" for i in range(width)]
-
-    def parsed(multi_line: bool) -> DataFrame:
-        reader = spark.read.schema(", ".join(f"{f} string" for f in fields)).option("escape", '"').option("multiLine", multi_line)
-        rows = reader.csv(path).select(
-            F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("_mtime"), F.array(*fields).alias("_fields"))
-        return rows.join(broken, F.col("_path") == F.col("_file"), "left_semi" if multi_line else "left_anti")
-
-    raw = parsed(False) if broken.isEmpty() else parsed(False).unionByName(parsed(True))
-    taken = F.aggregate("_fields", F.lit(1), lambda n, f: n + F.coalesce(F.regexp_count(f, F.lit("\r\n|\r|\n")), F.lit(0)))
-    raw = raw.withColumns({"_seq": F.monotonically_increasing_id(), "_lines": taken})
-    counted = with_running_sum(numbered(raw, ["_path", "_block", "_seq"]), ["_path"], "_lines", "_end")
-    placed = counted.withColumn("_line", F.col("_end") - F.col("_lines") + 1)
-    headers = placed.where("_line = 1").select("_path", F.col("_fields").alias("_names"))
-    place = {f: F.array_position("_names", f) for f in (*FEED_FIELDS, "lab_note")}
-    return placed.where("_line > 1").join(headers, "_path").select(
-        F.col("_path").alias("src_file"), F.col("_line").cast("bigint").alias("src_line"),
-        F.col("_mtime").alias("received_at"),
-        *[F.when(at > 0, F.get("_fields", (at - 1).cast("int"))).alias(f) for f, at in place.items()],
-    )
+    files = materialize(lines.groupBy("_path").agg((F.max(count(",")) + 1).alias("n"), F.bool_or(count('"') % 2 == 1).alias("broken")))
+    width = files.agg(F.max("n")).first()[0] or 1
+    broken = files.where("broken").select("_path")
+    if broken.isEmpty():
+        return _rows_by_line(lines, width)
+    whole = spark.read.schema(_text_fields(width)).options(**CSV_OPTIONS, multiLine=True).csv(path).select(*meta, F.array(*_names(width)).alias("_fields"), F.monotonically_increasing_id().alias("_seq"))
+    return _rows_by_line(lines.join(broken, "_path", "left_anti"), width).unionByName(_rows_over_lines(whole.join(broken, "_path", "left_semi")))
 
 
 def is_na(col: Column) -> Column:

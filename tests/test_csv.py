@@ -55,3 +55,23 @@ def test_the_growing_report_file_has_bounded_parts_too(spark, tmp_path, monkeypa
     for name, parts in (("population_summary.csv", 3), ("baseline_by_sex.csv", 1)):
         output_writer(name, spark.range(25).coalesce(1))(str(tmp_path / name))
         assert len(list((tmp_path / name).glob("part-*.csv"))) == parts
+
+
+def test_lines_of_files_read_in_several_blocks(spark, tmp_path):
+    # Deliveries made up for the test; blank lines are no rows.
+    (tmp_path / "a.csv").write_text("sample,subject\n" + "".join(f"a{i},s\n" for i in range(2, 5000)))
+    (tmp_path / "b.csv").write_text("subject,sample\n\n \n" + "".join(f's,"b{i}"\n' for i in range(2, 3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_landed_csv(spark, str(tmp_path)).select("src_file", "src_line", "subject", "sample").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.src_file[-5], r.src_line, r.subject, r.sample) for r in rows) == [
+        (f, i, "s", f"{f}{i}") for f, n in (("a", 5000), ("b", 3000)) for i in range(2, n)]
+
+
+def test_single_line_rows_are_numbered_without_sorting(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("sample,subject\na,s\n")
+    plan = read_landed_csv(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
